@@ -66,12 +66,15 @@ def bucket_bits(ranges: DataFrame) -> Column:
     )
 
 
-def assign_batches(records: DataFrame, log: DataFrame, topic: str = INPUT_TOPIC) -> DataFrame:
+def assign_batches(
+    records: DataFrame, log: DataFrame, topic: str = INPUT_TOPIC, how: str = "inner"
+) -> DataFrame:
     """Attach ``batch_id`` and ``batch_time`` to each record the log covers.
 
     ``records`` needs ``topic``, ``partition`` and ``offset``; all its other
-    columns are kept. Records of other topics, or outside every logged range,
-    give no row. The output also has ``_bucket``, the join key, so a
+    columns are kept. With ``how="inner"``, records of other topics or
+    outside every logged range give no row; with ``how="left"`` they keep
+    a null batch. The output also has ``_bucket``, the join key, so a
     following de-duplication that groups by ``(topic, partition, _bucket,
     offset, ...)`` can reuse the join's partitioning instead of shuffling
     again.
@@ -81,8 +84,8 @@ def assign_batches(records: DataFrame, log: DataFrame, topic: str = INPUT_TOPIC)
     range_buckets = ranges.select(
         "batch_id",
         "batch_time",
-        "topic",
-        "partition",
+        F.col("topic").alias("_r_topic"),
+        F.col("partition").alias("_r_partition"),
         "from_offset",
         "until_offset",
         F.explode(
@@ -90,20 +93,29 @@ def assign_batches(records: DataFrame, log: DataFrame, topic: str = INPUT_TOPIC)
                 _shiftright(F.col("from_offset"), bits),
                 _shiftright(F.col("until_offset") - 1, bits),
             )
-        ).alias("_bucket"),
+        ).alias("_r_bucket"),
     )
-    keyed = records.where(F.col("topic") == topic).withColumn(
-        "_bucket", _shiftright(F.col("offset"), bits)
+    keyed = records.withColumn("_bucket", _shiftright(F.col("offset"), bits))
+    if how == "inner":
+        keyed = keyed.where(F.col("topic") == topic)
+    cond = (
+        (F.col("topic") == F.col("_r_topic"))
+        & (F.col("partition") == F.col("_r_partition"))
+        & (F.col("_bucket") == F.col("_r_bucket"))
+        & (F.col("offset") >= F.col("from_offset"))
+        & (F.col("offset") < F.col("until_offset"))
     )
-    return (
-        keyed.join(range_buckets, ["topic", "partition", "_bucket"])
-        .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
-        .drop("from_offset", "until_offset")
+    return keyed.join(range_buckets, cond, how).drop(
+        "_r_topic", "_r_partition", "_r_bucket", "from_offset", "until_offset"
     )
 
 
 def batch_records(
-    records: DataFrame, log: DataFrame, payload: list[str] | None = None, topic: str = INPUT_TOPIC
+    records: DataFrame,
+    log: DataFrame,
+    payload: list[str] | None = None,
+    topic: str = INPUT_TOPIC,
+    how: str = "inner",
 ) -> DataFrame:
     """Distinct records with the batch that read them.
 
@@ -113,7 +125,9 @@ def batch_records(
     partitioning: the records side is shuffled once for both steps.
     """
     payload = payload or []
-    assigned = assign_batches(records.select("topic", "partition", "offset", *payload), log, topic)
+    assigned = assign_batches(
+        records.select("topic", "partition", "offset", *payload), log, topic, how
+    )
     return (
         assigned.select("topic", "partition", "_bucket", "offset", "batch_id", "batch_time", *payload)
         .distinct()

@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.text import RESET_TOPIC, count_message
+from tagstream.functions.json_object import json_object_flag
+from tagstream.functions.text import BATCH_SECONDS, RESET_TOPIC, count_message, decode_text, hashtags
 from tagstream.operators import audit, batches as B, hashtags as H, records as R, totals
 from tagstream.operators.ranking import global_rank
 from tagstream.operators.sketches import approx_distinct, heavy_hitters
-from tagstream.plans import replay
+from tagstream.operators.windows import slot_of, slot_spine, slot_start, sliding_sums
+from tagstream.plans import ledger, replay
+from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_merged, write_ingest
+from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
-from tagstream.sinks.writers import read_by_batch, write_by_batch
+from tagstream.sinks.writers import read_by_batch, write_by_batch, write_table
 from tagstream.sources.records import read_batch_log, read_records, table_path
 
 REPORT_LIMIT_BYTES = 1_000_000
@@ -259,3 +263,132 @@ def offset_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or run_dir(spark, "offset_log_replay")
     write_by_batch(msgs, path)
     return read_by_batch(spark, path, ["batch_id", "batch_time", "sink", "value"])
+
+
+# --- decoding, JSON-only extraction -------------------------------------------------
+
+
+def _json_split(recs: DataFrame) -> DataFrame:
+    """Add ``accepted``: the decoded text starts with a (lenient) JSON object."""
+    return recs.withColumn("accepted", json_object_flag("text"))
+
+
+def json_hashtags(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Hashtags of JSON-object tweets only, scanned over the raw text.
+
+    Records whose text is not a JSON object are written, with partition and
+    offset, to a reject table.
+    """
+    recs = R.distinct_records(load_records(spark, data_dir).select("topic", "partition", "offset", "value"))
+    flagged = _json_split(R.with_text(recs)).cache()
+    write_table(
+        flagged.where(~F.col("accepted")).select("partition", "offset", "text"),
+        reject_dir or run_dir(spark, "json_rejects"),
+    )
+    accepted = R.with_tags(flagged.where(F.col("accepted")))
+    out = R.tag_occurrences(accepted, keep=["partition", "offset"]).select(
+        "partition", "offset", "pos", "hashtag"
+    )
+    return out
+
+
+def json_hashtag_report(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Per batch: records rejected as non-JSON and the report of the accepted ones."""
+    log = load_log(spark, data_dir)
+    spine = B.batches(log)
+    recs = B.batch_records(load_records(spark, data_dir), log, payload=["value"])
+    flagged = _json_split(R.with_text(recs)).drop("value")
+    flagged = R.with_tags(flagged).cache()
+    write_table(
+        flagged.where(~F.col("accepted")).select("batch_id", "partition", "offset", "text"),
+        reject_dir or run_dir(spark, "json_report_rejects"),
+    )
+    rejected = flagged.groupBy("batch_id").agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected"))
+    occ = R.tag_occurrences(flagged.where(F.col("accepted")).select("batch_id", "batch_time", "tags"))
+    report = replay.batch_reports(H.tag_counts(occ, ["batch_id", "batch_time"]), spine)
+    return (
+        report.join(rejected, "batch_id", "left")
+        .fillna({"rejected": 0})
+        .select("batch_id", "rejected", "report")
+    )
+
+
+# --- time windows ------------------------------------------------------------------
+
+
+def sliding_hashtag_counts(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Per batch and tag: uses over the batches of the last ``window_seconds``."""
+    _, spine, recs = _batch_inputs(spark, data_dir)
+    counts = replay.batch_tag_counts(recs)
+    return sliding_sums(counts, spine, window_seconds, ["hashtag"]).select(
+        "batch_id", "batch_time", "hashtag", "n"
+    )
+
+
+def timestamp_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, report and running total per 10-second slot of the producer time.
+
+    For stored records without an offset log: records with a producer time
+    are cut into slots by that time, every slot from the first to the last
+    is reported (empty ones too), and the total runs over slots in order.
+    """
+    recs = R.distinct_records(
+        load_records(spark, data_dir).select("topic", "partition", "offset", "value", "timestamp", "timestampType")
+    ).where(F.col("timestampType") != -1)
+    slotted = recs.select(
+        slot_of("timestamp", BATCH_SECONDS).alias("slot"), hashtags(decode_text("value")).alias("tags")
+    ).cache()
+    spine = slot_spine(slotted.select("slot"))
+    counts = spine.join(
+        slotted.groupBy("slot").agg(F.count(F.lit(1)).alias("n")), "slot", "left"
+    ).fillna({"n": 0})
+    occ = R.tag_occurrences(slotted, keep=["slot"])
+    report = H.reports(H.tag_counts(occ, ["slot"]), "slot")
+    out = totals.running_sum(counts, "slot", "n", "total").join(report, "slot", "left")
+    return out.select(
+        slot_start("slot", BATCH_SECONDS).alias("batch_start"),
+        "n",
+        F.coalesce(F.col("report"), F.lit("")).alias("report"),
+        "total",
+    )
+
+
+# --- landing ---------------------------------------------------------------------------
+
+
+def record_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, de-duplicated, decoded records with their batch and a status.
+
+    Rows with status ``ok`` go to ``out_dir/clean``, the others to
+    ``out_dir/quarantine``; a rerun replaces both with the same content.
+    """
+    rows = ingest(load_records(spark, data_dir), load_log(spark, data_dir))
+    base = out_dir or run_dir(spark, "record_ingest")
+    write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
+    clean = spark.read.parquet(f"{base}/clean")
+    quarantine = spark.read.parquet(f"{base}/quarantine")
+    return clean.unionByName(quarantine).select(*INGEST_COLUMNS)
+
+
+def record_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each landed file of records into a table keyed by record identity."""
+    records = load_records(spark, data_dir)
+    table = table_dir or run_dir(spark, "record_table")
+    for i, path in enumerate(sorted(records.inputFiles())):
+        landing = read_records(spark, path)
+        merge_landing(spark, table, landing, f"{i:06d}")
+    return read_merged(spark, table)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Second run of the ledger after a stop: batches after the stop only.
+
+    The first run processes batches up to the last one before the trigger
+    times jump and saves its ledger; the second resumes from that saved
+    state and returns only its own rows.
+    """
+    records, log = load_records(spark, data_dir), load_log(spark, data_dir)
+    stop = stop_batch(log).collect()[0]["batch_id"]
+    path = ledger_dir or run_dir(spark, "ledger")
+    ledger.advance(spark, records, log, path, until_batch=stop)
+    return ledger.advance(spark, records, log, path)
