@@ -24,7 +24,9 @@ from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_m
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
 from tagstream.sinks.writers import read_by_batch, write_by_batch, write_table
-from tagstream.sources.records import read_batch_log, read_records, table_path
+from tagstream.sources.records import read_batch_log, read_records, stream_records, table_path
+from tagstream.streaming import stateful
+from tagstream.streaming.live_job import LiveJob, read_messages
 
 REPORT_LIMIT_BYTES = 1_000_000
 
@@ -392,3 +394,66 @@ def resume_after_stop(spark: SparkSession, data_dir: str, ledger_dir: str | None
     path = ledger_dir or run_dir(spark, "ledger")
     ledger.advance(spark, records, log, path, until_batch=stop)
     return ledger.advance(spark, records, log, path)
+
+
+# --- stream jobs over landed files ------------------------------------------------------
+
+
+def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_records(spark, data_dir, file_glob="tweet_records.parquet")
+
+
+def live_hashtag_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the standing job over the landed tweet records until they are read.
+
+    Returns the messages it produced: per batch a console line, a report,
+    and the running total when the batch read records.
+    """
+    base = work_dir or run_dir(spark, "live_hashtag_job")
+    job = LiveJob(checkpoint=f"{base}/checkpoint", output=f"{base}/messages", heartbeat=False)
+    job.start(_tweet_stream(spark, data_dir), available_now=True).awaitTermination()
+    return read_messages(spark, job.output)
+
+
+def resettable_live_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The standing job with the reset topic enabled, over landed tweets and resets."""
+    base = work_dir or run_dir(spark, "resettable_live_job")
+    job = LiveJob(
+        checkpoint=f"{base}/checkpoint",
+        output=f"{base}/messages",
+        reset_topic=RESET_TOPIC,
+        heartbeat=False,
+    )
+    stream = _tweet_stream(spark, data_dir).unionByName(
+        stream_records(spark, data_dir, file_glob="reset_records.parquet")
+    )
+    job.start(stream, available_now=True).awaitTermination()
+    return read_messages(spark, job.output)
+
+
+def _run_changelog(spark: SparkSession, aggregate: DataFrame, name: str, work_dir: str | None) -> str:
+    base = work_dir or run_dir(spark, name)
+    out = f"{base}/changes"
+    stateful.start_changelog(aggregate, f"{base}/checkpoint", out, available_now=True).awaitTermination()
+    return out
+
+
+def live_tweet_total(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running count of tweet records kept in stream state; its final value."""
+    agg = stateful.tweet_total(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    out = _run_changelog(spark, agg, "live_tweet_total", work_dir)
+    return stateful.latest(spark, out, [], ["total"])
+
+
+def live_hashtag_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running count of every hashtag kept in stream state; final values."""
+    agg = stateful.hashtag_totals(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    out = _run_changelog(spark, agg, "live_hashtag_totals", work_dir)
+    return stateful.latest(spark, out, ["hashtag"], ["n"])
+
+
+def event_time_hashtag_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hashtag uses per 10-second producer-time window, late records included."""
+    agg = stateful.event_time_counts(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    out = _run_changelog(spark, agg, "event_time_hashtag_counts", work_dir)
+    return stateful.latest(spark, out, ["window_start", "hashtag"], ["n"])
