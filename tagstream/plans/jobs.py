@@ -23,7 +23,7 @@ from tagstream.plans import ledger, replay
 from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
-from tagstream.sinks.writers import read_by_batch, write_by_batch, write_table
+from tagstream.sinks.writers import read_batch_blocks, write_batch_blocks, write_table
 from tagstream.sources.records import read_batch_log, read_records, stream_records, table_path
 from tagstream.streaming import stateful
 from tagstream.streaming.live_job import LiveJob, read_messages
@@ -193,8 +193,8 @@ def running_tweet_total(spark: SparkSession, data_dir: str, ledger_dir: str | No
     counts = batch_tweet_count(spark, data_dir)
     ledger = totals.running_total(counts).select("batch_id", "batch_time", "n", "total")
     path = ledger_dir or run_dir(spark, "running_tweet_total")
-    write_by_batch(ledger, path)
-    return read_by_batch(spark, path, ["batch_id", "batch_time", "n", "total"])
+    write_batch_blocks(ledger, path)
+    return read_batch_blocks(spark, path, ["batch_id", "batch_time", "n", "total"])
 
 
 def total_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +263,8 @@ def offset_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     msgs = replay.offset_log_messages(load_records(spark, data_dir), load_log(spark, data_dir))
     path = out_dir or run_dir(spark, "offset_log_replay")
-    write_by_batch(msgs, path)
-    return read_by_batch(spark, path, ["batch_id", "batch_time", "sink", "value"])
+    write_batch_blocks(msgs, path)
+    return read_batch_blocks(spark, path, ["batch_id", "batch_time", "sink", "value"])
 
 
 # --- decoding, JSON-only extraction -------------------------------------------------

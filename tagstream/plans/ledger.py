@@ -1,8 +1,8 @@
 """The running-total ledger: one row per batch, resumable and idempotent.
 
 ``total(b) = total(b-1) + n(b)``. Each run reads the last committed row,
-processes only the batches after it, and writes one row per batch under
-``batch_id=N`` with dynamic partition overwrite. A batch that is retried
+processes only the batches after it, and writes one row per batch, stored
+in folders of consecutive batch ids and replaced per batch. A batch that is retried
 after a crash overwrites its own row with the same values, so it is never
 counted twice; a stopped job restarts from the saved state, not from the
 first batch.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagstream.operators.batches import batch_records, batches
 from tagstream.operators.totals import running_sum
 from tagstream.plans.replay import batch_counts
-from tagstream.sinks.writers import read_by_batch, write_by_batch
+from tagstream.sinks.writers import read_batch_blocks, write_batch_blocks
 
 LEDGER_COLUMNS = ["batch_id", "batch_time", "n", "total"]
 
@@ -25,7 +25,7 @@ LEDGER_COLUMNS = ["batch_id", "batch_time", "n", "total"]
 def ledger_state(spark: SparkSession, path: str) -> tuple[int, int]:
     """``(last committed batch_id, its total)``, or ``(-1, 0)`` for a new ledger."""
     try:
-        ledger = read_by_batch(spark, path, ["batch_id", "total"])
+        ledger = read_batch_blocks(spark, path, ["batch_id", "total"])
     except AnalysisException:
         return -1, 0
     last = ledger.orderBy(F.col("batch_id").desc()).limit(1).collect()
@@ -55,8 +55,8 @@ def advance(
     rows = running_sum(counts, "batch_id", "n", "_run").select(
         "batch_id", "batch_time", "n", (F.col("_run") + F.lit(base)).cast("long").alias("total")
     )
-    write_by_batch(rows, path)
-    return read_by_batch(spark, path, LEDGER_COLUMNS).where(F.col("batch_id") > last).where(
+    write_batch_blocks(rows, path)
+    return read_batch_blocks(spark, path, LEDGER_COLUMNS).where(F.col("batch_id") > last).where(
         F.lit(True) if until_batch is None else F.col("batch_id") <= until_batch
     )
 

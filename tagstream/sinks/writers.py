@@ -1,15 +1,23 @@
 """Output writers.
 
 Message payloads share one schema, ``(topic, key, value)``, whether they go
-to Kafka or to files. File outputs are partitioned by ``batch_id`` and
-written with dynamic partition overwrite, so rerunning a batch replaces
-exactly that batch's output: file delivery is idempotent per batch.
+to Kafka or to files. File outputs keyed by ``batch_id`` are written with
+dynamic partition overwrite, so rerunning a batch replaces exactly that
+batch's output: file delivery is idempotent per batch. Two layouts:
+
+* ``write_by_batch``: one folder per batch, for a stream job that writes
+  one micro-batch at a time;
+* ``write_batch_blocks``: one folder per block of consecutive batch ids,
+  for replay jobs that write thousands of batches at once. A day of
+  10-second batches is 8,640 batches, which would otherwise be 8,640 tiny
+  files and as many renames at commit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +65,41 @@ def write_by_batch(df: DataFrame, path: str, partition_col: str = "batch_id") ->
     )
 
 
+BATCHES_PER_BLOCK = 1024
+
+
+def write_batch_blocks(df: DataFrame, path: str, block: int = BATCHES_PER_BLOCK) -> None:
+    """Store rows in folders of ``block`` consecutive batch ids.
+
+    Replaces the rows of exactly the batches present in ``df``; the other
+    batches of a touched folder are read back and kept. The stored files
+    are read before the commit swaps the folders, so a task retry still
+    sees the old files.
+    """
+    new = df.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(block)).cast("long"))
+    try:
+        stored = df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        kept = stored.join(new.select("batch_block").distinct(), "batch_block", "left_semi").join(
+            new.select("batch_id").distinct(), "batch_id", "left_anti"
+        )
+        new = new.unionByName(kept.select(*new.columns))
+    (
+        new.repartition("batch_block")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_block")
+        .parquet(path)
+    )
+
+
+def read_batch_blocks(spark, path: str, columns: list[str]) -> DataFrame:
+    """Read a table written by ``write_batch_blocks``."""
+    return spark.read.parquet(path).select(*columns)
+
+
 def read_by_batch(spark, path: str, columns: list[str]) -> DataFrame:
     """Read a table written by ``write_by_batch`` with ``batch_id`` as bigint."""
     df = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))

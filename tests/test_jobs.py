@@ -111,11 +111,12 @@ def test_ledger_resumes_and_retries_idempotently(spark):
     second = ledger.advance(spark, records, log, path)
     assert second.agg(F.min("batch_id")).first()[0] == 41
     whole = jobs.running_tweet_total(spark, data_dir, ledger_dir=tempfile.mkdtemp(prefix="ledger-whole-"))
-    resumed = ledger.read_by_batch(spark, path, ledger.LEDGER_COLUMNS)
+    resumed = ledger.read_batch_blocks(spark, path, ledger.LEDGER_COLUMNS)
     assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
     # a retried batch replaces its own row
-    ledger.write_by_batch(whole.where("batch_id = 50"), path)
-    assert ledger.read_by_batch(spark, path, ledger.LEDGER_COLUMNS).count() == whole.count()
+    ledger.write_batch_blocks(whole.where("batch_id = 50"), path)
+    again = ledger.read_batch_blocks(spark, path, ledger.LEDGER_COLUMNS)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
 
 
 def test_approx_distinct_within_ten_percent(spark):
