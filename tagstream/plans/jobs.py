@@ -457,3 +457,38 @@ def event_time_hashtag_counts(spark: SparkSession, data_dir: str, work_dir: str
     agg = stateful.event_time_counts(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
     out = _run_changelog(spark, agg, "event_time_hashtag_counts", work_dir)
     return stateful.latest(spark, out, ["window_start", "hashtag"], ["n"])
+
+
+# --- tag quality and novelty ---------------------------------------------------------------
+
+
+def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags written in more than one letter case, with each spelling's uses.
+
+    Counts keep case, so '#GlowMarket' and '#glowmarket' rank separately;
+    this report shows which tags are split that way and by how much.
+    One row per spelling of a tag whose lower-case form has two or more
+    spellings. Groups are the spellings of one tag, so even the hottest
+    tag's group holds a handful of rows.
+    """
+    tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
+    counts = H.tag_counts(R.tag_occurrences(tags, keep=[]), [])
+    folded = counts.withColumn("folded", F.lower("hashtag"))
+    spellings = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        folded.join(spellings, "folded")
+        .where(F.col("spellings") > 1)
+        .select("folded", "hashtag", "n", "spellings")
+    )
+
+
+def new_hashtags_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the tags used for the first time in the stream, and how many.
+
+    A tag's first batch is the smallest batch id it occurs in; every batch
+    is listed, with 0 when it brought no new tag.
+    """
+    _, spine, recs = _batch_inputs(spark, data_dir)
+    first = replay.batch_tag_counts(recs).groupBy("hashtag").agg(F.min("batch_id").alias("batch_id"))
+    per_batch = first.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_tags"))
+    return B.with_spine(per_batch, spine, {"new_tags": 0}).select("batch_id", "batch_time", "new_tags")
