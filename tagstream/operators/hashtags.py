@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import report_line, report_of_lines
+from tagstream.operators.ranking import rank_in_order
 
 
 def tag_counts(occurrences: DataFrame, by: list[str]) -> DataFrame:
@@ -25,21 +26,24 @@ def rank_order():
 def rank_within(counts: DataFrame, by: str | list[str], out: str = "pos") -> DataFrame:
     """1-based rank of each tag inside its group, no gaps, none dropped.
 
-    The window is partitioned by the group (a micro-batch), so one task
-    holds at most one batch's distinct tags.
+    A group (a micro-batch) may be very large, for example the batch that
+    reads the backlog after a restart, so ranking range-partitions the rows
+    instead of giving each group one task.
     """
     by = [by] if isinstance(by, str) else by
-    w = Window.partitionBy(*by).orderBy(*rank_order())
-    return counts.withColumn(out, F.row_number().over(w))
+    return rank_in_order(counts, rank_order(), out, by).withColumn(out, F.col(out).cast("int"))
 
 
 def top_k(counts: DataFrame, by: str | list[str], k: int, out: str = "pos") -> DataFrame:
     """The ``k`` highest-ranked tags of each group.
 
     ``row_number() <= k`` plans as a WindowGroupLimit, which keeps only the
-    top ``k`` rows per group on the map side before the shuffle.
+    top ``k`` rows per group in each map task before the shuffle, so even a
+    huge group sends at most ``k`` rows per task.
     """
-    return rank_within(counts, by, out).where(F.col(out) <= k)
+    by = [by] if isinstance(by, str) else by
+    w = Window.partitionBy(*by).orderBy(*rank_order())
+    return counts.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
 
 
 def with_lines(counts: DataFrame) -> DataFrame:

@@ -94,3 +94,18 @@ def test_global_rank_is_a_total_order(spark):
     got = {r.hashtag: r.pos for r in global_rank(df, [F.col("n").desc(), F.col("hashtag")]).collect()}
     want = {h: i + 1 for i, (h, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_rank_within_groups_splits_a_hot_group(spark):
+    from tagstream.operators.hashtags import rank_within
+
+    rng = random.Random(2)
+    rows = [(0, f"#h{i}", rng.randint(1, 50)) for i in range(3000)]  # one hot batch
+    rows += [(b, f"#t{i}", rng.randint(1, 5)) for b in range(1, 40) for i in range(rng.randint(0, 8))]
+    df = spark.createDataFrame(rows, "batch_id long, hashtag string, n long").repartition(5)
+    got = {(r.batch_id, r.hashtag): r.pos for r in rank_within(df, "batch_id").collect()}
+    want = {}
+    for b in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == b), key=lambda r: (-r[2], r[1]))
+        want.update({(b, h): i + 1 for i, (_, h, _) in enumerate(group)})
+    assert got == want
