@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import epoch_micros
+from tagstream.operators.batches import broadcast_if_small
 
 SLOTS_PER_CHUNK = 8640
 
@@ -42,7 +43,10 @@ def sliding_sums(
             )
         ).alias("_tb"),
     )
-    joined = src.join(targets, "_tb").where(
+    # Targets are two rows per batch. Broadcasting them keeps the source
+    # rows in place: every tag of a backlog batch shares one bucket key,
+    # which a shuffle join would send to a single task.
+    joined = src.join(broadcast_if_small(targets), "_tb").where(
         (F.col("_s") > F.col("_t") - F.lit(w)) & (F.col("_s") <= F.col("_t"))
     )
     return joined.groupBy(
