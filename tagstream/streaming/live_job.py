@@ -22,7 +22,7 @@ the batch's tweets are added.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,9 @@ class LiveJob:
     output: str | None = None
     console: bool = True
     heartbeat: bool = True
+    # Last ledger row this process wrote, as (batch_id, total); saves reading
+    # the ledger back on every batch. A restart starts empty and reads it.
+    _last: tuple[int, int] | None = field(default=None, init=False, repr=False)
 
     @property
     def ledger(self) -> str:
@@ -94,6 +97,8 @@ class LiveJob:
         """Total after batch ``batch_id - 1`` (0 before the first batch)."""
         if batch_id <= 0:
             return 0
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
         try:
             row = (
                 spark.read.schema(_LEDGER_FILE_SCHEMA)
@@ -144,6 +149,7 @@ class LiveJob:
             # retried batch rewrites the same values.
             ledger_row = spark.createDataFrame([(batch_id, n, reset, total)], LEDGER_SCHEMA)
             write_by_batch(ledger_row.coalesce(1), self.ledger)
+            self._last = (batch_id, total)
             self.publish(messages, line)
         finally:
             tags.unpersist()
