@@ -23,7 +23,16 @@ from tagstream.plans import ledger, replay
 from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
-from tagstream.sinks.writers import read_batch_blocks, write_batch_blocks, write_table
+from tagstream.functions.text import COUNT_TOPIC, REPORT_TOPIC
+from tagstream.sinks.writers import (
+    MESSAGE_COLUMNS,
+    batch_messages,
+    deliver,
+    print_in_order,
+    read_batch_blocks,
+    write_batch_blocks,
+    write_table,
+)
 from tagstream.sources.records import read_batch_log, read_records, stream_records, table_path
 from tagstream.streaming import stateful
 from tagstream.streaming.live_job import LiveJob, read_messages
@@ -94,10 +103,18 @@ def batch_tweet_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.batch_counts(recs, B.batches(log)).select("batch_id", "batch_time", "n")
 
 
-def batch_count_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The console status line of each batch."""
+def batch_count_message(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
+    """The console status line of each batch; printed in batch order with ``console``."""
     counts = batch_tweet_count(spark, data_dir)
-    return counts.select("batch_id", count_message("n").alias("message"))
+    lines = counts.select("batch_id", count_message("n").alias("message"))
+    if console:
+        print_in_order(lines, "message")
+    return lines
+
+
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every batch's status line on the console, in batch order; return them."""
+    return batch_count_message(spark, data_dir, console=True).withColumnRenamed("message", "line")
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +143,27 @@ def hashtag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.with_lines(replay.batch_tag_counts(recs)).select("batch_id", "hashtag", "line")
 
 
-def hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-string hashtag report of each batch, '' for batches without tags."""
+def hashtag_report(
+    spark: SparkSession, data_dir: str, brokers: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The one-string hashtag report of each batch, '' for batches without tags.
+
+    With ``brokers`` and/or ``out_dir``, each report is also sent as one
+    null-key message to the report topic.
+    """
     _, spine, recs = _batch_inputs(spark, data_dir)
     report = replay.batch_reports(replay.batch_tag_counts(recs), spine)
-    return report.select("batch_id", "batch_time", "report")
+    report = report.select("batch_id", "batch_time", "report")
+    if brokers or out_dir:
+        deliver(batch_messages(report, REPORT_TOPIC, "report"), brokers, out_dir)
+    return report
+
+
+def hashtag_report_sink(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
+    """Deliver every batch's report, empty ones too, and return the messages sent."""
+    out = run_dir(spark, "report_messages")
+    hashtag_report(spark, data_dir, brokers, out)
+    return read_batch_blocks(spark, out, MESSAGE_COLUMNS)
 
 
 def report_size_check(spark: SparkSession, data_dir: str, limit: int = REPORT_LIMIT_BYTES) -> DataFrame:
@@ -197,14 +230,36 @@ def running_tweet_total(spark: SparkSession, data_dir: str, ledger_dir: str | No
     return read_batch_blocks(spark, path, ["batch_id", "batch_time", "n", "total"])
 
 
-def total_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running total as count-topic text, for batches where it changed."""
+def total_changes(
+    spark: SparkSession, data_dir: str, brokers: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The running total as count-topic text, for batches where it changed.
+
+    With ``brokers`` and/or ``out_dir``, each value is also sent as one
+    null-key message to the count topic.
+    """
     counts = batch_tweet_count(spark, data_dir)
-    return totals.total_changes(totals.running_total(counts)).select("batch_id", "total", "value")
+    changes = totals.total_changes(totals.running_total(counts)).select("batch_id", "total", "value")
+    if brokers or out_dir:
+        deliver(batch_messages(changes, COUNT_TOPIC, "value"), brokers, out_dir)
+    return changes
 
 
-def resettable_tweet_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total where a batch that read a reset record restarts at its own count."""
+def tweet_total_sink(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
+    """Deliver every changed running total and return the messages sent."""
+    out = run_dir(spark, "total_messages")
+    total_changes(spark, data_dir, brokers, out)
+    return read_batch_blocks(spark, out, MESSAGE_COLUMNS)
+
+
+def resettable_tweet_total(
+    spark: SparkSession, data_dir: str, brokers: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Running total where a batch that read a reset record restarts at its own count.
+
+    With ``brokers`` and/or ``out_dir``, the total of every batch that read
+    tweets is sent as decimal text to the count topic.
+    """
     log = load_log(spark, data_dir)
     spine = B.batches(log)
     counts = replay.batch_counts(B.batch_records(load_records(spark, data_dir), log), spine)
@@ -215,21 +270,24 @@ def resettable_tweet_total(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("reset", F.lit(True))
     )
     flagged = counts.join(reset_batches, "batch_id", "left").fillna({"reset": False})
-    return totals.resettable_total(flagged).select("batch_id", "batch_time", "n", "reset", "total")
+    result = totals.resettable_total(flagged).select("batch_id", "batch_time", "n", "reset", "total")
+    if brokers or out_dir:
+        changed = result.where(F.col("n") > 0)
+        deliver(batch_messages(changed, COUNT_TOPIC, "total"), brokers, out_dir)
+    return result
 
 
-def running_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_hashtag_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per batch and tag used in it: count in the batch and cumulative count.
 
-    The window is partitioned by tag; a tag's rows are at most one per
-    batch, so even the hottest tag's partition is bounded by the batch count.
+    Runs through the resumable per-tag totals: a later run on the same
+    ``state_dir`` continues from the saved totals. The window is
+    partitioned by tag; a tag's rows are at most one per batch, so even the
+    hottest tag's partition is bounded by the batch count.
     """
-    from pyspark.sql import Window
-
-    _, _, recs = _batch_inputs(spark, data_dir)
-    counts = replay.batch_tag_counts(recs)
-    w = Window.partitionBy("hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("total", F.sum("n").over(w)).select("batch_id", "hashtag", "n", "total")
+    path = state_dir or run_dir(spark, "tag_totals")
+    ledger.advance_tag_totals(spark, load_records(spark, data_dir), load_log(spark, data_dir), path)
+    return read_batch_blocks(spark, f"{path}/rows", ["batch_id", "hashtag", "n", "total"])
 
 
 # --- whole stream -------------------------------------------------------------

@@ -45,7 +45,8 @@ def advance(
 
     Only the offset ranges of those batches are joined with the records, so
     a resumed run reads the records of new batches only. Returns the rows
-    this run wrote.
+    this run wrote, read from ``path``: consume them before the next run on
+    the same folder rewrites its files.
     """
     last, base = ledger_state(spark, path)
     pending = log.where(F.col("batch_id") > last)
@@ -77,3 +78,76 @@ def stop_batch(log: DataFrame, interval_seconds: int = 10) -> DataFrame:
         .where(gap > F.lit(interval_seconds * 1_000_000))
         .agg(F.min("batch_id").alias("batch_id"))
     )
+
+
+# --- per-tag running totals -------------------------------------------------------
+
+
+def _committed(spark: SparkSession, path: str) -> int:
+    """Last batch id a tag-total run committed, or -1."""
+    try:
+        marks = spark.read.parquet(f"{path}/commits")
+    except AnalysisException:
+        return -1
+    last = marks.agg(F.max("mark")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def advance_tag_totals(
+    spark: SparkSession,
+    records: DataFrame,
+    log: DataFrame,
+    path: str,
+    until_batch: int | None = None,
+) -> DataFrame:
+    """Per batch and tag used in it: uses in the batch and since the first batch.
+
+    Resumable: ``path/snapshot/upto=K`` holds every tag's total after the
+    last committed batch K, so a run after a stop joins only the new batches
+    with that snapshot instead of recounting the history. Rows go to
+    ``path/rows`` (replaced per batch), then the new snapshot, then the
+    commit mark; a run that dies before its mark is simply redone.
+    Returns the rows this run wrote, read from ``path``: consume them before
+    the next run on the same folder rewrites its files.
+    """
+    from pyspark.sql import Window
+
+    from tagstream.plans.replay import batch_tag_counts, tagged_batch_records
+    from tagstream.sinks.writers import write_table
+
+    last = _committed(spark, path)
+    pending = log.where(F.col("batch_id") > last)
+    if until_batch is not None:
+        pending = pending.where(F.col("batch_id") <= until_batch)
+    upto = pending.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return spark.createDataFrame([], "batch_id long, hashtag string, n long, total long")
+    if last >= 0:
+        base = spark.read.parquet(f"{path}/snapshot/upto={last}").withColumnRenamed("total", "_base")
+    else:
+        base = spark.createDataFrame([], "hashtag string, _base long")
+
+    counts = batch_tag_counts(tagged_batch_records(records, pending))
+    run = Window.partitionBy("hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (
+        counts.withColumn("_run", F.sum("n").over(run))
+        .join(base, "hashtag", "left")
+        .select(
+            "batch_id",
+            "hashtag",
+            "n",
+            (F.col("_run") + F.coalesce(F.col("_base"), F.lit(0))).cast("long").alias("total"),
+        )
+    )
+    write_batch_blocks(rows, f"{path}/rows")
+    written = read_batch_blocks(spark, f"{path}/rows", ["batch_id", "hashtag", "n", "total"]).where(
+        (F.col("batch_id") > last) & (F.col("batch_id") <= upto)
+    )
+    latest = written.groupBy("hashtag").agg(F.max("total").alias("total"))
+    snapshot = (
+        base.join(latest, "hashtag", "full")
+        .select("hashtag", F.coalesce(F.col("total"), F.col("_base")).alias("total"))
+    )
+    write_table(snapshot, f"{path}/snapshot/upto={upto}")
+    write_table(spark.createDataFrame([(int(upto),)], "mark long"), f"{path}/commits/upto={upto}")
+    return written

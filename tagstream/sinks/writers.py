@@ -50,6 +50,41 @@ def as_messages(df: DataFrame, topic: str, value: str = "value") -> DataFrame:
     )
 
 
+MESSAGE_COLUMNS = ["batch_id", "topic", "key", "value"]
+
+
+def batch_messages(df: DataFrame, topic: str, value: str) -> DataFrame:
+    """Per-batch null-key messages ``(batch_id, topic, key, value)`` for ``topic``."""
+    return df.select(
+        "batch_id",
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("string").alias("key"),
+        F.col(value).cast("string").alias("value"),
+    )
+
+
+def deliver(messages: DataFrame, brokers: str | None = None, out_dir: str | None = None) -> None:
+    """Send per-batch messages to Kafka and/or a message folder.
+
+    The folder stands in for the bus where no broker is reachable; rows are
+    stored per batch and replaced when a batch is delivered again. Kafka
+    delivery is at least once: a retried write can repeat a message.
+    """
+    if brokers:
+        write_kafka(messages.select("topic", "key", "value"), brokers)
+    if out_dir:
+        write_batch_blocks(messages.select(*MESSAGE_COLUMNS), out_dir)
+
+
+def print_in_order(df: DataFrame, line: str, order: str = "batch_id") -> None:
+    """Print one column of ``df`` on the driver console, in ``order``.
+
+    Rows stream to the driver one partition at a time, never all at once.
+    """
+    for row in df.select(order, line).orderBy(order).toLocalIterator():
+        print(row[line], flush=True)
+
+
 def write_kafka(messages: DataFrame, brokers: str) -> None:
     """Send ``(topic, key, value)`` rows; a failed delivery fails the write."""
     messages.write.format("kafka").options(**kafka_sink_options(brokers)).save()

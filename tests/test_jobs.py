@@ -143,3 +143,34 @@ def test_heavy_hitters_bounds(spark, folder):
         if c < 0.005 * total:
             assert tag not in got
     assert got
+
+
+def test_tag_totals_resume_from_snapshot(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    records = read_records(spark, f"{data_dir}/tweet_records.parquet")
+    log = jobs.load_log(spark, data_dir)
+    path = tempfile.mkdtemp(prefix="tags-")
+    first = ledger.advance_tag_totals(spark, records, log, path, until_batch=30).collect()
+    assert max(r.batch_id for r in first) == 30
+    assert ledger.advance_tag_totals(spark, records, log, path, until_batch=30).count() == 0
+    second = ledger.advance_tag_totals(spark, records, log, path).collect()
+    assert min(r.batch_id for r in second) > 30
+    whole = jobs.running_hashtag_totals(spark, data_dir, state_dir=tempfile.mkdtemp(prefix="tags-whole-"))
+    assert Counter(map(tuple, first + second)) == Counter(map(tuple, whole.collect()))
+
+
+def test_sinks_send_null_key_messages(spark, capsys):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    lines = jobs.console_sink(spark, data_dir).orderBy("batch_id").collect()
+    printed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("Preprocessed")]
+    assert printed == [r.line for r in lines]
+    reports = jobs.hashtag_report_sink(spark, data_dir).collect()
+    batches = jobs.batch_tweet_count(spark, data_dir).collect()
+    assert len(reports) == len(batches)
+    assert {r.topic for r in reports} == {"popular-hashtag-topic"} and all(r.key is None for r in reports)
+    assert any(r.value == "" for r in reports) or all(b.n > 0 for b in batches)
+    totals = jobs.tweet_total_sink(spark, data_dir).collect()
+    assert [r.value for r in sorted(totals, key=lambda r: r.batch_id)] == [
+        r.value for r in jobs.total_changes(spark, data_dir).orderBy("batch_id").collect()
+    ]
+    assert {r.topic for r in totals} == {"tweet-count-topic"}
