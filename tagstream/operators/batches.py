@@ -6,11 +6,11 @@ record lies in exactly one batch. Assigning records to batches is a range
 join; Spark has no native one, so it is expressed as an equi-join on
 ``(topic, partition, offset bucket)`` plus the range condition:
 
-* buckets are ``offset >> bits`` with ``2**bits`` close to the mean width
-  of a non-empty range, computed by a scalar subquery over the log. Each
-  record then meets about two candidate ranges, and each range is copied
-  to about ``width / 2**bits + 1`` buckets, so the join stays linear at
-  any volume;
+* buckets are ``offset >> bits`` with ``2**bits`` close to the median
+  width of a non-empty range, computed by a scalar subquery over the log.
+  Each record then meets about two candidate ranges, and each range is
+  copied to about ``width / 2**bits + 1`` buckets, so the join stays
+  linear at any volume;
 * the join key spreads a hot Kafka partition over many buckets, so a
   partition that holds a third of all records still splits into many
   tasks;
@@ -50,14 +50,23 @@ def _shiftright(col: Column, bits: Column) -> Column:
 
 
 def bucket_bits(ranges: DataFrame) -> Column:
-    """Scalar subquery: log2 of the offset bucket width for the range join."""
+    """Scalar subquery: log2 of the offset bucket width for the range join.
+
+    The width follows the median width of a non-empty range, not the mean:
+    the batch that reads a restart backlog can span as many offsets as all
+    other batches together, and a mean would make buckets so wide that every
+    ordinary record met dozens of candidate ranges. Any width gives exact
+    results; the median keeps candidates near two per record, and the few
+    wide ranges are copied to more buckets instead.
+    """
     span = F.col("until_offset") - F.col("from_offset")
+    median = F.percentile_approx(span, 0.5, 1000)
     return (
         ranges.where(span > 0)
         .agg(
             F.least(
                 F.lit(40),
-                F.greatest(F.lit(0), F.coalesce(F.ceil(F.log2(F.avg(span))), F.lit(0))),
+                F.greatest(F.lit(0), F.coalesce(F.ceil(F.log2(median)), F.lit(0))),
             )
             .cast("int")
             .alias("bits")

@@ -109,3 +109,16 @@ def test_rank_within_groups_splits_a_hot_group(spark):
         group = sorted((r for r in rows if r[0] == b), key=lambda r: (-r[2], r[1]))
         want.update({(b, h): i + 1 for i, (_, h, _) in enumerate(group)})
     assert got == want
+
+
+def test_bucket_width_ignores_one_backlog_range(spark):
+    from tagstream.operators.batches import bucket_bits, topic_ranges
+
+    ranges, cursor = [], 0
+    for b in range(200):
+        width = 10_000_000 if b == 150 else 16  # the batch after a restart reads the backlog
+        ranges.append((b, "twitter-topic", 0, cursor, cursor + width))
+        cursor += width
+    log = make_log(spark, ranges)
+    bits = spark.range(1).select(bucket_bits(topic_ranges(log)).alias("b")).first().b
+    assert bits == 4
