@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagstream.functions.text import decode_text, is_valid_text
-from tagstream.operators.batches import batch_records
+from tagstream.operators.batches import batch_records, broadcast_if_small
 from tagstream.sinks.writers import write_table
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA
 
-# The merged table's files: the record columns plus the landing folder name.
-_STORED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("landing", T.StringType())])
+# The merged table is partitioned by topic, partition and a block of
+# 2**20 consecutive offsets: a landing of recent records touches the last
+# block of each partition it covers.
+OFFSET_BLOCK_BITS = 20
+_STORED_SCHEMA = T.StructType(
+    [*RECORD_SCHEMA.fields, T.StructField("offset_block", T.LongType())]
+)
 
 INGEST_COLUMNS = ["partition", "offset", "batch_id", "key", "created_ts", "text", "status"]
 
@@ -54,34 +59,41 @@ def write_ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None
     write_table(rows.where(F.col("status") != "ok"), quarantine_path)
 
 
-def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame, landing_id: str) -> None:
+def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame) -> None:
     """Insert the landing's records whose key the table does not hold yet.
 
-    The table is a set of per-landing folders. The landing is compared with
-    every other folder and written to its own folder by overwrite, so a
-    retried landing replaces its earlier partial output and merging the same
-    rows again under another id inserts nothing.
+    The table is partitioned by ``(topic, partition, offset_block)``, one
+    block per ``2**OFFSET_BLOCK_BITS`` offsets. A merge reads only the
+    blocks the landing touches (a semi-join on the partition columns, which
+    Spark prunes to those folders), adds the landing's new keys, and
+    rewrites exactly those blocks with dynamic partition overwrite. Stored
+    rows are never replaced, so merging the same rows again, or retrying a
+    merge that failed, leaves the table as it was; and since a merge costs
+    the touched blocks only, it does not grow with the table.
     """
-    rows = landing.select(*RECORD_SCHEMA.fieldNames()).distinct()
+    rows = (
+        landing.select(*RECORD_SCHEMA.fieldNames())
+        .distinct()
+        .withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS))
+    )
+    blocks = ["topic", "partition", "offset_block"]
     try:
-        existing = (
-            spark.read.schema(_STORED_SCHEMA)
-            .parquet(table_path)
-            .where(F.col("landing") != landing_id)
-            .select(*RECORD_KEY)
-        )
-        rows = rows.join(existing, RECORD_KEY, "left_anti")
+        stored = spark.read.schema(_STORED_SCHEMA).parquet(table_path)
     except AnalysisException:
-        pass
+        stored = None
+    if stored is not None:
+        touched = broadcast_if_small(rows.select(*blocks).distinct())
+        kept = stored.join(touched, blocks, "left_semi")
+        rows = kept.unionByName(rows.join(kept.select(*RECORD_KEY), RECORD_KEY, "left_anti"))
     (
-        rows.withColumn("landing", F.lit(landing_id))
+        rows.repartition(*blocks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing")
+        .partitionBy(*blocks)
         .parquet(table_path)
     )
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged record table, one row per key, stored columns only."""
-    return spark.read.parquet(table_path).select(*RECORD_SCHEMA.fieldNames())
+    return spark.read.schema(_STORED_SCHEMA).parquet(table_path).select(*RECORD_SCHEMA.fieldNames())

@@ -434,9 +434,8 @@ def record_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | Non
     """Merge each landed file of records into a table keyed by record identity."""
     records = load_records(spark, data_dir)
     table = table_dir or run_dir(spark, "record_table")
-    for i, path in enumerate(sorted(records.inputFiles())):
-        landing = read_records(spark, path)
-        merge_landing(spark, table, landing, f"{i:06d}")
+    for path in sorted(records.inputFiles()):
+        merge_landing(spark, table, read_records(spark, path))
     return read_merged(spark, table)
 
 

@@ -90,10 +90,10 @@ def test_upsert_is_split_invariant_and_idempotent(spark):
     whole = jobs.record_table_upsert(spark, data_dir, table_dir=tempfile.mkdtemp(prefix="upsert-"))
     table = tempfile.mkdtemp(prefix="upsert-split-")
     parts = records.randomSplit([0.3, 0.3, 0.4], seed=4)
-    for i, part in enumerate(parts):
-        merge_landing(spark, table, part, f"l{i}")
-    merge_landing(spark, table, parts[1], "l1")  # a retried landing
-    merge_landing(spark, table, parts[2], "l9")  # the same rows landed again
+    for part in parts:
+        merge_landing(spark, table, part)
+    merge_landing(spark, table, parts[1])  # a retried landing
+    merge_landing(spark, table, records)  # every row landed again
     split = read_merged(spark, table)
     key = ["topic", "partition", "offset"]
     assert split.count() == split.select(*key).distinct().count()
