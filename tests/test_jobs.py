@@ -174,3 +174,57 @@ def test_sinks_send_null_key_messages(spark, capsys):
         r.value for r in jobs.total_changes(spark, data_dir).orderBy("batch_id").collect()
     ]
     assert {r.topic for r in totals} == {"tweet-count-topic"}
+
+
+def _membership(data_dir):
+    """(partition, offset) -> batch_id, straight from the offset log."""
+    rows = duckdb.sql(
+        f"""SELECT DISTINCT t."partition", t."offset", l.batch_id
+        FROM read_parquet('{data_dir}/tweet_records.parquet') t
+        JOIN read_parquet('{data_dir}/batch_offsets.parquet') l
+          ON l.topic = 'twitter-topic' AND t.topic = l.topic AND t."partition" = l."partition"
+         AND t."offset" >= l.from_offset AND t."offset" < l.until_offset"""
+    ).fetchall()
+    return {(p, o): b for p, o, b in rows}
+
+
+def _report(counter):
+    return "".join(f"{t}|{n}\n" for t, n in sorted(counter.items(), key=lambda kv: (-kv[1], kv[0])))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_json_hashtag_report_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    member = _membership(data_dir)
+    rejected, tags = Counter(), {}
+    for key, v in distinct_values(data_dir).items():
+        b = member[key]
+        text = None if v is None else v.decode("utf-8", "replace")
+        if starts_with_object(text):
+            tags.setdefault(b, Counter()).update(re.findall(r"#\w+", text, re.ASCII))
+        else:
+            rejected[b] += 1
+    got = {r.batch_id: (r.rejected, r.report) for r in jobs.json_hashtag_report(spark, data_dir).collect()}
+    batches = {r[0] for r in duckdb.sql(f"SELECT DISTINCT batch_id FROM read_parquet('{data_dir}/batch_offsets.parquet')").fetchall()}
+    assert set(got) == batches
+    for b in batches:
+        assert got[b] == (rejected[b], _report(tags.get(b, Counter()))), b
+
+
+def test_live_job_laws(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    rows = jobs.live_hashtag_job(spark, data_dir).collect()
+    records = len(distinct_values(data_dir))
+    consoles = [r for r in rows if r.sink == "console"]
+    counted = sum(int(re.search(r"\((\d+) total tweets\)", r.value).group(1)) for r in consoles)
+    assert counted == records
+    totals = sorted((r.batch_id, int(r.value)) for r in rows if r.sink == "tweet-count-topic")
+    assert totals[-1][1] == records
+    reported = Counter()
+    for r in rows:
+        if r.sink == "popular-hashtag-topic":
+            for line in r.value.splitlines():
+                tag, n = line.rsplit("|", 1)
+                reported[tag] += int(n)
+    whole = {r.hashtag: r.n for r in jobs.all_time_hashtag_counts(spark, data_dir).collect()}
+    assert dict(reported) == whole
