@@ -180,17 +180,16 @@ def report_size_check(spark: SparkSession, data_dir: str, limit: int = REPORT_LI
 def batch_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, tagged records, tag uses and distinct tags of each batch."""
     _, spine, recs = _batch_inputs(spark, data_dir)
-    per_record = recs.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.size("tags") > 0, 1)).alias("tagged"),
-        F.sum(F.size("tags")).cast("long").alias("uses"),
-    )
-    distinct_tags = (
-        replay.batch_tag_counts(recs).groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_tags"))
+    stats = replay.batch_tag_stats(recs)
+    tagged = F.col("hashtag").isNotNull()
+    summary = stats.groupBy("batch_id").agg(
+        F.sum("records").cast("long").alias("records"),
+        F.sum(F.when(tagged, F.col("records")).otherwise(0)).cast("long").alias("tagged"),
+        F.sum("n").cast("long").alias("uses"),
+        F.count(F.when(tagged, 1)).alias("distinct_tags"),
     )
     zeros = {"records": 0, "tagged": 0, "uses": 0, "distinct_tags": 0}
-    joined = B.with_spine(per_record, spine, {}).join(distinct_tags, "batch_id", "left")
-    return joined.fillna(zeros).select(
+    return B.with_spine(summary, spine, zeros).select(
         "batch_id", "batch_time", "records", "tagged", "uses", "distinct_tags"
     )
 

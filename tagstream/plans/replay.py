@@ -28,6 +28,35 @@ def tagged_batch_records(records: DataFrame, log: DataFrame, topic: str = INPUT_
     return batch_records(tag_arrays(records), log, payload=["tags"], topic=topic)
 
 
+def batch_tag_stats(batch_recs: DataFrame) -> DataFrame:
+    """One aggregate per batch and tag that carries both record and tag counts.
+
+    ``posexplode_outer`` gives each record one row per tag, or one row with
+    a null tag when it has none; ``records`` counts each record once, on its
+    first row. So record counts (sum of ``records`` per batch) and tag counts
+    (rows with a tag) come from the same small table, and the record-level
+    data is shuffled once for both.
+    """
+    rows = batch_recs.select(
+        "batch_id", "batch_time", F.posexplode_outer("tags").alias("pos", "hashtag")
+    )
+    return rows.groupBy("batch_id", "batch_time", "hashtag").agg(
+        F.count("hashtag").alias("n"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("records"),
+    )
+
+
+def counts_from_stats(stats: DataFrame, spine: DataFrame) -> DataFrame:
+    """``(batch_id, batch_time, n)`` records per batch, from ``batch_tag_stats``."""
+    per_batch = stats.groupBy("batch_id").agg(F.sum("records").cast("long").alias("n"))
+    return with_spine(per_batch, spine, {"n": 0})
+
+
+def tag_counts_from_stats(stats: DataFrame) -> DataFrame:
+    """``(batch_id, batch_time, hashtag, n)`` from ``batch_tag_stats``."""
+    return stats.where(F.col("hashtag").isNotNull()).select("batch_id", "batch_time", "hashtag", "n")
+
+
 def batch_counts(batch_recs: DataFrame, spine: DataFrame) -> DataFrame:
     """``(batch_id, batch_time, n)`` for every batch of the spine, 0 if empty."""
     counts = batch_recs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
@@ -65,7 +94,7 @@ def batch_messages(counts: DataFrame, report: DataFrame) -> DataFrame:
 def offset_log_messages(records: DataFrame, log: DataFrame) -> DataFrame:
     """Every message the live job produced, rebuilt from records and the log."""
     spine = batches(log)
-    recs = tagged_batch_records(records, log)
-    counts = batch_counts(recs, spine)
-    report = batch_reports(batch_tag_counts(recs), spine)
+    stats = batch_tag_stats(tagged_batch_records(records, log))
+    counts = counts_from_stats(stats, spine)
+    report = batch_reports(tag_counts_from_stats(stats), spine)
     return batch_messages(counts, report)
