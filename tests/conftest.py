@@ -16,7 +16,7 @@ def data_root() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tagstream-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("tagstream-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
