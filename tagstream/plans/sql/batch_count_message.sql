@@ -3,7 +3,10 @@ WITH recs AS (
          regexp_extract_all(CAST(value AS VARCHAR), '#\w+') AS tags
   FROM tweet_records
 ),
-log AS (SELECT DISTINCT * FROM batch_offsets),
+log AS (
+  SELECT DISTINCT batch_id, timezone('UTC', batch_time) AS batch_time, topic, "partition", from_offset, until_offset
+  FROM batch_offsets
+),
 spine AS (SELECT DISTINCT batch_id, batch_time FROM log),
 member AS (
   SELECT r.*, l.batch_id, l.batch_time

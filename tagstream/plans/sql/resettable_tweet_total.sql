@@ -1,4 +1,7 @@
-WITH log AS (SELECT DISTINCT * FROM batch_offsets),
+WITH log AS (
+  SELECT DISTINCT batch_id, timezone('UTC', batch_time) AS batch_time, topic, "partition", from_offset, until_offset
+  FROM batch_offsets
+),
 spine AS (SELECT DISTINCT batch_id, batch_time FROM log),
 tweets AS (SELECT DISTINCT topic, "partition", "offset" FROM tweet_records),
 resets AS (SELECT DISTINCT topic, "partition", "offset" FROM reset_records),

@@ -1,2 +1,2 @@
-SELECT DISTINCT key, value, topic, "partition", "offset", timestamp, timestampType
+SELECT DISTINCT key, value, topic, "partition", "offset", timezone('UTC', timestamp) AS timestamp, timestampType
 FROM tweet_records
