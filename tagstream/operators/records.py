@@ -49,6 +49,24 @@ def tag_occurrences(df: DataFrame, tags: str = "tags", keep: list[str] | None =
     )
 
 
+def tag_uses(df: DataFrame, tags: str = "tags", keep: list[str] | None = None) -> DataFrame:
+    """One row per distinct tag of each record: ``hashtag`` and ``k``, its uses there.
+
+    Counting within the record (array functions, no shuffle) lets a later
+    aggregate by tag get both uses (sum of ``k``) and records using the tag
+    (row count) with partial aggregation, instead of grouping by tag and
+    record first.
+    """
+    keep = keep if keep is not None else []
+    pairs = F.transform(
+        F.array_distinct(tags),
+        lambda t: F.struct(
+            t.alias("hashtag"), F.size(F.filter(tags, lambda x: x == t)).cast("long").alias("k")
+        ),
+    )
+    return df.select(*keep, F.explode(pairs).alias("_u")).select(*keep, "_u.hashtag", "_u.k")
+
+
 def repeat_deliveries(records: DataFrame) -> DataFrame:
     """Records landed more than once, with their number of copies.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,21 +24,24 @@ def heavy_hitters(occurrences: DataFrame, share: float = 0.01, support: float =
 
     Pass one runs Spark's frequent-items sketch (Karp et al.), which keeps
     at most ``1/support`` counters per task and returns a superset of the
-    tags above ``support``. Pass two counts only those candidates, exactly,
-    against a broadcast list whose size is bounded by ``1/support``; the
-    ``share`` cut then uses exact counts, so no tag below ``share`` slips in.
+    tags above ``support``. Pass two marks each use with its tag if the tag
+    is a candidate (a broadcast list bounded by ``1/support``) and counts
+    per mark, so the total of all uses and the exact candidate counts come
+    from one aggregate of at most ``1/support + 1`` groups. The ``share``
+    cut then uses exact counts, so no tag below ``share`` slips in.
     """
     if not 0 < support < share:
         raise ValueError("support must be positive and below share")
-    total = occurrences.agg(F.count(F.lit(1))).scalar()
     candidates = occurrences.select("hashtag").freqItems(["hashtag"], support).select(
-        F.explode("hashtag_freqItems").alias("hashtag")
+        F.explode("hashtag_freqItems").alias("_candidate")
     )
-    counts = (
-        occurrences.join(F.broadcast(candidates), "hashtag")
-        .groupBy("hashtag")
-        .agg(F.count(F.lit(1)).alias("n"))
+    marked = occurrences.select("hashtag").join(
+        F.broadcast(candidates), F.col("hashtag") == F.col("_candidate"), "left"
     )
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
-        "hashtag", F.col("n").cast("double").alias("n_est")
+    counts = marked.groupBy("_candidate").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("_candidate").isNotNull() & (F.col("n") >= F.lit(share) * F.col("_total")))
+        .select(F.col("_candidate").alias("hashtag"), F.col("n").cast("double").alias("n_est"))
     )

@@ -295,9 +295,7 @@ def running_hashtag_totals(spark: SparkSession, data_dir: str, state_dir: str |
 def all_time_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag over the whole stream: uses, tweets using it, overall rank."""
     tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
-    occ = R.tag_occurrences(tags, keep=["topic", "partition", "offset"])
-    per_record = occ.groupBy("hashtag", "topic", "partition", "offset").agg(F.count(F.lit(1)).alias("k"))
-    counts = per_record.groupBy("hashtag").agg(
+    counts = R.tag_uses(tags).groupBy("hashtag").agg(
         F.sum("k").cast("long").alias("n"), F.count(F.lit(1)).alias("tweets")
     )
     return global_rank(counts, H.rank_order(), "pos").select("hashtag", "n", "tweets", "pos")
