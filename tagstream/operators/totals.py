@@ -16,31 +16,32 @@ BLOCK = 4096
 
 
 def running_sum(
-    df: DataFrame, order: str, value: str, out: str, block: int = BLOCK
+    df: DataFrame, order: str, value: str | dict[str, str], out: str | None = None, block: int = BLOCK
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows with ``order`` <= this row's.
+    """Add running sums over rows with ``order`` <= this row's.
 
-    ``order`` is an integral column with one row per value (a batch id or a
-    time slot number).
+    ``value`` and ``out`` name one column and its running sum; or ``value``
+    maps several value columns to their output names, all computed in the
+    same pass. ``order`` is an integral column with one row per value (a
+    batch id or a time slot number).
     """
+    sums = value if isinstance(value, dict) else {value: out}
     blk = F.floor(F.col(order) / F.lit(block)).cast("long")
     d = df.withColumn("_blk", blk)
     inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    d = d.withColumn("_in", F.sum(value).over(inside))
+    for i, v in enumerate(sums):
+        d = d.withColumn(f"_in{i}", F.sum(v).over(inside))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        d.groupBy("_blk")
-        .agg(F.sum(value).alias("_bsum"))
-        .withColumn("_off", F.coalesce(F.sum("_bsum").over(before), F.lit(0)))
-        .drop("_bsum")
-    )
-    return (
-        d.join(offsets, "_blk")
-        .withColumn(out, (F.col("_off") + F.col("_in")).cast("long"))
-        .drop("_blk", "_in", "_off")
-    )
+    offsets = d.groupBy("_blk").agg(*[F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(sums)])
+    for i in range(len(sums)):
+        offsets = offsets.withColumn(f"_off{i}", F.coalesce(F.sum(f"_bsum{i}").over(before), F.lit(0)))
+    offsets = offsets.drop(*[f"_bsum{i}" for i in range(len(sums))])
+    d = d.join(offsets, "_blk")
+    for i, o in enumerate(sums.values()):
+        d = d.withColumn(o, (F.col(f"_off{i}") + F.col(f"_in{i}")).cast("long"))
+    return d.drop("_blk", *[f"_in{i}" for i in range(len(sums))], *[f"_off{i}" for i in range(len(sums))])
 
 
 def running_max(df: DataFrame, order: str, value: str, out: str, block: int = BLOCK) -> DataFrame:
@@ -81,8 +82,7 @@ def resettable_total(
     prefix sums, so no window ever spans all batches in one task.
     """
     flagged = counts.withColumn("_r", F.col(reset).cast("long"))
-    cum = running_sum(flagged, order, n, "_cum")
-    seg = running_sum(cum, order, "_r", "_seg")
+    seg = running_sum(flagged, order, {n: "_cum", "_r": "_seg"})
     bases = seg.where(F.col(reset)).select(
         "_seg", (F.col("_cum") - F.col(n)).alias("_base")
     )
