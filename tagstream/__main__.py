@@ -6,8 +6,8 @@
     python -m tagstream live --checkpoint /shared/ck/hashtags --files /landing/tweets \\
         --output /shared/out/messages
 
-``run`` writes the job's result as Parquet to ``--out`` (or shows the first
-rows); ``live`` runs until stopped. The session comes from ``spark-submit``
+``run`` writes the job's result as Parquet to a new folder ``--out`` (or
+shows the first rows); ``live`` runs until stopped. The session comes from ``spark-submit``
 or the environment; jobs that keep state use its ``spark.checkpoint.dir``.
 """
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of tables")
     run.add_argument("job", choices=job_names())
     run.add_argument("--data", required=True, help="folder with tweet_records, reset_records, batch_offsets")
-    run.add_argument("--out", help="write the result here as Parquet (replaced)")
+    run.add_argument("--out", help="write the result here as Parquet (must not exist yet)")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     live = sub.add_parser("live", help="run the standing hashtag job until stopped")
     live.add_argument("--checkpoint", required=True, help="shared folder for offsets, state and ledger")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         result = getattr(jobs, args.job)(spark, args.data)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
         return 0

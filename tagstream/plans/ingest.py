@@ -52,8 +52,8 @@ def ingest(records: DataFrame, log: DataFrame) -> DataFrame:
 def write_ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Split ingested rows into the clean table and the quarantine table.
 
-    Both are replaced as a whole, so a rerun on the same input leaves them
-    unchanged.
+    Each write adds a new version of both tables; a rerun on the same input
+    adds the same content, so readers see the tables unchanged.
     """
     write_table(rows.where(F.col("status") == "ok"), clean_path)
     write_table(rows.where(F.col("status") != "ok"), quarantine_path)
@@ -63,13 +63,12 @@ def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame) -> N
     """Insert the landing's records whose key the table does not hold yet.
 
     The table is partitioned by ``(topic, partition, offset_block)``, one
-    block per ``2**OFFSET_BLOCK_BITS`` offsets. A merge reads only the
-    blocks the landing touches (a semi-join on the partition columns, which
-    Spark prunes to those folders), adds the landing's new keys, and
-    rewrites exactly those blocks with dynamic partition overwrite. Stored
-    rows are never replaced, so merging the same rows again, or retrying a
-    merge that failed, leaves the table as it was; and since a merge costs
-    the touched blocks only, it does not grow with the table.
+    block per ``2**OFFSET_BLOCK_BITS`` offsets. A merge reads the keys of
+    only the blocks the landing touches (a semi-join on the partition
+    columns, which Spark prunes to those folders) and appends the landing's
+    new keys. Nothing stored is rewritten or removed, so merging the same
+    rows again, or retrying a merge, leaves the table as it was, and a merge
+    costs the touched blocks, not the whole table.
     """
     rows = (
         landing.select(*RECORD_SCHEMA.fieldNames())
@@ -83,15 +82,9 @@ def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame) -> N
         stored = None
     if stored is not None:
         touched = broadcast_if_small(rows.select(*blocks).distinct())
-        kept = stored.join(touched, blocks, "left_semi")
-        rows = kept.unionByName(rows.join(kept.select(*RECORD_KEY), RECORD_KEY, "left_anti"))
-    (
-        rows.repartition(*blocks)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*blocks)
-        .parquet(table_path)
-    )
+        held = stored.join(touched, blocks, "left_semi").select(*RECORD_KEY)
+        rows = rows.join(held, RECORD_KEY, "left_anti")
+    rows.repartition(*blocks).write.mode("append").partitionBy(*blocks).parquet(table_path)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.json_object import json_object_flag
-from tagstream.functions.text import BATCH_SECONDS, RESET_TOPIC, count_message, decode_text, hashtags
+from tagstream.functions.text import (
+    BATCH_SECONDS,
+    COUNT_TOPIC,
+    REPORT_TOPIC,
+    RESET_TOPIC,
+    count_message,
+    decode_text,
+    hashtags,
+)
 from tagstream.operators import audit, batches as B, hashtags as H, records as R, totals
 from tagstream.operators.ranking import global_rank
 from tagstream.operators.sketches import approx_distinct, heavy_hitters
@@ -23,13 +31,13 @@ from tagstream.plans import ledger, replay
 from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
-from tagstream.functions.text import COUNT_TOPIC, REPORT_TOPIC
 from tagstream.sinks.writers import (
     MESSAGE_COLUMNS,
     batch_messages,
     deliver,
     print_in_order,
     read_batch_blocks,
+    read_table,
     write_batch_blocks,
     write_table,
 )
@@ -41,18 +49,22 @@ REPORT_LIMIT_BYTES = 1_000_000
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records of the tweet topic, one row per delivered copy."""
     return read_records(spark, table_path(data_dir, "tweet_records"))
 
 
 def load_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records of the reset topic."""
     return read_records(spark, table_path(data_dir, "reset_records"))
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset log: which offsets each micro-batch read."""
     return read_batch_log(spark, table_path(data_dir, "batch_offsets"))
 
 
 def _batch_inputs(spark: SparkSession, data_dir: str):
+    """Offset log, batch spine, and distinct records with batch and tag array."""
     log = load_log(spark, data_dir)
     recs = replay.tagged_batch_records(load_records(spark, data_dir), log)
     return log, B.batches(log), recs
@@ -417,14 +429,15 @@ def record_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Clean, de-duplicated, decoded records with their batch and a status.
 
     Rows with status ``ok`` go to ``out_dir/clean``, the others to
-    ``out_dir/quarantine``; a rerun replaces both with the same content.
+    ``out_dir/quarantine``; a rerun adds a new version of both with the same
+    content, so readers see the tables unchanged.
     """
     rows = ingest(load_records(spark, data_dir), load_log(spark, data_dir))
     base = out_dir or run_dir(spark, "record_ingest")
     write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
-    clean = spark.read.parquet(f"{base}/clean")
-    quarantine = spark.read.parquet(f"{base}/quarantine")
-    return clean.unionByName(quarantine).select(*INGEST_COLUMNS)
+    clean = read_table(spark, f"{base}/clean", INGEST_COLUMNS)
+    quarantine = read_table(spark, f"{base}/quarantine", INGEST_COLUMNS)
+    return clean.unionByName(quarantine)
 
 
 def record_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

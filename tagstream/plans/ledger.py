@@ -1,9 +1,9 @@
 """The running-total ledger: one row per batch, resumable and idempotent.
 
 ``total(b) = total(b-1) + n(b)``. Each run reads the last committed row,
-processes only the batches after it, and writes one row per batch, stored
-in folders of consecutive batch ids and replaced per batch. A batch that is retried
-after a crash overwrites its own row with the same values, so it is never
+processes only the batches after it, and appends one row per batch; for
+readers the newest row of a batch replaces its earlier ones. A batch that
+is retried after a crash writes the same values again, so it is never
 counted twice; a stopped job restarts from the saved state, not from the
 first batch.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagstream.operators.batches import batch_records, batches
 from tagstream.operators.totals import running_sum
 from tagstream.plans.replay import batch_counts
-from tagstream.sinks.writers import read_batch_blocks, write_batch_blocks
+from tagstream.sinks.writers import read_batch_blocks, read_table, write_batch_blocks, write_table
 
 LEDGER_COLUMNS = ["batch_id", "batch_time", "n", "total"]
 
@@ -86,7 +86,7 @@ def stop_batch(log: DataFrame, interval_seconds: int = 10) -> DataFrame:
 def _committed(spark: SparkSession, path: str) -> int:
     """Last batch id a tag-total run committed, or -1."""
     try:
-        marks = spark.read.parquet(f"{path}/commits")
+        marks = read_table(spark, f"{path}/commits")
     except AnalysisException:
         return -1
     last = marks.agg(F.max("mark")).first()[0]
@@ -105,7 +105,7 @@ def advance_tag_totals(
     Resumable: ``path/snapshot/upto=K`` holds every tag's total after the
     last committed batch K, so a run after a stop joins only the new batches
     with that snapshot instead of recounting the history. Rows go to
-    ``path/rows`` (replaced per batch), then the new snapshot, then the
+    ``path/rows`` (newest per batch wins), then the new snapshot, then the
     commit mark; a run that dies before its mark is simply redone.
     Returns the rows this run wrote, read from ``path``: consume them before
     the next run on the same folder rewrites its files.
@@ -113,8 +113,6 @@ def advance_tag_totals(
     from pyspark.sql import Window
 
     from tagstream.plans.replay import batch_tag_counts, tagged_batch_records
-    from tagstream.sinks.writers import write_table
-
     last = _committed(spark, path)
     pending = log.where(F.col("batch_id") > last)
     if until_batch is not None:
@@ -123,7 +121,7 @@ def advance_tag_totals(
     if upto is None:
         return spark.createDataFrame([], "batch_id long, hashtag string, n long, total long")
     if last >= 0:
-        base = spark.read.parquet(f"{path}/snapshot/upto={last}").withColumnRenamed("total", "_base")
+        base = read_table(spark, f"{path}/snapshot/upto={last}").withColumnRenamed("total", "_base")
     else:
         base = spark.createDataFrame([], "hashtag string, _base long")
 
@@ -149,5 +147,5 @@ def advance_tag_totals(
         .select("hashtag", F.coalesce(F.col("total"), F.col("_base")).alias("total"))
     )
     write_table(snapshot, f"{path}/snapshot/upto={upto}")
-    write_table(spark.createDataFrame([(int(upto),)], "mark long"), f"{path}/commits/upto={upto}")
+    write_table(spark.createDataFrame([(int(upto),)], "mark long"), f"{path}/commits")
     return written

@@ -1,28 +1,30 @@
 """Output writers.
 
 Message payloads share one schema, ``(topic, key, value)``, whether they go
-to Kafka or to files. File outputs keyed by ``batch_id`` are written with
-dynamic partition overwrite, so rerunning a batch replaces exactly that
-batch's output: file delivery is idempotent per batch. Two layouts:
-
-* ``write_by_batch``: one folder per batch, for a stream job that writes
-  one micro-batch at a time;
-* ``write_batch_blocks``: one folder per block of consecutive batch ids,
-  for replay jobs that write thousands of batches at once. A day of
-  10-second batches is 8,640 batches, which would otherwise be 8,640 tiny
-  files and as many renames at commit.
+to Kafka or to files.
+
+File outputs are append-only: every write adds a run of rows tagged with
+a time-ordered run id and never removes files. Readers resolve the newest
+run per batch (or per table), so rerunning a batch replaces its output as
+seen by readers, retries are idempotent, and a failed write (which Spark
+never commits) is invisible. Old runs stay on disk until the owner of the
+folder compacts it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import COUNT_TOPIC, REPORT_TOPIC
 
+# Column holding the run id of each stored row.
+RUN = "_run"
+
 # Producer settings of the output topics: idempotent, fully acknowledged,
 # retried, snappy-compressed and lightly batched.
 KAFKA_PRODUCER_OPTIONS = {
@@ -66,8 +68,8 @@ def batch_messages(df: DataFrame, topic: str, value: str) -> DataFrame:
 def deliver(messages: DataFrame, brokers: str | None = None, out_dir: str | None = None) -> None:
     """Send per-batch messages to Kafka and/or a message folder.
 
-    The folder stands in for the bus where no broker is reachable; rows are
-    stored per batch and replaced when a batch is delivered again. Kafka
+    The folder stands in for the bus where no broker is reachable; a batch
+    delivered again replaces its earlier messages for readers. Kafka
     delivery is at least once: a retried write can repeat a message.
     """
     if brokers:
@@ -90,60 +92,81 @@ def write_kafka(messages: DataFrame, brokers: str) -> None:
     messages.write.format("kafka").options(**kafka_sink_options(brokers)).save()
 
 
-def write_by_batch(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
-    """Write rows under ``path/batch_id=N``, replacing only the batches present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def new_run_id() -> str:
+    """Identifier of one write: ordered by time, unique across writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _append(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    run = new_run_id()
+    writer = df.withColumn(RUN, F.lit(run)).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return run
+
+
+def _newest_per(rows: DataFrame, key: list[str]) -> DataFrame:
+    newest = rows.groupBy(*key).agg(F.max(RUN).alias("_newest"))
+    return rows.join(newest, key).where(F.col(RUN) == F.col("_newest")).drop("_newest")
+
+
+def write_by_batch(df: DataFrame, path: str) -> str:
+    """Append one run of rows under ``path/batch_id=N``; returns the run id.
+
+    For a stream job that writes one micro-batch at a time. Readers take,
+    per batch, the rows of the newest run, so a retried batch replaces its
+    earlier rows without anything being deleted.
+    """
+    return _append(df, path, ["batch_id"])
+
+
+def read_by_batch(spark, path: str, columns: list[str]) -> DataFrame:
+    """Rows written by ``write_by_batch``: per batch, those of the newest run."""
+    rows = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return _newest_per(rows, ["batch_id"]).select(*columns)
 
 
 BATCHES_PER_BLOCK = 1024
 
 
-def write_batch_blocks(df: DataFrame, path: str, block: int = BATCHES_PER_BLOCK) -> None:
-    """Store rows in folders of ``block`` consecutive batch ids.
+def write_batch_blocks(df: DataFrame, path: str, block: int = BATCHES_PER_BLOCK) -> str:
+    """Append one run of rows keyed by ``batch_id``, in folders of ``block`` batches.
 
-    Replaces the rows of exactly the batches present in ``df``; the other
-    batches of a touched folder are read back and kept. The stored files
-    are read before the commit swaps the folders, so a task retry still
-    sees the old files.
+    For replay jobs that write thousands of batches at once: a day of
+    10-second batches is 8,640 batches, which one folder per batch would
+    turn into 8,640 tiny files. Readers take, per batch, the rows of the
+    newest run that wrote it, so rerunning some batches replaces exactly
+    their rows.
     """
-    new = df.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(block)).cast("long"))
-    try:
-        stored = df.sparkSession.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        kept = stored.join(new.select("batch_block").distinct(), "batch_block", "left_semi").join(
-            new.select("batch_id").distinct(), "batch_id", "left_anti"
-        )
-        new = new.unionByName(kept.select(*new.columns))
-    (
-        new.repartition("batch_block")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_block")
-        .parquet(path)
-    )
+    blocks = df.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(block)).cast("long"))
+    return _append(blocks.repartition("batch_block"), path, ["batch_block"])
 
 
 def read_batch_blocks(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by ``write_batch_blocks``."""
-    return spark.read.parquet(path).select(*columns)
+    """Rows written by ``write_batch_blocks``: per batch, those of the newest run."""
+    return _newest_per(spark.read.parquet(path), ["batch_id"]).select(*columns)
 
 
-def read_by_batch(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by ``write_by_batch`` with ``batch_id`` as bigint."""
-    df = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
-    return df.select(*columns)
+def write_table(df: DataFrame, path: str) -> str:
+    """Append a whole new version of a table; returns its run id.
+
+    The data files are committed first, then a one-row mark under
+    ``path/_runs``; readers see the newest marked version, so a rerun on the
+    same input reads back the same table, an empty version is possible, and
+    a version whose write failed is never seen.
+    """
+    run = _append(df, path, [])
+    spark = df.sparkSession
+    spark.createDataFrame([(run,)], f"{RUN} string").write.mode("append").parquet(f"{path}/_runs")
+    return run
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table; rerunning on the same input leaves it unchanged."""
-    df.write.mode("overwrite").parquet(path)
+def read_table(spark, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The newest version of a table written by ``write_table``."""
+    newest = spark.read.parquet(f"{path}/_runs").agg(F.max(RUN)).scalar()
+    rows = spark.read.parquet(path).where(F.col(RUN) == newest).drop(RUN)
+    return rows.select(*columns) if columns else rows
 
 
 def print_lines(lines: Iterable[str]) -> None:

@@ -13,8 +13,9 @@ All three come from one streaming query, so they describe the same records:
 ``foreachBatch`` receives the batch once, persists its tag arrays and runs
 the shared DataFrame transforms on it. The running total lives in a ledger
 inside the query checkpoint, one row per batch id: batch ``b`` reads row
-``b-1`` and overwrites row ``b``, so a batch retried after a crash writes
-the same total once, and a restart resumes offsets and total together.
+``b-1`` and writes row ``b``; a batch retried after a crash writes the
+same total again and the newest row wins, so it counts once, and a
+restart resumes offsets and total together.
 
 With ``reset_topic`` set, any record on that topic zeroes the total before
 the batch's tweets are added.
@@ -40,7 +41,7 @@ from tagstream.functions.text import (
 )
 from tagstream.operators.hashtags import reports, tag_counts
 from tagstream.operators.records import tag_occurrences
-from tagstream.sinks.writers import kafka_sink_options, print_lines, read_by_batch, write_by_batch
+from tagstream.sinks.writers import RUN, kafka_sink_options, print_lines, read_by_batch, write_by_batch
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA, stream_kafka
 
 CONSOLE = "console"
@@ -53,8 +54,6 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("total", T.LongType()),
     ]
 )
-# Columns stored in the files of one ledger partition (batch_id is the folder).
-_LEDGER_FILE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields[1:])
 _MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -101,8 +100,9 @@ class LiveJob:
             return self._last[1]
         try:
             row = (
-                spark.read.schema(_LEDGER_FILE_SCHEMA)
-                .parquet(f"{self.ledger}/batch_id={batch_id - 1}")
+                spark.read.parquet(f"{self.ledger}/batch_id={batch_id - 1}")
+                .orderBy(F.col(RUN).desc())
+                .limit(1)
                 .collect()
             )
         except AnalysisException:

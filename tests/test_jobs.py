@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.json_object import starts_with_object
 from tagstream.plans import jobs, ledger
 from tagstream.plans.ingest import merge_landing, read_merged
+from tagstream.sinks.writers import read_table
 from tagstream.sources.records import read_records
 from tests.conftest import data_root
 
@@ -79,9 +80,10 @@ def test_record_ingest_statuses(spark, folder):
                 assert row.status == "bad_utf8"
             assert row.text == v.decode("utf-8", "replace")
     assert Counter(r.status for r in got.values())["ok"] > 0
-    clean = spark.read.parquet(f"{base}/clean").count()
+    clean = read_table(spark, f"{base}/clean").collect()
     again = jobs.record_ingest(spark, data_dir, out_dir=base)
-    assert again.count() == len(values) and spark.read.parquet(f"{base}/clean").count() == clean
+    assert again.count() == len(values)
+    assert Counter(map(tuple, read_table(spark, f"{base}/clean").collect())) == Counter(map(tuple, clean))
 
 
 def test_upsert_is_split_invariant_and_idempotent(spark):
