@@ -342,44 +342,55 @@ def _json_split(recs: DataFrame) -> DataFrame:
     return recs.withColumn("accepted", json_object_flag("text"))
 
 
-def json_hashtags(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
+def json_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hashtags of JSON-object tweets only, scanned over the raw text.
 
-    Records whose text is not a JSON object are written, with partition and
-    offset, to a reject table.
+    Records whose text is not a JSON object go, with partition and offset,
+    to the reject table ``out_dir/rejects``; the tags of accepted records
+    to ``out_dir/tags``, which is returned. The JSON check runs once: the
+    flagged records are held only while both tables are written.
     """
+    base = out_dir or run_dir(spark, "json_hashtags")
     recs = R.distinct_records(load_records(spark, data_dir).select("topic", "partition", "offset", "value"))
-    flagged = _json_split(R.with_text(recs)).cache()
-    write_table(
-        flagged.where(~F.col("accepted")).select("partition", "offset", "text"),
-        reject_dir or run_dir(spark, "json_rejects"),
-    )
-    accepted = R.with_tags(flagged.where(F.col("accepted")))
-    out = R.tag_occurrences(accepted, keep=["partition", "offset"]).select(
-        "partition", "offset", "pos", "hashtag"
-    )
-    return out
-
-
-def json_hashtag_report(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
-    """Per batch: records rejected as non-JSON and the report of the accepted ones."""
+    flagged = _json_split(R.with_text(recs)).drop("value").persist()
+    try:
+        write_table(flagged.where(~F.col("accepted")).select("partition", "offset", "text"), f"{base}/rejects")
+        accepted = R.with_tags(flagged.where(F.col("accepted")))
+        tags = R.tag_occurrences(accepted, keep=["partition", "offset"])
+        write_table(tags.select("partition", "offset", "pos", "hashtag"), f"{base}/tags")
+    finally:
+        flagged.unpersist()
+    return read_table(spark, f"{base}/tags", ["partition", "offset", "pos", "hashtag"])
+
+
+def json_hashtag_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per batch: records rejected as non-JSON and the report of the accepted ones.
+
+    Rejected records go to ``out_dir/rejects`` with batch, partition and
+    offset; the per-batch result to ``out_dir/report``, which is returned.
+    """
+    base = out_dir or run_dir(spark, "json_hashtag_report")
     log = load_log(spark, data_dir)
     spine = B.batches(log)
     recs = B.batch_records(load_records(spark, data_dir), log, payload=["value"])
-    flagged = _json_split(R.with_text(recs)).drop("value")
-    flagged = R.with_tags(flagged).cache()
-    write_table(
-        flagged.where(~F.col("accepted")).select("batch_id", "partition", "offset", "text"),
-        reject_dir or run_dir(spark, "json_report_rejects"),
-    )
-    rejected = flagged.groupBy("batch_id").agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected"))
-    occ = R.tag_occurrences(flagged.where(F.col("accepted")).select("batch_id", "batch_time", "tags"))
-    report = replay.batch_reports(H.tag_counts(occ, ["batch_id", "batch_time"]), spine)
-    return (
-        report.join(rejected, "batch_id", "left")
-        .fillna({"rejected": 0})
-        .select("batch_id", "rejected", "report")
-    )
+    flagged = R.with_tags(_json_split(R.with_text(recs)).drop("value")).persist()
+    try:
+        write_table(
+            flagged.where(~F.col("accepted")).select("batch_id", "partition", "offset", "text"),
+            f"{base}/rejects",
+        )
+        rejected = flagged.groupBy("batch_id").agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected"))
+        occ = R.tag_occurrences(flagged.where(F.col("accepted")).select("batch_id", "batch_time", "tags"))
+        report = replay.batch_reports(H.tag_counts(occ, ["batch_id", "batch_time"]), spine)
+        result = (
+            report.join(rejected, "batch_id", "left")
+            .fillna({"rejected": 0})
+            .select("batch_id", "rejected", "report")
+        )
+        write_table(result, f"{base}/report")
+    finally:
+        flagged.unpersist()
+    return read_table(spark, f"{base}/report", ["batch_id", "rejected", "report"])
 
 
 # --- time windows ------------------------------------------------------------------
@@ -400,19 +411,23 @@ def timestamp_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     For stored records without an offset log: records with a producer time
     are cut into slots by that time, every slot from the first to the last
     is reported (empty ones too), and the total runs over slots in order.
+    Record and tag counts come from one slot-by-tag aggregate.
     """
     recs = R.distinct_records(
         load_records(spark, data_dir).select("topic", "partition", "offset", "value", "timestamp", "timestampType")
     ).where(F.col("timestampType") != -1)
     slotted = recs.select(
         slot_of("timestamp", BATCH_SECONDS).alias("slot"), hashtags(decode_text("value")).alias("tags")
-    ).cache()
-    spine = slot_spine(slotted.select("slot"))
-    counts = spine.join(
-        slotted.groupBy("slot").agg(F.count(F.lit(1)).alias("n")), "slot", "left"
-    ).fillna({"n": 0})
-    occ = R.tag_occurrences(slotted, keep=["slot"])
-    report = H.reports(H.tag_counts(occ, ["slot"]), "slot")
+    )
+    rows = slotted.select("slot", F.posexplode_outer("tags").alias("pos", "hashtag"))
+    stats = rows.groupBy("slot", "hashtag").agg(
+        F.count("hashtag").alias("n"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("records"),
+    )
+    spine = slot_spine(stats.select("slot"))
+    per_slot = stats.groupBy("slot").agg(F.sum("records").cast("long").alias("n"))
+    counts = spine.join(per_slot, "slot", "left").fillna({"n": 0})
+    report = H.reports(stats.where(F.col("hashtag").isNotNull()).select("slot", "hashtag", "n"), "slot")
     out = totals.running_sum(counts, "slot", "n", "total").join(report, "slot", "left")
     return out.select(
         slot_start("slot", BATCH_SECONDS).alias("batch_start"),

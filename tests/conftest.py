@@ -12,6 +12,18 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folder(name: str) -> str:
+    """A folder of tables under the data root; skips the test if it is absent.
+
+    Besides the scale factors, an ``odd`` folder (nulls, repeated rows and
+    keys) is used when present.
+    """
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root()}")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tagstream-tests-")

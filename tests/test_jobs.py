@@ -14,7 +14,7 @@ from tagstream.plans import jobs, ledger
 from tagstream.plans.ingest import merge_landing, read_merged
 from tagstream.sinks.writers import read_table
 from tagstream.sources.records import read_records
-from tests.conftest import data_root
+from tests.conftest import data_root, table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -28,7 +28,7 @@ def distinct_values(data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_tweet_text_decodes_every_record(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     want = {k: (None if v is None else v.decode("utf-8", "replace")) for k, v in distinct_values(data_dir).items()}
     got = {(r.partition, r.offset): r.text for r in jobs.tweet_text(spark, data_dir).collect()}
     assert got == want
@@ -36,7 +36,7 @@ def test_tweet_text_decodes_every_record(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_json_hashtags_brute_force(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     want = Counter()
     for (p, o), v in distinct_values(data_dir).items():
         text = None if v is None else v.decode("utf-8", "replace")
@@ -63,7 +63,7 @@ def test_json_report_counts_rejects(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_record_ingest_statuses(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     base = tempfile.mkdtemp(prefix="ingest-")
     got = {(r.partition, r.offset): r for r in jobs.record_ingest(spark, data_dir, out_dir=base).collect()}
     values = distinct_values(data_dir)
@@ -87,7 +87,7 @@ def test_record_ingest_statuses(spark, folder):
 
 
 def test_upsert_is_split_invariant_and_idempotent(spark):
-    data_dir = os.path.join(data_root(), "odd")
+    data_dir = table_folder("odd")
     records = read_records(spark, f"{data_dir}/tweet_records.parquet")
     whole = jobs.record_table_upsert(spark, data_dir, table_dir=tempfile.mkdtemp(prefix="upsert-"))
     table = tempfile.mkdtemp(prefix="upsert-split-")
@@ -135,7 +135,7 @@ def test_approx_distinct_within_ten_percent(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_heavy_hitters_bounds(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     counts = {r.hashtag: r.n for r in jobs.all_time_hashtag_counts(spark, data_dir).collect()}
     total = sum(counts.values())
     got = {r.hashtag: r.n_est for r in jobs.approx_heavy_hitters(spark, data_dir).collect()}
@@ -196,7 +196,7 @@ def _report(counter):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_json_hashtag_report_brute_force(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     member = _membership(data_dir)
     rejected, tags = Counter(), {}
     for key, v in distinct_values(data_dir).items():

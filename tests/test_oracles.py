@@ -1,13 +1,12 @@
 """Every job with reference SQL returns the same rows as that SQL."""
 
-import os
 
 import pytest
 
 from tagstream.plans import jobs
 from tagstream.plans.oracles import oracle_names, oracle_sql
 from tests.compare import diff, rows_of_spark, rows_of_sql, same
-from tests.conftest import data_root
+from tests.conftest import table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -15,7 +14,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", oracle_names())
 def test_job_matches_reference_sql(spark, name, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     got = rows_of_spark(getattr(jobs, name)(spark, data_dir))
     want = rows_of_sql(oracle_sql(name), data_dir)
     assert same(got, want), diff(got, want)
