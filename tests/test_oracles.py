@@ -1,6 +1,5 @@
 """Every job with reference SQL returns the same rows as that SQL."""
 
-
 import pytest
 
 from tagstream.plans import jobs
