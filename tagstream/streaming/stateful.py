@@ -35,25 +35,52 @@ def hashtag_totals(records: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def event_time_counts(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+def event_time_counts(
+    records: DataFrame, seconds: int = BATCH_SECONDS, watermark: str | None = None
+) -> DataFrame:
     """Hashtag uses per ``seconds`` window of the producer timestamp.
 
-    No watermark: a record hours late still updates its own window, so the
-    state keeps every window (use the RocksDB state store for long runs).
+    By default there is no watermark: a record hours late still updates its
+    own window, so the state keeps every window (use the RocksDB state
+    store for long runs). With ``watermark`` (for example ``"1 hour"``),
+    windows that end more than that behind the latest producer time are
+    evicted from state, which bounds it. A record later than that may still
+    be emitted once in a fresh window that is evicted right away, so its
+    window's count restarts: the unbounded default is the exact one.
     Records whose producer set no time are left out.
     """
     timed = records.where(F.col("timestampType") != -1)
+    if watermark:
+        timed = timed.withWatermark("timestamp", watermark)
+    # Group by the window struct itself: it carries the event-time marker
+    # that lets a watermark filter late rows and evict closed windows.
     tags = timed.select(
-        F.window("timestamp", f"{seconds} seconds").start.alias("window_start"),
+        F.window("timestamp", f"{seconds} seconds").alias("window"),
         F.explode(hashtags(decode_text("value"))).alias("hashtag"),
     )
-    return tags.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    counts = tags.groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("window.start").alias("window_start"), "hashtag", "n")
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_changelog(
-    aggregate: DataFrame, checkpoint: str, output: str, available_now: bool = False, interval: str = "10 seconds"
+    aggregate: DataFrame,
+    checkpoint: str,
+    output: str,
+    available_now: bool = False,
+    interval: str = "10 seconds",
+    rocksdb: bool = False,
 ) -> StreamingQuery:
-    """Run an aggregate in update mode, appending changed rows per batch to ``output``."""
+    """Run an aggregate in update mode, appending changed rows per batch to ``output``.
+
+    ``rocksdb`` keeps the state in RocksDB on local disk (checkpointed to
+    ``checkpoint``) instead of executor memory, for state larger than
+    memory. The provider is recorded in the checkpoint at the first start.
+    """
+    if rocksdb:
+        aggregate.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_by_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), output)

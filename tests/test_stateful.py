@@ -67,3 +67,22 @@ def test_event_time_windows_take_late_records(spark):
         for r in stateful.latest(spark, f"{base}/out", ["window_start", "hashtag"], ["n"]).collect()
     }
     assert got == {("00:00:10", "#a"): 2, ("00:00:20", "#a"): 1, ("22:00:10", "#a"): 1, ("22:00:10", "#b"): 1}
+
+
+def test_watermark_evicts_old_windows_from_state(spark):
+    base = tempfile.mkdtemp(prefix="state-wm-")
+    folder = os.path.join(base, "in")
+    start = time.time() - 100
+    land(folder, "f0.parquet", [record("twitter-topic", 0, "#a", seconds=600)], start)
+    land(folder, "f1.parquet", [record("twitter-topic", 1, "#a", seconds=5)], start + 1)  # ten minutes late
+
+    def state_rows(watermark, name):
+        agg = stateful.event_time_counts(
+            stream_records(spark, folder, max_files_per_trigger=1), watermark=watermark
+        )
+        query = stateful.start_changelog(agg, f"{base}/{name}/ck", f"{base}/{name}/out", available_now=True, rocksdb=True)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert state_rows(None, "kept") == 2
+    assert state_rows("1 minute", "bounded") == 1
