@@ -6,13 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC timestamps and runtime re-planning.
+# Settings every job expects: UTC timestamps and runtime re-planning, with
+# shuffle partitions merged or split toward 256 MB at run time.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
