@@ -26,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import INPUT_TOPIC
+from tagstream.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+
+__all__ = ["MAX_BROADCAST_ROWS", "broadcast_if_small"]
 
 
 def batches(log: DataFrame) -> DataFrame:
@@ -144,24 +147,6 @@ def batch_records(
     )
 
 
-# Largest batch-level table that joins are allowed to broadcast: two
-# million rows is over a year of 10-second batches and stays far below
-# executor memory (a few tens of bytes per row).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows and stops. Above the
-    bound the frame is returned as is and the join shuffles, with AQE
-    splitting skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_spine(per_batch: DataFrame, spine: DataFrame, zeros: dict[str, object]) -> DataFrame:
     """Left-join per-batch results to the batch spine, filling empty batches.
 

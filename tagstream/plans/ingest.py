@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagstream.functions.text import decode_text, is_valid_text
-from tagstream.operators.batches import batch_records, broadcast_if_small
-from tagstream.sinks.writers import write_table
+from tagstream.operators.batches import batch_records
+from tagstream.sinks.writers import append_new_keys
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA
 
 # The merged table is partitioned by topic, partition and a block of
@@ -21,6 +21,9 @@ _STORED_SCHEMA = T.StructType(
 )
 
 INGEST_COLUMNS = ["partition", "offset", "batch_id", "key", "created_ts", "text", "status"]
+INGEST_DDL = (
+    "partition int, offset bigint, batch_id bigint, key string, created_ts timestamp, text string, status string"
+)
 
 
 def ingest(records: DataFrame, log: DataFrame) -> DataFrame:
@@ -50,13 +53,24 @@ def ingest(records: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def write_ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Split ingested rows into the clean table and the quarantine table.
+    """Add ingested rows to the clean table (status ok) or the quarantine table.
 
-    Each write adds a new version of both tables; a rerun on the same input
-    adds the same content, so readers see the tables unchanged.
+    Both tables are keyed by ``(partition, offset)`` and grouped in folders
+    of ``(partition, offset_block)``; only records not stored yet are
+    appended, so a rerun on the same input leaves both tables unchanged.
     """
-    write_table(rows.where(F.col("status") == "ok"), clean_path)
-    write_table(rows.where(F.col("status") != "ok"), quarantine_path)
+    keyed = rows.withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS))
+    key, blocks = ["partition", "offset"], ["partition", "offset_block"]
+    append_new_keys(keyed.where(F.col("status") == "ok"), clean_path, key, blocks)
+    append_new_keys(keyed.where(F.col("status") != "ok"), quarantine_path, key, blocks)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """A clean or quarantine table written by ``write_ingest`` (empty if never written)."""
+    try:
+        return spark.read.parquet(path).select(*INGEST_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], INGEST_DDL)
 
 
 def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame) -> None:
@@ -64,27 +78,17 @@ def merge_landing(spark: SparkSession, table_path: str, landing: DataFrame) -> N
 
     The table is partitioned by ``(topic, partition, offset_block)``, one
     block per ``2**OFFSET_BLOCK_BITS`` offsets. A merge reads the keys of
-    only the blocks the landing touches (a semi-join on the partition
-    columns, which Spark prunes to those folders) and appends the landing's
-    new keys. Nothing stored is rewritten or removed, so merging the same
-    rows again, or retrying a merge, leaves the table as it was, and a merge
-    costs the touched blocks, not the whole table.
+    only the blocks the landing touches and appends the landing's new keys.
+    Nothing stored is rewritten or removed, so merging the same rows again,
+    or retrying a merge, leaves the table as it was, and a merge costs the
+    touched blocks, not the whole table.
     """
     rows = (
         landing.select(*RECORD_SCHEMA.fieldNames())
         .distinct()
         .withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS))
     )
-    blocks = ["topic", "partition", "offset_block"]
-    try:
-        stored = spark.read.schema(_STORED_SCHEMA).parquet(table_path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        touched = broadcast_if_small(rows.select(*blocks).distinct())
-        held = stored.join(touched, blocks, "left_semi").select(*RECORD_KEY)
-        rows = rows.join(held, RECORD_KEY, "left_anti")
-    rows.repartition(*blocks).write.mode("append").partitionBy(*blocks).parquet(table_path)
+    append_new_keys(rows, table_path, RECORD_KEY, ["topic", "partition", "offset_block"])
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:

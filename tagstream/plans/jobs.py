@@ -28,7 +28,7 @@ from tagstream.operators.ranking import global_rank
 from tagstream.operators.sketches import approx_distinct, heavy_hitters
 from tagstream.operators.windows import slot_of, slot_spine, slot_start, sliding_sums
 from tagstream.plans import ledger, replay
-from tagstream.plans.ingest import INGEST_COLUMNS, ingest, merge_landing, read_merged, write_ingest
+from tagstream.plans.ingest import ingest, merge_landing, read_ingested, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
 from tagstream.sinks.writers import (
@@ -444,15 +444,13 @@ def record_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Clean, de-duplicated, decoded records with their batch and a status.
 
     Rows with status ``ok`` go to ``out_dir/clean``, the others to
-    ``out_dir/quarantine``; a rerun adds a new version of both with the same
-    content, so readers see the tables unchanged.
+    ``out_dir/quarantine``, both keyed by record; a rerun on the same input
+    adds nothing to either.
     """
     rows = ingest(load_records(spark, data_dir), load_log(spark, data_dir))
     base = out_dir or run_dir(spark, "record_ingest")
     write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
-    clean = read_table(spark, f"{base}/clean", INGEST_COLUMNS)
-    quarantine = read_table(spark, f"{base}/quarantine", INGEST_COLUMNS)
-    return clean.unionByName(quarantine)
+    return read_ingested(spark, f"{base}/clean").unionByName(read_ingested(spark, f"{base}/quarantine"))
 
 
 def record_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

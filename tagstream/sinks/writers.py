@@ -17,10 +17,12 @@ import time
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import COUNT_TOPIC, REPORT_TOPIC
+from tagstream.operators.joins import broadcast_if_small
 
 # Column holding the run id of each stored row.
 RUN = "_run"
@@ -169,6 +171,27 @@ def read_table(spark, path: str, columns: list[str] | None = None) -> DataFrame:
     return rows.select(*columns) if columns else rows
 
 
+def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold.
+
+    The table is partitioned by ``partition_by``, a coarsening of the key.
+    Only the partitions ``df`` touches are read (a semi-join on the
+    partition columns, against a size-checked broadcast of the touched
+    list), so the cost follows the new rows, not the table. Stored rows
+    are never rewritten: writing the same rows again adds nothing.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.schema(df.schema).parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        touched = broadcast_if_small(df.select(*partition_by).distinct())
+        held = stored.join(touched, partition_by, "left_semi").select(*key)
+        df = df.join(held, key, "left_anti")
+    df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def print_lines(lines: Iterable[str]) -> None:
     """Console output of the job: one status line per batch."""
     for line in lines:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tagstream.functions.json_object import starts_with_object
 from tagstream.plans import jobs, ledger
 from tagstream.plans.ingest import merge_landing, read_merged
-from tagstream.sinks.writers import read_table
 from tagstream.sources.records import read_records
 from tests.conftest import data_root, table_folder
 
@@ -80,10 +79,13 @@ def test_record_ingest_statuses(spark, folder):
                 assert row.status == "bad_utf8"
             assert row.text == v.decode("utf-8", "replace")
     assert Counter(r.status for r in got.values())["ok"] > 0
-    clean = read_table(spark, f"{base}/clean").collect()
+    files = sorted(f for _, _, fs in os.walk(base) for f in fs)
     again = jobs.record_ingest(spark, data_dir, out_dir=base)
     assert again.count() == len(values)
-    assert Counter(map(tuple, read_table(spark, f"{base}/clean").collect())) == Counter(map(tuple, clean))
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, got.values()))
+    assert sorted(f for _, _, fs in os.walk(base) for f in fs if f.endswith(".parquet")) == [
+        f for f in files if f.endswith(".parquet")
+    ]
 
 
 def test_upsert_is_split_invariant_and_idempotent(spark):
@@ -230,3 +232,14 @@ def test_live_job_laws(spark):
                 reported[tag] += int(n)
     whole = {r.hashtag: r.n for r in jobs.all_time_hashtag_counts(spark, data_dir).collect()}
     assert dict(reported) == whole
+
+
+def test_ingest_of_clean_records_has_an_empty_quarantine(spark):
+    from tagstream.plans.ingest import ingest, read_ingested, write_ingest
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    records = read_records(spark, f"{data_dir}/tweet_records.parquet").where("value IS NOT NULL")
+    rows = ingest(records.where("octet_length(value) < 3 AND value = CAST('ok' AS BINARY)"), jobs.load_log(spark, data_dir))
+    base = tempfile.mkdtemp(prefix="ingest-empty-")
+    write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
+    assert read_ingested(spark, f"{base}/quarantine").count() == 0
