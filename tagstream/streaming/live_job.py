@@ -123,17 +123,22 @@ class LiveJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Count, report and total for one micro-batch (``foreachBatch`` body)."""
         spark = batch.sparkSession
-        tags = (
-            batch.where(F.col("topic") == self.input_topic)
-            .select(hashtags(decode_text("value")).alias("tags"))
+        is_tweet = F.col("topic") == self.input_topic
+        topics = [self.input_topic] + ([self.reset_topic] if self.reset_topic else [])
+        # One pass over the batch: tag arrays of tweets, plus reset records.
+        rows = (
+            batch.where(F.col("topic").isin(topics))
+            .select(is_tweet.alias("_tweet"), F.when(is_tweet, hashtags(decode_text("value"))).alias("tags"))
             .persist()
         )
         try:
-            n = tags.count()
-            reset = False
-            if self.reset_topic:
-                reset = not batch.where(F.col("topic") == self.reset_topic).isEmpty()
+            seen = rows.agg(
+                F.count(F.when(F.col("_tweet"), 1)).alias("n"),
+                F.count(F.when(~F.col("_tweet"), 1)).alias("resets"),
+            ).first()
+            n, reset = int(seen["n"]), int(seen["resets"]) > 0
             total = (0 if reset else self.previous_total(spark, batch_id)) + n
+            tags = rows.where(F.col("_tweet")).select("tags")
 
             report = reports(tag_counts(tag_occurrences(tags, keep=[]), []), []).select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
@@ -152,7 +157,7 @@ class LiveJob:
             self._last = (batch_id, total)
             self.publish(messages, line)
         finally:
-            tags.unpersist()
+            rows.unpersist()
 
     def publish(self, messages: DataFrame, line: str) -> None:
         """Deliver one batch's messages: console, files, Kafka. Failures fail the batch."""
