@@ -79,10 +79,3 @@ def report_of_lines(line: str = "line", n: str = "n", hashtag: str = "hashtag")
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 UTC."""
     return F.unix_micros(_col(ts))
-
-
-def floor_to_seconds(ts: str | Column, seconds: int) -> Column:
-    """Timestamp rounded down to a multiple of ``seconds`` since the epoch (UTC)."""
-    step = seconds * 1_000_000
-    micros = epoch_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.session import shared_dir
+
 _INDEX_BITS = 33
 
 
@@ -29,6 +31,7 @@ def rank_in_order(
     deterministic. Uses the session's checkpoint folder.
     """
     by = by or []
+    shared_dir(df.sparkSession)  # the checkpoint below needs the shared folder
     keys = [F.col(c) for c in by] + list(order)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # A reliable checkpoint pins the range boundaries: both uses below see

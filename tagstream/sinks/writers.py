@@ -21,7 +21,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.text import COUNT_TOPIC, REPORT_TOPIC
 from tagstream.operators.joins import broadcast_if_small
 
 # Column holding the run id of each stored row.
@@ -196,11 +195,3 @@ def print_lines(lines: Iterable[str]) -> None:
     """Console output of the job: one status line per batch."""
     for line in lines:
         print(line, flush=True)
-
-
-def route_messages(rows: DataFrame, sink_col: str = "sink") -> dict[str, DataFrame]:
-    """Split ``(sink, value)`` rows into per-topic message frames."""
-    return {
-        topic: as_messages(rows.where(F.col(sink_col) == topic), topic)
-        for topic in (REPORT_TOPIC, COUNT_TOPIC)
-    }
