@@ -572,3 +572,42 @@ def new_hashtags_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     first = replay.batch_tag_counts(recs).groupBy("hashtag").agg(F.min("batch_id").alias("batch_id"))
     per_batch = first.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_tags"))
     return B.with_spine(per_batch, spine, {"new_tags": 0}).select("batch_id", "batch_time", "new_tags")
+
+
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's first batch: id and trigger time of the earliest batch using it."""
+    _, _, recs = _batch_inputs(spark, data_dir)
+    counts = replay.batch_tag_counts(recs)
+    return counts.groupBy("hashtag").agg(
+        F.min("batch_id").alias("batch_id"),
+        F.min_by("batch_time", "batch_id").alias("batch_time"),
+    )
+
+
+def account_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer account (record key as text, null for keyless records).
+
+    ``records``: distinct records of the account; ``tagged``: those with a
+    tag; ``uses``: tag occurrences. One account may send a tenth of all
+    records; the aggregate is pre-combined in every map task, so it
+    shuffles one partial row per task for it.
+    """
+    recs = R.distinct_records(
+        load_records(spark, data_dir).select(
+            "topic", "partition", "offset", "key", hashtags(decode_text("value")).alias("tags")
+        )
+    )
+    return recs.groupBy(decode_text("key").alias("account")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.size("tags") > 0, 1)).alias("tagged"),
+        F.sum(F.size("tags")).cast("long").alias("uses"),
+    )
+
+
+def hourly_hashtag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of batch time and tag: uses, and the number of batches using it."""
+    _, _, recs = _batch_inputs(spark, data_dir)
+    counts = replay.batch_tag_counts(recs).withColumn("hour", F.date_trunc("hour", "batch_time"))
+    return counts.groupBy("hour", "hashtag").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("batches")
+    )
