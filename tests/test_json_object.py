@@ -5,6 +5,7 @@ from tagstream.functions.json_object import json_object_flag, starts_with_object
 
 
 def test_lenient_object_rules():
+    # Texts made up for the test: valid, lenient and broken JSON objects.
     cases = {
         '{"text":"#a","color":"#fff"}': True,
         "{}": True,
@@ -40,6 +41,7 @@ def test_strict_json_objects_are_accepted():
 
 
 def test_flag_column_prefilters_in_jvm(spark):
+    # Made-up posts for the test.
     texts = ['{"t":"#a"}', "plain #a", None, '  {t:1,}', '[{"t":1}]']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = [r.ok for r in df.select("i", json_object_flag("text").alias("ok")).orderBy("i").collect()]

@@ -11,6 +11,7 @@ from tagstream.streaming.live_job import CONSOLE, LiveJob, read_ledger, read_mes
 from tagstream.sources.records import stream_records
 from tests.streams import land, record
 
+# Posts made up for the test, one list per micro-batch.
 TWEETS = [
     ["#b #a #b", "#A #a #b", "plain"],
     [],

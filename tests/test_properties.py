@@ -11,6 +11,7 @@ from tagstream.operators import hashtags as H
 from tagstream.operators import records as R
 from tagstream.operators.totals import running_total
 
+# Fragments of made-up posts, including tag edge cases.
 WORDS = st.sampled_from(["#a", "#A", "#b", "#ab_1", "x#c", "#", "##d", "#é", "plain", "&#39;", "\n", " "])
 POSTS = st.lists(st.one_of(st.none(), st.lists(WORDS, max_size=8).map("".join)), max_size=30)
 

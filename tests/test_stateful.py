@@ -11,6 +11,7 @@ from tagstream.sources.records import stream_records
 from tagstream.streaming import stateful
 from tests.streams import land, record
 
+# Posts made up for the test.
 TEXTS = ["#a #b", "#a", None, "x#a#C", "", "#b #b", "late #a", "#C"]
 
 

@@ -13,6 +13,7 @@ def tags_of(spark, texts):
 
 
 def test_hashtag_edge_cases(spark):
+    # Posts made up for the test, each showing one extraction rule.
     cases = {
         "#a #a #A": ["#a", "#a", "#A"],
         "#a#b": ["#a", "#b"],
@@ -31,6 +32,7 @@ def test_hashtag_edge_cases(spark):
 
 def test_hashtags_match_python_ascii_regex(spark):
     rng = random.Random(7)
+    # Random made-up posts over an alphabet rich in tag edge cases.
     alphabet = list("#####abcXYZ019_ -.,\n\t&;:/") + ["é", "日", "＃", "😀", "�"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(400)]
     expected = [re.findall(r"#\w+", t, re.ASCII) for t in texts]
@@ -38,6 +40,7 @@ def test_hashtags_match_python_ascii_regex(spark):
 
 
 def test_decode_replaces_invalid_sequences(spark):
+    # Deliberately corrupted UTF-8, made up for the test.
     values = [b"#a\xff#b", b"\xe2\x82", b"a\xf0\x9f\x98", b"\xed\xa0\x80x", b"ok", b"", None, b"\xe2\x82\xac\x80"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
     got = [r.t for r in df.select("i", decode_text("v").alias("t")).orderBy("i").collect()]
