@@ -1,4 +1,4 @@
-"""Row-set comparison between a Spark result and DuckDB reference SQL."""
+"""Row-set comparison between a Spark result and DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against Python brute force on the tables."""
+"""Jobs without expected-result SQL, checked against Python brute force on the tables."""
 
 import os
 import re
