@@ -170,6 +170,27 @@ def read_table(spark, path: str, columns: list[str] | None = None) -> DataFrame:
     return rows.select(*columns) if columns else rows
 
 
+def compact_batch_blocks(spark, path: str, new_path: str, columns: list[str]) -> None:
+    """Write only the newest rows of a ``write_batch_blocks`` table to ``new_path``.
+
+    The source stays as it is; readers can switch to the compact copy,
+    which holds one run per batch. ``new_path`` must not exist yet.
+    """
+    rows = read_batch_blocks(spark, path, columns)
+    blocks = rows.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BLOCK)).cast("long"))
+    (
+        blocks.withColumn(RUN, F.lit(new_run_id()))
+        .repartition("batch_block")
+        .write.partitionBy("batch_block")
+        .parquet(new_path)
+    )
+
+
+def compact_table(spark, path: str, new_path: str) -> None:
+    """Write only the newest version of a ``write_table`` table to ``new_path``."""
+    write_table(read_table(spark, path), new_path)
+
+
 def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold.
 

@@ -51,3 +51,29 @@ def test_messages_have_null_keys(spark):
     df = spark.createDataFrame([(7,)], "total long")
     row = as_messages(df, "tweet-count-topic", "total").first()
     assert (row.topic, row.key, row.value) == ("tweet-count-topic", None, "7")
+
+
+def test_compaction_keeps_only_the_newest_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tagstream.sinks.writers import (
+        compact_batch_blocks,
+        compact_table,
+        read_batch_blocks,
+        read_table,
+        write_batch_blocks,
+        write_table,
+    )
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    rows = spark.range(0, 3000).select(F.col("id").alias("batch_id"), (F.col("id") * 2).alias("v"))
+    write_batch_blocks(rows, f"{base}/blocks")
+    write_batch_blocks(rows.where("batch_id < 10").withColumn("v", F.lit(-1)), f"{base}/blocks")
+    compact_batch_blocks(spark, f"{base}/blocks", f"{base}/blocks2", ["batch_id", "v"])
+    raw = spark.read.parquet(f"{base}/blocks2")
+    assert raw.count() == 3000
+    assert read_batch_blocks(spark, f"{base}/blocks2", ["batch_id", "v"]).where("v = -1").count() == 10
+    write_table(rows, f"{base}/t")
+    write_table(rows.limit(5), f"{base}/t")
+    compact_table(spark, f"{base}/t", f"{base}/t2")
+    assert spark.read.parquet(f"{base}/t2").count() == 5 and read_table(spark, f"{base}/t2").count() == 5
