@@ -48,6 +48,10 @@ def topic_ranges(log: DataFrame, topic: str = INPUT_TOPIC) -> DataFrame:
     )
 
 
+# Buckets per chunk in the two-level expansion of wide ranges.
+CHUNK_BITS = 16
+
+
 def _shiftright(col: Column, bits: Column) -> Column:
     return F.call_function("shiftright", col, bits)
 
@@ -93,17 +97,36 @@ def assign_batches(
     """
     ranges = topic_ranges(log, topic).where(F.col("until_offset") > F.col("from_offset"))
     bits = bucket_bits(ranges)
-    range_buckets = ranges.select(
+    first = _shiftright(F.col("from_offset"), bits)
+    last = _shiftright(F.col("until_offset") - 1, bits)
+    # Two-level expansion: a range first becomes chunks of 2**CHUNK_BITS
+    # buckets, spread over tasks, then each chunk its buckets. A backlog range that
+    # spans a third of all offsets never builds one huge array in one task.
+    chunks = ranges.select(
         "batch_id",
         "batch_time",
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),
         "from_offset",
         "until_offset",
+        first.alias("_first"),
+        last.alias("_last"),
+        F.explode(
+            F.sequence(F.shiftright(first, CHUNK_BITS), F.shiftright(last, CHUNK_BITS))
+        ).alias("_chunk"),
+    ).repartition("_r_topic", "_r_partition", "_chunk")
+    chunk_start = F.shiftleft(F.col("_chunk"), CHUNK_BITS)
+    range_buckets = chunks.select(
+        "batch_id",
+        "batch_time",
+        "_r_topic",
+        "_r_partition",
+        "from_offset",
+        "until_offset",
         F.explode(
             F.sequence(
-                _shiftright(F.col("from_offset"), bits),
-                _shiftright(F.col("until_offset") - 1, bits),
+                F.greatest(F.col("_first"), chunk_start),
+                F.least(F.col("_last"), chunk_start + F.lit((1 << CHUNK_BITS) - 1)),
             )
         ).alias("_r_bucket"),
     )

@@ -122,3 +122,18 @@ def test_bucket_width_ignores_one_backlog_range(spark):
     log = make_log(spark, ranges)
     bits = spark.range(1).select(bucket_bits(topic_ranges(log)).alias("b")).first().b
     assert bits == 4
+
+
+def test_a_range_spanning_many_chunks_assigns_exactly(spark):
+    rng = random.Random(4)
+    ranges, cursor = [], 1_000
+    for b in range(300):
+        width = 5_000_000 if b == 200 else 16  # a backlog range over many expansion chunks
+        ranges.append((b, "twitter-topic", 0, cursor, cursor + width))
+        cursor += width
+    log = make_log(spark, ranges)
+    offsets = sorted(set(rng.randrange(990, cursor + 10) for _ in range(3000)))
+    recs = spark.createDataFrame([("twitter-topic", 0, o) for o in offsets], "topic string, partition int, offset long")
+    got = {r.offset: r.batch_id for r in batch_records(recs, log).collect()}
+    want = {o: b for o in offsets for (b, _, _, lo, hi) in ranges if lo <= o < hi}
+    assert got == want
