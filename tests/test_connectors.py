@@ -68,7 +68,7 @@ def test_compaction_keeps_only_the_newest_rows(spark):
     base = tempfile.mkdtemp(prefix="compact-")
     rows = spark.range(0, 3000).select(F.col("id").alias("batch_id"), (F.col("id") * 2).alias("v"))
     write_batch_blocks(rows, f"{base}/blocks")
-    write_batch_blocks(rows.where("batch_id < 10").withColumn("v", F.lit(-1)), f"{base}/blocks")
+    write_batch_blocks(rows.where("batch_id < 10").withColumn("v", F.lit(-1).cast("long")), f"{base}/blocks")
     compact_batch_blocks(spark, f"{base}/blocks", f"{base}/blocks2", ["batch_id", "v"])
     raw = spark.read.parquet(f"{base}/blocks2")
     assert raw.count() == 3000
