@@ -59,10 +59,14 @@ def write_ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None
     of ``(partition, offset_block)``; only records not stored yet are
     appended, so a rerun on the same input leaves both tables unchanged.
     """
-    keyed = rows.withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS))
+    # Both tables come from one pass over the records, held only while writing.
+    keyed = rows.withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS)).persist()
     key, blocks = ["partition", "offset"], ["partition", "offset_block"]
-    append_new_keys(keyed.where(F.col("status") == "ok"), clean_path, key, blocks)
-    append_new_keys(keyed.where(F.col("status") != "ok"), quarantine_path, key, blocks)
+    try:
+        append_new_keys(keyed.where(F.col("status") == "ok"), clean_path, key, blocks)
+        append_new_keys(keyed.where(F.col("status") != "ok"), quarantine_path, key, blocks)
+    finally:
+        keyed.unpersist()
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
