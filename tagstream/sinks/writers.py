@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.operators.joins import broadcast_if_small
+from tagstream.sources.records import KAFKA_CONNECTOR_HINT, KafkaUnavailable, kafka_format_missing
 
 # Column holding the run id of each stored row.
 RUN = "_run"
@@ -90,7 +91,12 @@ def print_in_order(df: DataFrame, line: str, order: str = "batch_id") -> None:
 
 def write_kafka(messages: DataFrame, brokers: str) -> None:
     """Send ``(topic, key, value)`` rows; a failed delivery fails the write."""
-    messages.write.format("kafka").options(**kafka_sink_options(brokers)).save()
+    try:
+        messages.write.format("kafka").options(**kafka_sink_options(brokers)).save()
+    except Exception as error:
+        if kafka_format_missing(error):
+            raise KafkaUnavailable(KAFKA_CONNECTOR_HINT) from error
+        raise
 
 
 def new_run_id() -> str:

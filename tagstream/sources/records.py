@@ -44,6 +44,23 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the fixed schema."""
 
 
+class KafkaUnavailable(RuntimeError):
+    """Spark's Kafka connector is not on the session's classpath."""
+
+
+KAFKA_CONNECTOR_HINT = (
+    "Spark's Kafka connector is not available; start Spark with the "
+    "org.apache.spark:spark-sql-kafka-0-10 package matching its Spark and Scala versions, "
+    "or read landed record files with stream_records"
+)
+
+
+def kafka_format_missing(error: Exception) -> bool:
+    """True when ``error`` says the ``kafka`` data source is unknown."""
+    text = str(error)
+    return "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source: kafka" in text
+
+
 def check_schema(found: T.StructType, expected: T.StructType, what: str) -> None:
     """Raise ``SchemaMismatch`` unless every expected column exists with its type."""
     have = {f.name: f.dataType for f in found.fields}
@@ -135,4 +152,10 @@ def stream_kafka(
     reader = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topics))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*RECORD_SCHEMA.fieldNames())
+    try:
+        stream = reader.load()
+    except Exception as error:
+        if kafka_format_missing(error):
+            raise KafkaUnavailable(KAFKA_CONNECTOR_HINT) from error
+        raise
+    return stream.select(*RECORD_SCHEMA.fieldNames())

@@ -41,7 +41,7 @@ from tagstream.functions.text import (
 )
 from tagstream.operators.hashtags import reports, tag_counts
 from tagstream.operators.records import tag_occurrences
-from tagstream.sinks.writers import RUN, kafka_sink_options, print_lines, read_by_batch, write_by_batch
+from tagstream.sinks.writers import RUN, print_lines, read_by_batch, write_by_batch, write_kafka
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA, stream_kafka
 
 CONSOLE = "console"
@@ -166,12 +166,11 @@ class LiveJob:
         if self.output:
             write_by_batch(messages.coalesce(1), self.output)
         if self.brokers:
-            (
-                messages.where(F.col("sink") != CONSOLE)
-                .select(F.col("sink").alias("topic"), F.lit(None).cast("string").alias("key"), "value")
-                .write.format("kafka")
-                .options(**kafka_sink_options(self.brokers))
-                .save()
+            write_kafka(
+                messages.where(F.col("sink") != CONSOLE).select(
+                    F.col("sink").alias("topic"), F.lit(None).cast("string").alias("key"), "value"
+                ),
+                self.brokers,
             )
 
     # -- query -----------------------------------------------------------

@@ -77,3 +77,13 @@ def test_compaction_keeps_only_the_newest_rows(spark):
     write_table(rows.limit(5), f"{base}/t")
     compact_table(spark, f"{base}/t", f"{base}/t2")
     assert spark.read.parquet(f"{base}/t2").count() == 5 and read_table(spark, f"{base}/t2").count() == 5
+
+
+def test_missing_kafka_connector_is_reported_clearly(spark):
+    from tagstream.sinks.writers import write_kafka
+    from tagstream.sources.records import KafkaUnavailable, stream_kafka
+
+    with pytest.raises(KafkaUnavailable, match="spark-sql-kafka"):
+        stream_kafka(spark, "127.0.0.1:9")
+    with pytest.raises(KafkaUnavailable, match="spark-sql-kafka"):
+        write_kafka(spark.createDataFrame([("t", None, "v")], "topic string, key string, value string"), "127.0.0.1:9")
