@@ -8,6 +8,7 @@ own schema disagrees with it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -107,8 +108,19 @@ def stream_records(
 ) -> DataFrame:
     """Landed record files as a stream, oldest file first, fixed schema.
 
-    ``file_glob`` picks one table out of a folder holding several.
+    ``file_glob`` picks one table out of a folder holding several. Files
+    already landed are checked against the fixed schema first, so a
+    mismatch fails at start rather than in the middle of a batch.
     """
+    existing = spark.read
+    if file_glob:
+        existing = existing.option("pathGlobFilter", file_glob)
+    try:
+        found = existing.parquet(folder).schema
+    except AnalysisException:
+        found = None  # nothing landed yet
+    if found is not None:
+        check_schema(found, RECORD_SCHEMA, folder)
     reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

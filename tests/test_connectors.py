@@ -87,3 +87,14 @@ def test_missing_kafka_connector_is_reported_clearly(spark):
         stream_kafka(spark, "127.0.0.1:9")
     with pytest.raises(KafkaUnavailable, match="spark-sql-kafka"):
         write_kafka(spark.createDataFrame([("t", None, "v")], "topic string, key string, value string"), "127.0.0.1:9")
+
+
+def test_stream_reader_refuses_landed_files_of_another_schema(spark):
+    from tagstream.sources.records import stream_records
+
+    folder = tempfile.mkdtemp(prefix="stream-schema-")
+    spark.createDataFrame([(1, "x")], "offset int, value string").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        stream_records(spark, folder)
+    empty = tempfile.mkdtemp(prefix="stream-empty-")
+    assert stream_records(spark, empty).isStreaming
