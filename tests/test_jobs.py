@@ -103,6 +103,13 @@ def test_upsert_is_split_invariant_and_idempotent(spark):
     assert split.count() == split.select(*key).distinct().count()
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
     assert whole.count() == records.select(*key).distinct().count()
+    landed = duckdb.sql(
+        f"SELECT DISTINCT key, value, topic, \"partition\", \"offset\", epoch_us(timestamp), timestampType "
+        f"FROM read_parquet('{data_dir}/tweet_records.parquet')"
+    ).fetchall()
+    norm = lambda r: tuple(bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else v for v in r)
+    stored = whole.selectExpr("key", "value", "topic", "partition", "offset", "unix_micros(timestamp)", "timestampType")
+    assert Counter(norm(r) for r in stored.collect()) == Counter(norm(r) for r in landed)
 
 
 def test_ledger_resumes_and_retries_idempotently(spark):
