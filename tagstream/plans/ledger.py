@@ -86,7 +86,7 @@ def stop_batch(log: DataFrame, interval_seconds: int = 10) -> DataFrame:
 def _committed(spark: SparkSession, path: str) -> int:
     """Last batch id a tag-total run committed, or -1."""
     try:
-        marks = read_table(spark, f"{path}/commits")
+        marks = spark.read.parquet(f"{path}/commits")
     except AnalysisException:
         return -1
     last = marks.agg(F.max("mark")).first()[0]
@@ -147,5 +147,6 @@ def advance_tag_totals(
         .select("hashtag", F.coalesce(F.col("total"), F.col("_base")).alias("total"))
     )
     write_table(snapshot, f"{path}/snapshot/upto={upto}")
-    write_table(spark.createDataFrame([(int(upto),)], "mark long"), f"{path}/commits")
+    # Marks only grow; the largest is the last committed batch.
+    spark.createDataFrame([(int(upto),)], "mark long").write.mode("append").parquet(f"{path}/commits")
     return written
