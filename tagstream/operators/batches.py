@@ -26,9 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import INPUT_TOPIC
-from tagstream.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-
-__all__ = ["MAX_BROADCAST_ROWS", "broadcast_if_small"]
 
 
 def batches(log: DataFrame) -> DataFrame:
