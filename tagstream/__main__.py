@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--report-topic", default=REPORT_TOPIC)
     live.add_argument("--count-topic", default=COUNT_TOPIC)
     live.add_argument("--reset-topic", default=None, help=f"enable resets, e.g. {RESET_TOPIC}")
+    live.add_argument("--max-per-trigger", type=int, default=None,
+                      help="bound a batch: Kafka offsets, or landed files with --files")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -84,10 +86,10 @@ def main(argv: list[str] | None = None) -> int:
         output=args.output,
     )
     if args.files:
-        source, dedupe = stream_records(spark, args.files), True
+        source, dedupe = stream_records(spark, args.files, max_files_per_trigger=args.max_per_trigger), True
     else:
         topics = [args.input_topic] + ([args.reset_topic] if args.reset_topic else [])
-        source, dedupe = stream_kafka(spark, job.brokers, topics), False
+        source, dedupe = stream_kafka(spark, job.brokers, topics, args.max_per_trigger), False
     job.start(source, dedupe=dedupe).awaitTermination()
     return 0
 

@@ -211,11 +211,14 @@ def start_live_job(
     report_topic: str = REPORT_TOPIC,
     count_topic: str = COUNT_TOPIC,
     reset_topic: str | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Run the standing job against Kafka (needs Spark's Kafka connector).
 
     Reads ``input_topic`` (and ``reset_topic`` if given) from the earliest
     offset, and publishes to the two output topics every ``interval``.
+    ``max_offsets_per_trigger`` bounds a batch, so the first batch after a
+    long stop does not read the whole backlog at once.
     """
     topics = [input_topic] + ([reset_topic] if reset_topic else [])
     job = LiveJob(
@@ -227,7 +230,7 @@ def start_live_job(
         count_topic=count_topic,
         reset_topic=reset_topic,
     )
-    return job.start(stream_kafka(spark, brokers, topics), dedupe=False)
+    return job.start(stream_kafka(spark, brokers, topics, max_offsets_per_trigger), dedupe=False)
 
 
 def read_messages(spark: SparkSession, output: str) -> DataFrame:

@@ -137,3 +137,22 @@ def test_a_range_spanning_many_chunks_assigns_exactly(spark):
     got = {r.offset: r.batch_id for r in batch_records(recs, log).collect()}
     want = {o: b for o in offsets for (b, _, _, lo, hi) in ranges if lo <= o < hi}
     assert got == want
+
+
+def test_a_hot_partition_spreads_over_many_join_buckets(spark):
+    from tagstream.operators.batches import assign_batches
+
+    ranges, cursors = [], {0: 0, 1: 0, 2: 0}
+    for b in range(100):
+        for p, width in ((0, 300), (1, 15), (2, 15)):  # partition 0 gets most records
+            ranges.append((b, "twitter-topic", p, cursors[p], cursors[p] + width))
+            cursors[p] += width
+    log = make_log(spark, ranges)
+    recs = spark.createDataFrame(
+        [("twitter-topic", p, o) for p, hi in cursors.items() for o in range(hi)],
+        "topic string, partition int, offset long",
+    )
+    joined = assign_batches(recs, log)
+    assert joined.count() == sum(cursors.values())
+    hot_keys = joined.where("partition = 0").select("_bucket").distinct().count()
+    assert hot_keys >= 100  # the hot partition's records land on many join keys, not one
