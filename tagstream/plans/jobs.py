@@ -611,3 +611,26 @@ def hourly_hashtag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.groupBy("hour", "hashtag").agg(
         F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("batches")
     )
+
+
+def late_record_share(spark: SparkSession, data_dir: str, late_after: float = 20.0) -> DataFrame:
+    """Per producer account: records, records with a producer time, and the late ones.
+
+    A record is late when the batch that read it triggered more than
+    ``late_after`` seconds after its producer time; ``late_share`` is late
+    over timed records (null when none is timed). Keyless records form one
+    group with a null account.
+    """
+    log = load_log(spark, data_dir)
+    recs = B.batch_records(
+        load_records(spark, data_dir), log, payload=["key", "timestamp", "timestampType"]
+    )
+    lag = audit.lag_seconds()
+    per_account = recs.groupBy(decode_text("key").alias("account")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(lag).alias("timed"),
+        F.count(F.when(lag > late_after, 1)).alias("late"),
+    )
+    return per_account.withColumn(
+        "late_share", F.when(F.col("timed") > 0, F.col("late") / F.col("timed"))
+    )
