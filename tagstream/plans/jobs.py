@@ -325,8 +325,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All console lines, reports and changed totals of the live job, per batch.
 
-    The messages are written under ``out_dir/batch_id=N``; rerunning replaces
-    each batch's earlier output.
+    The messages are appended to ``out_dir`` (folders of consecutive batch
+    ids); for readers, a rerun's messages of a batch replace its earlier ones.
     """
     msgs = replay.offset_log_messages(load_records(spark, data_dir), load_log(spark, data_dir))
     path = out_dir or run_dir(spark, "offset_log_replay")

@@ -68,7 +68,7 @@ class LiveJob:
     """Settings of one standing job; ``checkpoint`` must be a shared folder.
 
     ``brokers`` set: reports and totals go to Kafka. ``output`` set: they are
-    also written to ``output/batch_id=N`` (replaced on retry). ``console``
+    also appended to ``output/batch_id=N`` (a retried batch's newest rows win). ``console``
     prints the status line on the driver.
     """
 
