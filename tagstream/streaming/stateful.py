@@ -3,8 +3,8 @@
 Each job is a streaming aggregation in update mode whose state lives in
 the query checkpoint, so a stop and restart neither loses nor double
 counts records. Updated rows are appended per micro-batch to a changelog
-table (``batch_id=N`` folders; a retried batch's newest rows win); the current value of a
-key is its row from the latest batch that updated it.
+table (``batch_id=N`` folders; a retried batch's newest rows win); the
+current value of a key is its row from the latest batch that updated it.
 """
 
 from __future__ import annotations
