@@ -87,3 +87,19 @@ def test_watermark_evicts_old_windows_from_state(spark):
 
     assert state_rows(None, "kept") == 2
     assert state_rows("1 minute", "bounded") == 1
+
+
+def test_event_time_counts_resume_and_update_old_windows(spark):
+    base = tempfile.mkdtemp(prefix="state-time-resume-")
+    folder = os.path.join(base, "in")
+    start = time.time() - 100
+    land(folder, "f0.parquet", [record("twitter-topic", 0, "#a #b", seconds=3), record("twitter-topic", 1, "#a", seconds=14)], start)
+    run(spark, stateful.event_time_counts, folder, base)
+    # after the restart: a copy of offset 1, and a record late for the first window
+    land(folder, "f1.parquet", [record("twitter-topic", 1, "#a", seconds=14), record("twitter-topic", 2, "#b", seconds=7)], start + 1)
+    run(spark, stateful.event_time_counts, folder, base)
+    got = {
+        (r.window_start.strftime("%H:%M:%S"), r.hashtag): r.n
+        for r in stateful.latest(spark, f"{base}/out", ["window_start", "hashtag"], ["n"]).collect()
+    }
+    assert got == {("00:00:00", "#a"): 1, ("00:00:00", "#b"): 2, ("00:00:10", "#a"): 1}
