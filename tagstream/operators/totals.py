@@ -44,28 +44,6 @@ def running_sum(
     return d.drop("_blk", *[f"_in{i}" for i in range(len(sums))], *[f"_off{i}" for i in range(len(sums))])
 
 
-def running_max(df: DataFrame, order: str, value: str, out: str, block: int = BLOCK) -> DataFrame:
-    """Add ``out``: the max of ``value`` (nulls skipped) over rows up to this one."""
-    blk = F.floor(F.col(order) / F.lit(block)).cast("long")
-    d = df.withColumn("_blk", blk)
-    inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    d = d.withColumn("_in", F.max(value).over(inside))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        d.groupBy("_blk")
-        .agg(F.max(value).alias("_bmax"))
-        .withColumn("_off", F.max("_bmax").over(before))
-        .drop("_bmax")
-    )
-    return (
-        d.join(offsets, "_blk")
-        .withColumn(out, F.greatest(F.col("_off"), F.col("_in")))
-        .drop("_blk", "_in", "_off")
-    )
-
-
 def running_total(counts: DataFrame, order: str = "batch_id", n: str = "n") -> DataFrame:
     """Add ``total``: 64-bit cumulative count up to and including each batch."""
     return running_sum(counts, order, n, "total")

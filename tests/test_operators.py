@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.batches import assign_batches, batch_records
 from tagstream.operators.ranking import global_rank
-from tagstream.operators.totals import resettable_total, running_max, running_sum
+from tagstream.operators.totals import resettable_total, running_sum
 
 LOG_DDL = "batch_id long, batch_time timestamp, topic string, partition int, from_offset long, until_offset long"
 T0 = dt.datetime(2026, 5, 4)
@@ -65,14 +65,9 @@ def test_running_sum_across_blocks(spark):
         acc += v
         want.append(acc)
     assert got == want
-    mx = running_max(df.withColumn("m", F.when(F.col("v") > 7, F.col("i"))), "i", "m", "r", block=16)
-    got_max = [r.r for r in mx.orderBy("i").collect()]
-    best, want_max = None, []
-    for i, v in enumerate(vals):
-        if v > 7:
-            best = i
-        want_max.append(best)
-    assert got_max == want_max
+    both = running_sum(df.withColumn("w", F.col("v") * 2), "i", {"v": "s", "w": "t"}, block=16)
+    rows = both.orderBy("i").collect()
+    assert [r.s for r in rows] == want and [r.t for r in rows] == [2 * x for x in want]
 
 
 def test_resettable_total_matches_a_loop(spark):
