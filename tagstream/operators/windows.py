@@ -89,3 +89,9 @@ def slot_spine(slots: DataFrame, slot: str = "slot") -> DataFrame:
 def slot_start(slot: str, seconds: int):
     """Start timestamp of a slot."""
     return F.timestamp_micros(F.col(slot) * F.lit(seconds * 1_000_000))
+
+
+def slot_start_of(ts: str, seconds: int):
+    """Start of the ``seconds``-wide slot holding ``ts`` (epoch-aligned, UTC)."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(epoch_micros(ts) / F.lit(step)).cast("long") * F.lit(step))

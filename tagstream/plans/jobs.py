@@ -26,7 +26,7 @@ from tagstream.functions.text import (
 from tagstream.operators import audit, batches as B, hashtags as H, records as R, totals
 from tagstream.operators.ranking import global_rank
 from tagstream.operators.sketches import approx_distinct, heavy_hitters
-from tagstream.operators.windows import slot_of, slot_spine, slot_start, sliding_sums
+from tagstream.operators.windows import slot_of, slot_spine, slot_start, slot_start_of, sliding_sums
 from tagstream.plans import ledger, replay
 from tagstream.plans.ingest import ingest, merge_landing, read_ingested, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
@@ -605,9 +605,15 @@ def account_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_hashtag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of batch time and tag: uses, and the number of batches using it."""
+    """Per UTC hour of batch time and tag: uses, and the number of batches using it.
+
+    Hours are cut on epoch time, so the result does not depend on the
+    session time zone.
+    """
     _, _, recs = _batch_inputs(spark, data_dir)
-    counts = replay.batch_tag_counts(recs).withColumn("hour", F.date_trunc("hour", "batch_time"))
+    counts = replay.batch_tag_counts(recs).withColumn(
+        "hour", slot_start_of("batch_time", 3600)
+    )
     return counts.groupBy("hour", "hashtag").agg(
         F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("batches")
     )

@@ -1,10 +1,13 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
-os.environ.setdefault("TZ", "UTC")
+# Collected timestamps are compared as UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_root() -> str:
