@@ -640,3 +640,32 @@ def late_record_share(spark: SparkSession, data_dir: str, late_after: float = 20
     return per_account.withColumn(
         "late_share", F.when(F.col("timed") > 0, F.col("late") / F.col("timed"))
     )
+
+
+def hashtag_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising tags: per batch and tag used in it, recent uses against the hour before.
+
+    ``recent``: the tag's uses in batches with time in (t - 60 s, t];
+    ``baseline``: its uses in (t - 3660 s, t - 60 s]; ``score`` is
+    ``recent / (baseline / 60 + 1)``, uses per minute now against the
+    previous hour's rate, so a tag that jumps scores high and a steady one
+    scores near 1 times its rate. Both sums are range-framed windows over
+    the tag's own batch rows (at most one per batch), so even the hottest
+    tag's window holds no more rows than there are batches.
+    """
+    from pyspark.sql import Window
+
+    _, _, recs = _batch_inputs(spark, data_dir)
+    counts = replay.batch_tag_counts(recs).withColumn("_t", F.unix_micros("batch_time"))
+    minute, hour = 60_000_000, 3_600_000_000
+    by_time = Window.partitionBy("hashtag").orderBy("_t")
+    recent = F.sum("n").over(by_time.rangeBetween(-(minute - 1), 0))
+    baseline = F.sum("n").over(by_time.rangeBetween(-(minute + hour - 1), -minute))
+    scored = counts.select(
+        "batch_id",
+        "batch_time",
+        "hashtag",
+        recent.cast("long").alias("recent"),
+        F.coalesce(baseline, F.lit(0)).cast("long").alias("baseline"),
+    )
+    return scored.withColumn("score", F.col("recent") / (F.col("baseline") / F.lit(60.0) + F.lit(1.0)))
