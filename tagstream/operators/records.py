@@ -41,11 +41,29 @@ def tag_arrays(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, hashtags(decode_text("value")).alias("tags"))
 
 
+def may_have_tags(records: DataFrame, value: str = "value") -> DataFrame:
+    """Records whose value holds a '#' byte: the only ones that can carry a tag.
+
+    '#' is byte 0x23, which never occurs inside a multi-byte UTF-8 sequence
+    and is never produced by replacing invalid bytes, so the test is exact.
+    It is a plain byte search, run before any pattern matching or shuffle;
+    use it only where records without tags do not count.
+    """
+    return records.where(F.instr(F.col(value).cast("string"), "#") > 0)
+
+
 def tag_occurrences(df: DataFrame, tags: str = "tags", keep: list[str] | None = None) -> DataFrame:
-    """One row per hashtag occurrence: ``pos`` (1-based, text order), ``hashtag``."""
+    """One row per hashtag occurrence: ``pos`` (1-based, text order), ``hashtag``.
+
+    Exploded with the outer form and filtered afterwards: a plain explode
+    would make the optimizer add a non-empty filter below the projection
+    that computes the tags, and run the pattern match twice per record.
+    """
     keep = keep if keep is not None else [c for c in df.columns if c != tags]
-    return df.select(*keep, F.posexplode(tags).alias("pos", "hashtag")).withColumn(
-        "pos", (F.col("pos") + 1).cast("int")
+    return (
+        df.select(*keep, F.posexplode_outer(tags).alias("pos", "hashtag"))
+        .where(F.col("hashtag").isNotNull())
+        .withColumn("pos", (F.col("pos") + 1).cast("int"))
     )
 
 
@@ -64,7 +82,12 @@ def tag_uses(df: DataFrame, tags: str = "tags", keep: list[str] | None = None) -
             t.alias("hashtag"), F.size(F.filter(tags, lambda x: x == t)).cast("long").alias("k")
         ),
     )
-    return df.select(*keep, F.explode(pairs).alias("_u")).select(*keep, "_u.hashtag", "_u.k")
+    # Outer form, filtered after: see tag_occurrences.
+    return (
+        df.select(*keep, F.explode_outer(pairs).alias("_u"))
+        .where(F.col("_u").isNotNull())
+        .select(*keep, "_u.hashtag", "_u.k")
+    )
 
 
 def repeat_deliveries(records: DataFrame) -> DataFrame:

@@ -63,10 +63,17 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_log(spark, table_path(data_dir, "batch_offsets"))
 
 
-def _batch_inputs(spark: SparkSession, data_dir: str):
-    """Offset log, batch spine, and distinct records with batch and tag array."""
+def _batch_inputs(spark: SparkSession, data_dir: str, tags_only: bool = True):
+    """Offset log, batch spine, and distinct records with batch and tag array.
+
+    With ``tags_only``, records without a '#' are dropped before anything
+    else: only their tags matter to the caller.
+    """
     log = load_log(spark, data_dir)
-    recs = replay.tagged_batch_records(load_records(spark, data_dir), log)
+    records = load_records(spark, data_dir)
+    if tags_only:
+        records = R.may_have_tags(records)
+    recs = replay.tagged_batch_records(records, log)
     return log, B.batches(log), recs
 
 
@@ -86,7 +93,7 @@ def tweet_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag occurrence of every record, in text order."""
-    tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
+    tags = R.distinct_records(R.tag_arrays(R.may_have_tags(load_records(spark, data_dir))))
     return R.tag_occurrences(tags, keep=["partition", "offset"]).select(
         "partition", "offset", "pos", "hashtag"
     )
@@ -191,7 +198,7 @@ def report_size_check(spark: SparkSession, data_dir: str, limit: int = REPORT_LI
 
 def batch_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, tagged records, tag uses and distinct tags of each batch."""
-    _, spine, recs = _batch_inputs(spark, data_dir)
+    _, spine, recs = _batch_inputs(spark, data_dir, tags_only=False)
     stats = replay.batch_tag_stats(recs)
     tagged = F.col("hashtag").isNotNull()
     summary = stats.groupBy("batch_id").agg(
@@ -306,7 +313,7 @@ def running_hashtag_totals(spark: SparkSession, data_dir: str, state_dir: str |
 
 def all_time_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag over the whole stream: uses, tweets using it, overall rank."""
-    tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
+    tags = R.distinct_records(R.tag_arrays(R.may_have_tags(load_records(spark, data_dir))))
     counts = R.tag_uses(tags).groupBy("hashtag").agg(
         F.sum("k").cast("long").alias("n"), F.count(F.lit(1)).alias("tweets")
     )
@@ -315,7 +322,7 @@ def all_time_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags holding at least 1% of all tag uses, with their counts."""
-    tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
+    tags = R.distinct_records(R.tag_arrays(R.may_have_tags(load_records(spark, data_dir))))
     return heavy_hitters(R.tag_occurrences(tags, keep=[]))
 
 
@@ -551,7 +558,7 @@ def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings. Groups are the spellings of one tag, so even the hottest
     tag's group holds a handful of rows.
     """
-    tags = R.distinct_records(R.tag_arrays(load_records(spark, data_dir)))
+    tags = R.distinct_records(R.tag_arrays(R.may_have_tags(load_records(spark, data_dir))))
     counts = H.tag_counts(R.tag_occurrences(tags, keep=[]), [])
     folded = counts.withColumn("folded", F.lower("hashtag"))
     spellings = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))

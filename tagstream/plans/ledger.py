@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.operators.batches import batch_records, batches
+from tagstream.operators.records import may_have_tags
 from tagstream.operators.totals import running_sum
 from tagstream.plans.replay import batch_counts
 from tagstream.sinks.writers import read_batch_blocks, read_table, write_batch_blocks, write_table
@@ -125,7 +126,7 @@ def advance_tag_totals(
     else:
         base = spark.createDataFrame([], "hashtag string, _base long")
 
-    counts = batch_tag_counts(tagged_batch_records(records, pending))
+    counts = batch_tag_counts(tagged_batch_records(may_have_tags(records), pending))
     run = Window.partitionBy("hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
         counts.withColumn("_run", F.sum("n").over(run))

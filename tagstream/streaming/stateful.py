@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.text import BATCH_SECONDS, decode_text, hashtags
+from tagstream.operators.records import may_have_tags
 from tagstream.sinks.writers import read_by_batch, write_by_batch
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA
 
@@ -31,8 +32,8 @@ def tweet_total(records: DataFrame) -> DataFrame:
 
 def hashtag_totals(records: DataFrame) -> DataFrame:
     """Running count of every hashtag over all records read."""
-    tags = records.select(F.explode(hashtags(decode_text("value"))).alias("hashtag"))
-    return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
+    tags = may_have_tags(records).select(F.explode_outer(hashtags(decode_text("value"))).alias("hashtag"))
+    return tags.where(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
 def event_time_counts(
@@ -49,15 +50,15 @@ def event_time_counts(
     window's count restarts: the unbounded default is the exact one.
     Records whose producer set no time are left out.
     """
-    timed = records.where(F.col("timestampType") != -1)
+    timed = may_have_tags(records).where(F.col("timestampType") != -1)
     if watermark:
         timed = timed.withWatermark("timestamp", watermark)
     # Group by the window struct itself: it carries the event-time marker
     # that lets a watermark filter late rows and evict closed windows.
     tags = timed.select(
         F.window("timestamp", f"{seconds} seconds").alias("window"),
-        F.explode(hashtags(decode_text("value"))).alias("hashtag"),
-    )
+        F.explode_outer(hashtags(decode_text("value"))).alias("hashtag"),
+    ).where(F.col("hashtag").isNotNull())
     counts = tags.groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "hashtag", "n")
 
