@@ -534,14 +534,17 @@ def live_tweet_total(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def live_hashtag_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running count of every hashtag kept in stream state; final values."""
-    agg = stateful.hashtag_totals(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    # Records that cannot carry a tag never enter the de-duplication state.
+    agg = stateful.hashtag_totals(stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir))))
     out = _run_changelog(spark, agg, "live_hashtag_totals", work_dir)
     return stateful.latest(spark, out, ["hashtag"], ["n"])
 
 
 def event_time_hashtag_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hashtag uses per 10-second producer-time window, late records included."""
-    agg = stateful.event_time_counts(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    agg = stateful.event_time_counts(
+        stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir)))
+    )
     out = _run_changelog(spark, agg, "event_time_hashtag_counts", work_dir)
     return stateful.latest(spark, out, ["window_start", "hashtag"], ["n"])
 
