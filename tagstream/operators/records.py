@@ -46,10 +46,12 @@ def may_have_tags(records: DataFrame, value: str = "value") -> DataFrame:
 
     '#' is byte 0x23, which never occurs inside a multi-byte UTF-8 sequence
     and is never produced by replacing invalid bytes, so the test is exact.
-    It is a plain byte search, run before any pattern matching or shuffle;
-    use it only where records without tags do not count.
+    It is a plain byte search on the binary value (a string search would
+    step over bytes after an invalid lead byte), run before any pattern
+    matching or shuffle; use it only where records without tags do not
+    count.
     """
-    return records.where(F.instr(F.col(value).cast("string"), "#") > 0)
+    return records.where(F.contains(F.col(value), F.lit(bytearray(b"#"))))
 
 
 def tag_occurrences(df: DataFrame, tags: str = "tags", keep: list[str] | None = None) -> DataFrame:

@@ -53,3 +53,16 @@ def test_message_formats(spark):
     row = df.select(count_message(F.col("n")).alias("m"), report_line().alias("l")).first()
     assert row.m == "Preprocessed tweets in last 10 seconds (3 total tweets):"
     assert row.l == "#a|3\n"
+
+
+def test_tag_prefilter_keeps_every_record_with_a_tag(spark):
+    from tagstream.operators.records import may_have_tags
+
+    # Deliberately corrupted UTF-8, made up for the test: a '#' right after an
+    # invalid lead byte still starts a tag once the value is decoded.
+    values = [b"\xf0#ab", b"\xe2#x", b"#a", b"plain", b"\xff\xfe#q", b"", None, b"\xf0\x9f\x98\x80#ok"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    kept = {r.i for r in may_have_tags(df).collect()}
+    tagged = {i for i, v in enumerate(values) if v is not None and re.findall(r"#\w+", v.decode("utf-8", "replace"), re.ASCII)}
+    assert tagged <= kept
+    assert kept == {0, 1, 2, 4, 7}
