@@ -111,3 +111,36 @@ def test_live_totals_match(spark, landing):
     got = {r.hashtag: r.n for r in jobs.live_hashtag_totals(spark, landing).collect()}
     assert got == dict(sum((Counter(tags(v)) for v in VALUES), Counter()))
     assert jobs.live_tweet_total(spark, landing).first().total == len(VALUES)
+
+
+def test_text_and_ingest_statuses(spark, landing):
+    got = {(r.partition, r.offset): r.text for r in jobs.tweet_text(spark, landing).collect()}
+    assert got == {(i % 2, 100 + i): text(v) for i, v in enumerate(VALUES)}
+    rows = {r.offset: r for r in jobs.record_ingest(spark, landing, out_dir=tempfile.mkdtemp(prefix="crafted-ingest-")).collect()}
+    for i, v in enumerate(VALUES):
+        row = rows[100 + i]
+        if v is None:
+            want = "null_value"
+        else:
+            try:
+                v.decode("utf-8")
+                want = "ok"
+            except UnicodeDecodeError:
+                want = "bad_utf8"
+        assert (row.status, row.text, row.batch_id) == (want, text(v), batch_of(i))
+        assert row.key == (None if i % 3 else "acct-1")
+
+
+def test_summary_and_replay(spark, landing):
+    summary = {r.batch_id: (r.records, r.tagged, r.uses, r.distinct_tags) for r in jobs.batch_tag_summary(spark, landing).collect()}
+    want = {}
+    for b in (0, 1, 2):
+        vals = [v for i, v in enumerate(VALUES) if batch_of(i) == b]
+        all_tags = [t for v in vals for t in tags(v)]
+        want[b] = (len(vals), sum(1 for v in vals if tags(v)), len(all_tags), len(set(all_tags)))
+    assert summary == want
+    msgs = {(r.batch_id, r.sink): r.value for r in jobs.offset_log_replay(spark, landing).collect()}
+    assert msgs[(0, "console")] == "Preprocessed tweets in last 10 seconds (6 total tweets):"
+    assert msgs[(2, "console")] == "Preprocessed tweets in last 10 seconds (0 total tweets):"
+    assert msgs[(0, "tweet-count-topic")] == "6" and msgs[(1, "tweet-count-topic")] == "12"
+    assert (2, "tweet-count-topic") not in msgs and msgs[(2, "popular-hashtag-topic")] == ""
