@@ -18,9 +18,11 @@ def range_audit(records: DataFrame, log: DataFrame, topic: str = INPUT_TOPIC) ->
     """
     ranges = topic_ranges(log, topic).select("batch_id", "partition", "from_offset", "until_offset")
     ranges = ranges.dropDuplicates(["batch_id", "partition"])
+    # Grouping by a superset of the join key (topic, partition, _bucket)
+    # reuses the join's partitioning: records are shuffled once.
     per_offset = (
         assign_batches(records.select("topic", "partition", "offset"), log, topic)
-        .groupBy("batch_id", "partition", "offset")
+        .groupBy("topic", "partition", "_bucket", "offset", "batch_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
     per_range = per_offset.groupBy("batch_id", "partition").agg(
