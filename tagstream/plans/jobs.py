@@ -602,15 +602,16 @@ def account_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     records; the aggregate is pre-combined in every map task, so it
     shuffles one partial row per task for it.
     """
+    # Only the number of tags per record travels through the shuffle.
     recs = R.distinct_records(
         load_records(spark, data_dir).select(
-            "topic", "partition", "offset", "key", hashtags(decode_text("value")).alias("tags")
+            "topic", "partition", "offset", "key", F.size(hashtags(decode_text("value"))).alias("k")
         )
     )
     return recs.groupBy(decode_text("key").alias("account")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.size("tags") > 0, 1)).alias("tagged"),
-        F.sum(F.size("tags")).cast("long").alias("uses"),
+        F.count(F.when(F.col("k") > 0, 1)).alias("tagged"),
+        F.sum("k").cast("long").alias("uses"),
     )
 
 
