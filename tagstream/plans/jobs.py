@@ -344,26 +344,32 @@ def offset_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
 # --- decoding, JSON-only extraction -------------------------------------------------
 
 
-def _json_split(recs: DataFrame) -> DataFrame:
-    """Add ``accepted``: the decoded text starts with a (lenient) JSON object."""
-    return recs.withColumn("accepted", json_object_flag("text"))
+def _json_flags(records: DataFrame) -> DataFrame:
+    """Record identity, ``accepted`` (text starts with a JSON object) and tag array.
+
+    Both are computed before any shuffle, so only a flag and a few short
+    strings per record travel, never the post text.
+    """
+    text = decode_text("value")
+    return records.select(
+        "topic", "partition", "offset", json_object_flag(text).alias("accepted"), hashtags(text).alias("tags")
+    )
 
 
 def json_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hashtags of JSON-object tweets only, scanned over the raw text.
 
-    Records whose text is not a JSON object go, with partition and offset,
-    to the reject table ``out_dir/rejects``; the tags of accepted records
-    to ``out_dir/tags``, which is returned. The JSON check runs once: the
-    flagged records are held only while both tables are written.
+    Records whose text is not a JSON object go, by partition and offset, to
+    the reject table ``out_dir/rejects`` (their text stays in the landed
+    records); the tags of accepted records go to ``out_dir/tags``, which is
+    returned. The JSON check runs once: the flags are held only while both
+    tables are written.
     """
     base = out_dir or run_dir(spark, "json_hashtags")
-    recs = R.distinct_records(load_records(spark, data_dir).select("topic", "partition", "offset", "value"))
-    flagged = _json_split(R.with_text(recs)).drop("value").persist()
+    flagged = R.distinct_records(_json_flags(load_records(spark, data_dir))).persist()
     try:
-        write_table(flagged.where(~F.col("accepted")).select("partition", "offset", "text"), f"{base}/rejects")
-        accepted = R.with_tags(flagged.where(F.col("accepted")))
-        tags = R.tag_occurrences(accepted, keep=["partition", "offset"])
+        write_table(flagged.where(~F.col("accepted")).select("partition", "offset"), f"{base}/rejects")
+        tags = R.tag_occurrences(flagged.where(F.col("accepted")), keep=["partition", "offset"])
         write_table(tags.select("partition", "offset", "pos", "hashtag"), f"{base}/tags")
     finally:
         flagged.unpersist()
@@ -379,11 +385,11 @@ def json_hashtag_report(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or run_dir(spark, "json_hashtag_report")
     log = load_log(spark, data_dir)
     spine = B.batches(log)
-    recs = B.batch_records(load_records(spark, data_dir), log, payload=["value"])
-    flagged = R.with_tags(_json_split(R.with_text(recs)).drop("value")).persist()
+    flags = _json_flags(load_records(spark, data_dir))
+    flagged = B.batch_records(flags, log, payload=["accepted", "tags"]).persist()
     try:
         write_table(
-            flagged.where(~F.col("accepted")).select("batch_id", "partition", "offset", "text"),
+            flagged.where(~F.col("accepted")).select("batch_id", "partition", "offset"),
             f"{base}/rejects",
         )
         rejected = flagged.groupBy("batch_id").agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected"))

@@ -36,14 +36,20 @@ def test_tweet_text_decodes_every_record(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_json_hashtags_brute_force(spark, folder):
     data_dir = table_folder(folder)
-    want = Counter()
+    want, rejected = Counter(), set()
     for (p, o), v in distinct_values(data_dir).items():
         text = None if v is None else v.decode("utf-8", "replace")
         if starts_with_object(text):
             for i, tag in enumerate(re.findall(r"#\w+", text, re.ASCII)):
                 want[(p, o, i + 1, tag)] += 1
-    got = Counter(tuple(r) for r in jobs.json_hashtags(spark, data_dir).collect())
+        else:
+            rejected.add((p, o))
+    base = tempfile.mkdtemp(prefix="json-")
+    got = Counter(tuple(r) for r in jobs.json_hashtags(spark, data_dir, out_dir=base).collect())
     assert got == want and sum(got.values()) > 0
+    from tagstream.sinks.writers import read_table
+
+    assert {tuple(r) for r in read_table(spark, f"{base}/rejects").collect()} == rejected
 
 
 def test_json_report_counts_rejects(spark):
