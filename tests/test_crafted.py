@@ -144,3 +144,44 @@ def test_summary_and_replay(spark, landing):
     assert msgs[(2, "console")] == "Preprocessed tweets in last 10 seconds (0 total tweets):"
     assert msgs[(0, "tweet-count-topic")] == "6" and msgs[(1, "tweet-count-topic")] == "12"
     assert (2, "tweet-count-topic") not in msgs and msgs[(2, "popular-hashtag-topic")] == ""
+
+
+def test_resets_in_a_hand_built_log(spark):
+    folder = tempfile.mkdtemp(prefix="crafted-resets-")
+    # Made-up stream: tweets per batch, and the batches whose reset topic got a record.
+    tweets_per_batch = [3, 2, 0, 0, 4, 1]
+    reset_batches = {1, 3, 5}
+    rows, offset, bounds = [], 0, []
+    for b, n in enumerate(tweets_per_batch):
+        bounds.append((offset, offset + n))
+        for _ in range(n):
+            rows.append(dict(key=None, value=b"#r", topic="twitter-topic", partition=0, offset=offset,
+                             timestamp=T0, timestampType=0))
+            offset += 1
+    resets, r_bounds, r_off = [], [], 0
+    for b in range(len(tweets_per_batch)):
+        lo = r_off
+        if b in reset_batches:
+            resets.append(dict(key=b"ops", value=None, topic="reset-value-topic", partition=0, offset=r_off,
+                               timestamp=T0, timestampType=0))
+            r_off += 1
+        r_bounds.append((lo, r_off))
+    for name, recs in (("tweet_records", rows + rows[:2]), ("reset_records", resets + resets[:1])):
+        cols = {f.name: [r[f.name] for r in recs] for f in _ARROW_SCHEMA}
+        pq.write_table(pa.table(cols, schema=_ARROW_SCHEMA), os.path.join(folder, f"{name}.parquet"))
+    log_rows = [(b, T0 + dt.timedelta(seconds=10 * (b + 1)), t, 0, lo, hi)
+                for b in range(len(tweets_per_batch))
+                for t, (lo, hi) in (("twitter-topic", bounds[b]), ("reset-value-topic", r_bounds[b]))]
+    names = ["batch_id", "batch_time", "topic", "partition", "from_offset", "until_offset"]
+    log = pa.table({k: [r[i] for r in log_rows] for i, k in enumerate(names)},
+                   schema=pa.schema([("batch_id", pa.int64()), ("batch_time", pa.timestamp("us", tz="UTC")),
+                                     ("topic", pa.string()), ("partition", pa.int32()),
+                                     ("from_offset", pa.int64()), ("until_offset", pa.int64())]))
+    pq.write_table(log, os.path.join(folder, "batch_offsets.parquet"))
+
+    got = {r.batch_id: (r.n, r.reset, r.total) for r in jobs.resettable_tweet_total(spark, folder).collect()}
+    total, want = 0, {}
+    for b, n in enumerate(tweets_per_batch):
+        total = (0 if b in reset_batches else total) + n
+        want[b] = (n, b in reset_batches, total)
+    assert got == want
