@@ -24,6 +24,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
@@ -31,17 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
     on a machine-local disk. The folder comes from ``spark.checkpoint.dir``
     (or an explicit ``SparkContext.setCheckpointDir``).
     """
+    sc = _context(spark)
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        current = spark.sparkContext.getCheckpointDir()
+    if not folder and sc is not None:
+        current = sc.getCheckpointDir()
         if current:
             folder = current.rsplit("/", 1)[0]
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write state need a shared folder"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
