@@ -7,7 +7,8 @@
         --output /shared/out/messages
 
 ``run`` writes the job's result as Parquet to a new folder ``--out`` (or
-shows the first rows); ``live`` runs until stopped. The session comes from ``spark-submit``
+shows the first rows); ``live`` runs until stopped, or with
+``--available-now`` processes what has landed and exits. The session comes from ``spark-submit``
 or the environment; jobs that keep state use its ``spark.checkpoint.dir``.
 """
 
@@ -57,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--reset-topic", default=None, help=f"enable resets, e.g. {RESET_TOPIC}")
     live.add_argument("--max-per-trigger", type=int, default=None,
                       help="bound a batch: Kafka offsets, or landed files with --files")
+    live.add_argument("--available-now", action="store_true",
+                      help="process what is available, then stop (for scheduled runs and backfills)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -90,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         topics = [args.input_topic] + ([args.reset_topic] if args.reset_topic else [])
         source, dedupe = stream_kafka(spark, job.brokers, topics, args.max_per_trigger), False
-    job.start(source, dedupe=dedupe).awaitTermination()
+    job.start(source, available_now=args.available_now, dedupe=dedupe).awaitTermination()
     return 0
 
 
