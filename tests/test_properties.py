@@ -42,3 +42,29 @@ def test_final_total_ignores_batch_boundaries(spark, sizes, merge):
     a = running_total(df).agg(F.max("total")).first()[0]
     b = running_total(merged).agg(F.max("total")).first()[0]
     assert a == b == sum(sizes)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.one_of(st.integers(0, 40), st.integers(1000, 200_000)), min_size=1, max_size=25),
+    st.lists(st.integers(-20, 400_000), max_size=60),
+    st.integers(0, 5),
+)
+def test_batch_assignment_matches_brute_force(spark, widths, probes, copies):
+    import datetime as dt
+
+    from tagstream.operators.batches import batch_records
+
+    ranges, cursor = [], 0
+    for b, w in enumerate(widths):
+        ranges.append((b, dt.datetime(2026, 5, 4) + dt.timedelta(seconds=10 * b), "twitter-topic", 0, cursor, cursor + w))
+        cursor += w
+    log = spark.createDataFrame(
+        ranges, "batch_id long, batch_time timestamp, topic string, partition int, from_offset long, until_offset long"
+    )
+    offsets = sorted(set(probes))
+    rows = [("twitter-topic", 0, o) for o in offsets] + [("twitter-topic", 0, o) for o in offsets[:copies]]
+    recs = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = sorted((r.offset, r.batch_id) for r in batch_records(recs, log).collect())
+    want = sorted((o, b) for o in offsets for (b, _, _, _, lo, hi) in ranges if lo <= o < hi)
+    assert got == want
