@@ -228,8 +228,9 @@ def test_json_hashtag_report_brute_force(spark, folder):
         assert got[b] == (rejected[b], _report(tags.get(b, Counter()))), b
 
 
-def test_live_job_laws(spark):
-    data_dir = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_live_job_laws(spark, folder):
+    data_dir = table_folder(folder)
     rows = jobs.live_hashtag_job(spark, data_dir).collect()
     records = len(distinct_values(data_dir))
     consoles = [r for r in rows if r.sink == "console"]
