@@ -98,19 +98,6 @@ class _Reader:
             raise _Reject("missing value")
         return text
 
-    def value(self) -> None:
-        c = self.next_clean()
-        if c in ('"', "'"):
-            self.string(c)
-        elif c == "{":
-            self.back()
-            self.obj()
-        elif c == "[":
-            self.back()
-            self.array()
-        else:
-            self.word(c)
-
     def name(self) -> str:
         c = self.next_clean()
         if c in ('"', "'"):
@@ -119,70 +106,102 @@ class _Reader:
             raise _Reject("object or array as a name")
         return self.word(c)
 
-    def obj(self) -> None:
+    def document(self) -> None:
+        """Read one object; nesting is kept on an explicit stack, not the call stack."""
         if self.next_clean() != "{":
             raise _Reject("not an object")
-        names = set()
+        stack: list[set | None] = [set()]  # a set of names per object, None per array
+        state = "object_start"
         while True:
-            c = self.next_clean()
-            if c == _EOF:
-                raise _Reject("truncated object")
-            if c == "}":
-                return
-            self.back()
-            key = self.name()
-            if self.next_clean() != ":":
-                raise _Reject("expected ':'")
-            if key in names:
-                raise _Reject("repeated name")
-            names.add(key)
-            self.value()
-            c = self.next_clean()
-            if c in (",", ";"):
-                if self.next_clean() == "}":
-                    return
+            if state == "object_start":
+                c = self.next_clean()
+                if c == _EOF:
+                    raise _Reject("truncated object")
+                if c == "}":
+                    stack.pop()
+                    if not stack:
+                        return
+                    state = "after_value"
+                    continue
                 self.back()
-            elif c != "}":
-                raise _Reject("expected ',' or '}'")
-            else:
-                return
-
-    def array(self) -> None:
-        if self.next_clean() != "[":
-            raise _Reject("not an array")
-        c = self.next_clean()
-        if c == _EOF:
-            raise _Reject("truncated array")
-        if c == "]":
-            return
-        self.back()
-        while True:
-            c = self.next_clean()
-            self.back()
-            if c != ",":
-                self.value()
-            c = self.next_clean()
-            if c == ",":
+                state = "member"
+            elif state == "member":
+                key = self.name()
+                if self.next_clean() != ":":
+                    raise _Reject("expected ':'")
+                if key in stack[-1]:
+                    raise _Reject("repeated name")
+                stack[-1].add(key)
+                state = "value"
+            elif state == "value":
+                c = self.next_clean()
+                if c in ('"', "'"):
+                    self.string(c)
+                    state = "after_value"
+                elif c == "{":
+                    stack.append(set())
+                    state = "object_start"
+                elif c == "[":
+                    stack.append(None)
+                    state = "array_start"
+                else:
+                    self.word(c)
+                    state = "after_value"
+            elif state == "array_start":
                 c = self.next_clean()
                 if c == _EOF:
                     raise _Reject("truncated array")
                 if c == "]":
-                    return
+                    stack.pop()
+                    state = "after_value"
+                    continue
                 self.back()
-            elif c != "]":
-                raise _Reject("expected ',' or ']'")
-            else:
-                return
+                state = "element"
+            elif state == "element":
+                c = self.next_clean()
+                self.back()
+                # a ',' right away is an empty (null) element
+                state = "after_value" if c == "," else "value"
+            else:  # after_value
+                c = self.next_clean()
+                if stack[-1] is not None:  # inside an object
+                    if c in (",", ";"):
+                        if self.next_clean() == "}":
+                            stack.pop()
+                            if not stack:
+                                return
+                            continue
+                        self.back()
+                        state = "member"
+                    elif c == "}":
+                        stack.pop()
+                        if not stack:
+                            return
+                    else:
+                        raise _Reject("expected ',' or '}'")
+                else:  # inside an array
+                    if c == ",":
+                        c = self.next_clean()
+                        if c == _EOF:
+                            raise _Reject("truncated array")
+                        if c == "]":
+                            stack.pop()
+                            continue
+                        self.back()
+                        state = "element"
+                    elif c == "]":
+                        stack.pop()
+                    else:
+                        raise _Reject("expected ',' or ']'")
 
 
 def starts_with_object(text: str | None) -> bool:
     """True when ``text`` starts (after blanks) with a leniently valid JSON object."""
     if text is None:
         return False
-    reader = _Reader(text)
     try:
-        reader.obj()
-    except (_Reject, RecursionError):
+        _Reader(text).document()
+    except _Reject:
         return False
     return True
 

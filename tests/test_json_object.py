@@ -33,6 +33,13 @@ def test_lenient_object_rules():
         assert starts_with_object(text) is accepted, text
 
 
+def test_deep_nesting_is_parsed_not_refused():
+    deep = '{"a":' + "[" * 5000 + "1" + "]" * 5000 + "}"
+    assert starts_with_object(deep)
+    assert starts_with_object('{"a":' * 3000 + "1" + "}" * 3000)
+    assert not starts_with_object(deep[:-1])
+
+
 def test_strict_json_objects_are_accepted():
     rng = random.Random(3)
     for _ in range(200):
