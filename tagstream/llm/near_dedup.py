@@ -11,9 +11,9 @@ groups of such texts.
    point that falls to it below ``w``. Two signatures agree in a component
    with probability equal to the weighted Jaccard similarity.
 2. Equal texts are merged, and texts sharing a band of six components meet.
-   Within a band each text is compared with a leader, never with every other.
-   Rounds with other leaders follow for texts in different classes until a
-   round finds no new link.
+   Within a band each text is compared with one leader, never with every
+   other. Texts still in different classes are then compared with 32 other
+   leaders of the band, in rounds, until a round finds no new link.
 3. Each candidate pair is checked on its full shingle multisets.
 """
 
@@ -24,7 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.tables import Workspace, documents
@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_SIZE = 6
+LEADERS = 32
 
 _ODD = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F)]
 
@@ -83,16 +84,20 @@ def bag_minhash(row: np.ndarray, code: np.ndarray, weight: np.ndarray, rows: int
     left = total > 0
     while left.any():
         at = np.flatnonzero(left[row])
-        state, time = seed[at], np.zeros(len(at))
-        while len(at):
-            state = mix(state + _ODD[0])
-            time = time - np.log(unit(state)) / (size * width[at])
-            on = time <= limit[row[at]]
-            at, state, time = at[on], state[on], time[on]
+        done, chunk, time = 0, 1, np.zeros(len(at))
+        while len(at):  # points done..done+chunk of every item that has not passed its limit
+            steps = np.arange(done, done + chunk, dtype=np.uint64) * _ODD[0]
+            state = mix(seed[at][:, None] + steps)
+            times = time[:, None] + np.cumsum(-np.log(unit(state)), axis=1) / (size * width[at])[:, None]
             draw = mix(state ^ _ODD[1])
-            below = unit(mix(draw ^ _ODD[2])) < share[at]
-            slot = row[at] * size + (draw % np.uint64(size)).astype(np.int64)
-            np.minimum.at(out, slot[below], time[below])
+            use = times <= limit[row[at]][:, None]
+            cut = np.flatnonzero(share[at] < 1)  # only part of the last interval lies below the weight
+            use[cut] &= unit(mix(draw[cut] ^ _ODD[2])) < share[at[cut]][:, None]
+            slot = row[at][:, None] * size + (draw % np.uint64(size)).astype(np.int64)
+            np.minimum.at(out, slot[use], times[use])
+            time = times[:, -1]
+            on = time <= limit[row[at]]
+            at, time, done, chunk = at[on], time[on], done + chunk, min(2 * chunk, 256)
         left &= np.isinf(out.reshape(rows, size)).any(axis=1)
         limit[left] *= 2
     return out.reshape(rows, size)
@@ -181,7 +186,9 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     for turn in count():
         here = members.select("bucket", "text_key", "weight")
         here = here.withColumn("label", F.col("text_key")) if labels is None else here.join(labels, here["text_key"] == labels["node"], "left").select("bucket", "text_key", "weight", F.coalesce("label", "text_key").alias("label"))
-        leaders = here.groupBy("bucket").agg(F.min_by(F.struct("text_key", "weight", "label"), F.xxhash64("text_key", F.lit(turn))).alias("leader"))
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
+        leaders = here.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= (LEADERS if turn else 1))
+        leaders = leaders.select("bucket", F.struct("text_key", "weight", "label").alias("leader"))
         alike = F.least("weight", "leader.weight") >= SIMILARITY * F.greatest("weight", "leader.weight")
         pairs = here.join(leaders, "bucket").where((F.col("label") != F.col("leader.label")) & alike)
         pairs = pairs.select(F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")).distinct()
