@@ -31,7 +31,7 @@ TEMPLATES = {
 }
 LEAST_COSINE = 0.75
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
-_NOTICE = re.compile(r"[^\n]*(?:licen[cs]e|copyright|rights reserved)[^\n]*", re.IGNORECASE)
+NOTICE = r"(?i)licen[cs]e|copyright|rights reserved"
 _TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)?")
 
 
@@ -53,10 +53,10 @@ class TemplateIndex:
         length = math.sqrt(sum(x * x for x in vector.values())) or 1.0
         return {term: x / length for term, x in vector.items()}
 
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The template most like any notice line of a text, and the cosine; ties go to the first name."""
+    def best(self, lines: list[str]) -> tuple[str | None, float]:
+        """The template most like any of some lines, and the cosine; ties go to the first name."""
         found = (None, 0.0)
-        for line in {m[0] for m in _NOTICE.finditer(text)}:
+        for line in set(lines):
             vector = self._unit(_terms(line))
             for name, template in self._vectors.items():
                 cosine = sum(x * vector.get(term, 0.0) for term, x in template.items())
@@ -70,11 +70,11 @@ def own_licenses(files: DataFrame, templates: dict[str, str] | None = None) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [index.best(x.as_py()) if x.is_valid else (None, 0.0) for x in batch["notices"]]
+            best = [index.best(lines or []) for lines in batch["notices"].to_pylist()]
             names = [name if cosine >= LEAST_COSINE else None for name, cosine in best]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["path"], pa.array(names, pa.string()), pa.array([x for _, x in best], pa.float64())], ["doc_id", "path", "license", "cosine"])
 
-    notices = F.array_join(F.regexp_extract_all("text", F.lit(r"(?i)([^\n]*(?:licen[cs]e|copyright|rights reserved)[^\n]*)"), F.lit(1)), "\n")
+    notices = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
     return files.select("doc_id", "path", notices.alias("notices")).mapInArrow(run, "doc_id long, path string, license string, cosine double")
 
 
