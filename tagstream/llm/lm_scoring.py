@@ -30,11 +30,12 @@ from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
 
 END = np.uint64(0x5EED0FE2D0C5)  # the token after the last word, and the context of the first
 QUANTUM = 1.5
-PROBES = 8
+PROBES = 6
 BITS_PER_KEY = PROBES / math.log(2)
 BIGRAM_SHARE = 0.2
 PASS_BYTES = 128 << 20
 SEGMENT_TOKENS = 1 << 20
+_HALF = np.uint64(0xFFFFFFFF)
 _A, _B = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -108,10 +109,14 @@ def _count_task(layout: Layout):
     return run
 
 
-def _slots(key: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
-    """The bit that a probe of (key, level) looks at in filters of ``bits`` bits."""
-    salt = (level * PROBES + probe) * int(_A) % 2**64
-    return mix(key + np.uint64(salt)) % bits
+def _slots(key: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes of (key, level) start and how far apart they lie, as 32-bit fractions of a filter."""
+    spread = mix(key + np.uint64(level * int(_A) % 2**64))
+    return spread >> np.uint64(32), spread & _HALF | np.uint64(1)
+
+
+def _slot(start: np.ndarray, step: np.ndarray, probe: int, bits: np.ndarray) -> np.ndarray:
+    return ((start + np.uint64(probe) * step) & _HALF) * bits >> np.uint64(32)
 
 
 def _build(table: pa.Table) -> pa.Table:
@@ -131,8 +136,9 @@ def _build(table: pa.Table) -> pa.Table:
         bits = np.zeros(int(size), dtype=bool)
         for at in range(1, int(level.max()) + 1):
             own = key[level >= at]
+            start, step = _slots(own, at)
             for probe in range(PROBES):
-                bits[_slots(own, at, probe, size)] = True
+                bits[_slot(start, step, probe, size)] = True
         data, extra = np.packbits(bits, bitorder="little").tobytes(), b""
     return pa.table({"segment": [segment], "data": pa.array([data], pa.binary()), "extra": pa.array([extra], pa.binary()), "entries": [len(key)], "total": [int(times.sum())]})
 
@@ -176,10 +182,13 @@ class PassModel:
         part = self.layout.pair_segment(before, word, pair) % self.layout.parts
         level, left = np.zeros(len(pair), dtype=np.int64), np.flatnonzero(self.sizes[part] > 0)
         for at in range(1, len(LEVEL_COUNTS)):
+            start, step = _slots(pair[left], at)
+            sizes, offsets = self.sizes[part[left]], self.starts[part[left]]
+            held = np.ones(len(left), dtype=bool)
             for probe in range(PROBES):
-                slot = _slots(pair[left], at, probe, self.sizes[part[left]])
-                byte = self.filters[self.starts[part[left]] + (slot >> np.uint64(3)).astype(np.int64)]
-                left = left[(byte >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                slot = _slot(start, step, probe, sizes)
+                held &= (self.filters[offsets + (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            left = left[held]
             if not len(left):
                 break
             level[left] = at
