@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstream.llm.tables import documents
+from tagstream.llm.tables import Workspace, documents
 
 # The anchors: common words of English, German, French and Spanish.
 ANCHORS = """
@@ -60,9 +60,9 @@ def fingerprint(found: Column) -> Column:
 
 
 def with_next(docs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Add next_text and next_found, those of the next row by doc_id (null first), the first row following the last.
+    """Add signatures (found) and those and the text of the next row by doc_id, null first; the first row follows the last.
 
-    ``docs`` has doc_id, text and found. Rows are dealt into runs of ids of
+    ``docs`` has doc_id and text. Rows are dealt into runs of ids of
     about ``neighbours`` rows; the first row of each run is also sent to the
     run before it, so no run is ever read as a whole by another.
     """
@@ -72,11 +72,11 @@ def with_next(docs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     runs = docs.groupBy("run").agg(F.min("doc_id").alias("first_id"))
     order = Window.orderBy("run")
     runs = runs.withColumn("earlier", F.coalesce(F.lag("run").over(order), F.max("run").over(Window.partitionBy())))
-    runs = runs.withColumnRenamed("run", "_run")
+    runs = Workspace(docs.sparkSession, "fingerprints").store(runs.withColumnRenamed("run", "_run"), "runs")
     guests = docs.join(runs, (docs["run"] == runs["_run"]) & docs["doc_id"].eqNullSafe(runs["first_id"]))
-    guests = guests.select("doc_id", "text", "found", F.col("earlier").alias("run"), F.lit(True).alias("guest"))
+    guests = guests.select("doc_id", "text", F.col("earlier").alias("run"), F.lit(True).alias("guest"))
     place = Window.partitionBy("run").orderBy("guest", "doc_id", "text")
-    both = docs.withColumn("guest", F.lit(False)).unionByName(guests)
+    both = docs.withColumn("guest", F.lit(False)).unionByName(guests).withColumn("found", signatures(F.col("text")))
     return both.withColumns({"next_text": F.lead("text").over(place), "next_found": F.lead("found").over(place)}).where("not guest").drop("run", "guest")
 
 
@@ -87,7 +87,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     next document how alike unrelated texts are.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = with_next(documents(spark, data_dir).select("doc_id", text.alias("text")).withColumn("found", signatures(F.col("text"))))
+    docs = with_next(documents(spark, data_dir).select("doc_id", text.alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     docs = docs.withColumn("edited", edited).withColumn("edited_found", signatures(F.col("edited")))
