@@ -492,8 +492,16 @@ def resume_after_stop(spark: SparkSession, data_dir: str, ledger_dir: str | None
 # --- stream jobs over landed files ------------------------------------------------------
 
 
+def _record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A landed table as a stream, whether it is one file or a folder of part files.
+
+    A stream takes a single file only by a pattern, so the last letter is one.
+    """
+    return stream_records(spark, f"{data_dir}/{table}.parque[t]")
+
+
 def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_records(spark, data_dir, file_glob="tweet_records.parquet")
+    return _record_stream(spark, data_dir, "tweet_records")
 
 
 def live_hashtag_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -518,7 +526,7 @@ def resettable_live_job(spark: SparkSession, data_dir: str, work_dir: str | None
         heartbeat=False,
     )
     stream = _tweet_stream(spark, data_dir).unionByName(
-        stream_records(spark, data_dir, file_glob="reset_records.parquet")
+        _record_stream(spark, data_dir, "reset_records")
     )
     job.start(stream, available_now=True).awaitTermination()
     return read_messages(spark, job.output)
