@@ -1,20 +1,18 @@
 """Lenient check that a text starts with a JSON object.
 
-The rule accepts what a lenient JSON object reader accepts: after leading
-white space (any character up to U+0020) the text must hold one object;
-names may be unquoted or single- or double-quoted, strings single- or
-double-quoted, values may be bare words, ',' or ';' separate members, a
-trailing separator before '}' is allowed, and anything after the closing
-brace is ignored. A name repeated within one object, a truncated object,
-an array, plain text, empty text and null are rejected.
-
-Spark's JSON reader cannot express trailing separators or repeated names,
-so this one small helper runs in Python, batched through Arrow; callers
-pass it only texts whose first non-blank character is '{'.
+After leading white space (any character up to U+0020) the text must hold one
+object. Names may be unquoted, strings may have single or double quotes, a
+comma may stand before a closing bracket, and anything after the closing brace
+is ignored. A name repeated within one object, a truncated object, an array,
+plain text, empty text and null are rejected.
+
+Ordinary JSON is accepted by Spark's own parser. Only texts that start with
+'{' and that it refuses are looked at in Python.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pandas as pd
@@ -27,183 +25,55 @@ from pyspark.sql import types as T
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Characters that end a bare (unquoted) word.
-_WORD_STOP = ",:]}/\\\"[{;=#"
-# Escapes allowed after a backslash inside a quoted string.
-_ESCAPES = "btnfr\"'\\/"
-_EOF = ""
-
-
-class _Reject(Exception):
-    pass
-
-
-class _Reader:
-    def __init__(self, text: str):
-        self.s = text
-        self.i = 0
-
-    def next(self) -> str:
-        c = self.s[self.i] if self.i < len(self.s) else _EOF
-        self.i += 1
-        return c
-
-    def back(self) -> None:
-        self.i -= 1
-
-    def next_clean(self) -> str:
-        while True:
-            c = self.next()
-            if c == _EOF or c == "\x00":
-                return _EOF
-            if c > " ":
-                return c
-
-    def string(self, quote: str) -> str:
-        out = []
-        while True:
-            c = self.next()
-            if c in (_EOF, "\x00", "\n", "\r"):
-                raise _Reject("unterminated string")
-            if c == "\\":
-                c = self.next()
-                if c == "u":
-                    digits = self.s[self.i : self.i + 4]
-                    self.i += 4
-                    if len(digits) < 4:
-                        raise _Reject("short escape")
-                    try:
-                        out.append(chr(int(digits, 16)))
-                    except ValueError as exc:
-                        raise _Reject("bad escape") from exc
-                elif c != _EOF and c in _ESCAPES:
-                    out.append(c)
-                else:
-                    raise _Reject("illegal escape")
-            elif c == quote:
-                return "".join(out)
-            else:
-                out.append(c)
-
-    def word(self, first: str) -> str:
-        out = []
-        c = first
-        while c != _EOF and c >= " " and c not in _WORD_STOP:
-            out.append(c)
-            c = self.next()
-        if c != _EOF:
-            self.back()
-        text = "".join(out).strip()
-        if not text:
-            raise _Reject("missing value")
-        return text
-
-    def name(self) -> str:
-        c = self.next_clean()
-        if c in ('"', "'"):
-            return self.string(c)
-        if c in ("{", "["):
-            raise _Reject("object or array as a name")
-        return self.word(c)
-
-    def document(self) -> None:
-        """Read one object; nesting is kept on an explicit stack, not the call stack."""
-        if self.next_clean() != "{":
-            raise _Reject("not an object")
-        stack: list[set | None] = [set()]  # a set of names per object, None per array
-        state = "object_start"
-        while True:
-            if state == "object_start":
-                c = self.next_clean()
-                if c == _EOF:
-                    raise _Reject("truncated object")
-                if c == "}":
-                    stack.pop()
-                    if not stack:
-                        return
-                    state = "after_value"
-                    continue
-                self.back()
-                state = "member"
-            elif state == "member":
-                key = self.name()
-                if self.next_clean() != ":":
-                    raise _Reject("expected ':'")
-                if key in stack[-1]:
-                    raise _Reject("repeated name")
-                stack[-1].add(key)
-                state = "value"
-            elif state == "value":
-                c = self.next_clean()
-                if c in ('"', "'"):
-                    self.string(c)
-                    state = "after_value"
-                elif c == "{":
-                    stack.append(set())
-                    state = "object_start"
-                elif c == "[":
-                    stack.append(None)
-                    state = "array_start"
-                else:
-                    self.word(c)
-                    state = "after_value"
-            elif state == "array_start":
-                c = self.next_clean()
-                if c == _EOF:
-                    raise _Reject("truncated array")
-                if c == "]":
-                    stack.pop()
-                    state = "after_value"
-                    continue
-                self.back()
-                state = "element"
-            elif state == "element":
-                c = self.next_clean()
-                self.back()
-                # a ',' right away is an empty (null) element
-                state = "after_value" if c == "," else "value"
-            else:  # after_value
-                c = self.next_clean()
-                if stack[-1] is not None:  # inside an object
-                    if c in (",", ";"):
-                        if self.next_clean() == "}":
-                            stack.pop()
-                            if not stack:
-                                return
-                            continue
-                        self.back()
-                        state = "member"
-                    elif c == "}":
-                        stack.pop()
-                        if not stack:
-                            return
-                    else:
-                        raise _Reject("expected ',' or '}'")
-                else:  # inside an array
-                    if c == ",":
-                        c = self.next_clean()
-                        if c == _EOF:
-                            raise _Reject("truncated array")
-                        if c == "]":
-                            stack.pop()
-                            continue
-                        self.back()
-                        state = "element"
-                    elif c == "]":
-                        stack.pop()
-                    else:
-                        raise _Reject("expected ',' or ']'")
+_ESCAPE = r"""\\(?:[btnfr"'\\/]|u[0-9a-fA-F]{4})"""
+_TOKEN = re.compile(
+    rf"""[\x00-\x20]*(?:
+        "(?P<double>(?:[^"\\\x00\n\r]|{_ESCAPE})*+)"
+      | '(?P<single>(?:[^'\\\x00\n\r]|{_ESCAPE})*+)'
+      | (?P<bare>[^\x00-\x20\[\]{{}},:;="'/\\\#][^\x00-\x1f\[\]{{}},:;="/\\\#]*+)
+      | (?P<mark>[\[\]{{}},:])
+    )""",
+    re.VERBOSE,
+)
+_CONTROL = {"b": "\b", "t": "\t", "n": "\n", "f": "\f", "r": "\r"}
+
+# What may come next, by what was just read: text stands for a string or word.
+_AFTER = {"{": {"text", "}"}, "name": {":"}, ":": {"text", "{", "["}, "[": {"text", "{", "[", "]"}, "value": {","}}
+
+
+def _plain(quoted: str) -> str:
+    """A quoted name without its escapes, so that two spellings of one name are equal."""
+    return re.sub(r"\\(?:u(....)|(.))", lambda m: chr(int(m[1], 16)) if m[1] else _CONTROL.get(m[2], m[2]), quoted)
 
 
 def starts_with_object(text: str | None) -> bool:
     """True when ``text`` starts (after blanks) with a leniently valid JSON object."""
-    if text is None:
-        return False
-    try:
-        _Reader(text).document()
-    except _Reject:
-        return False
-    return True
+    names: list[set[str] | None] = []  # of each open object; None for an open array
+    allowed, at = {"{"}, 0
+    while token := _TOKEN.match(text or "", at):
+        at, mark = token.end(), token["mark"] or "text"
+        if mark not in allowed:
+            return False
+        if mark == "text" and names[-1] is not None and "}" in allowed:
+            name = token["bare"].rstrip() if token["bare"] else _plain(token["double"] or token["single"] or "")
+            if name in names[-1]:
+                return False
+            names[-1].add(name)
+            allowed = _AFTER["name"]
+        elif mark in "{[":
+            names.append(set() if mark == "{" else None)
+            allowed = _AFTER[mark]
+        elif mark == ":":
+            allowed = _AFTER[":"]
+        elif mark == ",":
+            allowed = _AFTER["[" if names[-1] is None else "{"]
+        else:  # a value has ended: a string, a word, or what a bracket closes
+            if mark != "text":
+                names.pop()
+                if not names:
+                    return True
+            allowed = _AFTER["value"] | {"]" if names[-1] is None else "}"}
+    return False
 
 
 @F.pandas_udf(T.BooleanType())
@@ -212,11 +82,8 @@ def _object_flags(texts: pd.Series) -> pd.Series:
 
 
 def json_object_flag(text: str | Column = "text") -> Column:
-    """Column: the text starts with a JSON object under the lenient rules.
-
-    Only texts whose first non-blank character is '{' reach Python; the
-    rest are decided (rejected) by a JVM-side pattern test.
-    """
+    """Column: the text starts with a JSON object under the lenient rules."""
     col = F.col(text) if isinstance(text, str) else text
-    candidate = F.when(col.rlike(r"^[\x00-\x20]*\{"), col)
-    return F.coalesce(col.rlike(r"^[\x00-\x20]*\{") & _object_flags(candidate), F.lit(False))
+    opens = F.coalesce(col.rlike(r"^[\x00-\x20]*\{"), F.lit(False))
+    strict = F.try_parse_json(F.when(opens, col)).isNotNull()
+    return strict | _object_flags(F.when(opens & ~strict, col))
