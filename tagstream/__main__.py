@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 from tagstream.functions.text import COUNT_TOPIC, INPUT_TOPIC, REPORT_TOPIC, RESET_TOPIC
 from tagstream.plans import jobs
 from tagstream.session import configure
+from tagstream.sinks.writers import MAX_REQUEST_SIZE
 
 
 def job_names() -> list[str]:
@@ -49,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     live = sub.add_parser("live", help="run the standing hashtag job until stopped")
     live.add_argument("--checkpoint", required=True, help="shared folder for offsets, state and ledger")
     live.add_argument("--brokers", default=None, help="Kafka bootstrap servers (default 127.0.0.1:9092)")
+    live.add_argument("--output-brokers", default=None, help="Kafka servers of the output topics, if others")
+    live.add_argument("--group-id", default=None, help="Kafka consumer group")
+    live.add_argument("--max-request-size", type=int, default=MAX_REQUEST_SIZE, help="largest message in bytes")
     live.add_argument("--files", default=None, help="read landed record files from this folder instead")
     live.add_argument("--output", default=None, help="also write messages to this folder")
     live.add_argument("--input-topic", default=INPUT_TOPIC)
@@ -78,9 +82,11 @@ def main(argv: list[str] | None = None) -> int:
     from tagstream.sources.records import stream_kafka, stream_records
     from tagstream.streaming.live_job import LiveJob
 
+    brokers = args.brokers or "127.0.0.1:9092"
     job = LiveJob(
         checkpoint=args.checkpoint,
-        brokers=None if args.files else (args.brokers or "127.0.0.1:9092"),
+        brokers=None if args.files else (args.output_brokers or brokers),
+        max_request_size=args.max_request_size,
         input_topic=args.input_topic,
         interval=args.interval,
         report_topic=args.report_topic,
@@ -92,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
         source, dedupe = stream_records(spark, args.files, max_files_per_trigger=args.max_per_trigger), True
     else:
         topics = [args.input_topic] + ([args.reset_topic] if args.reset_topic else [])
-        source, dedupe = stream_kafka(spark, job.brokers, topics, args.max_per_trigger), False
+        source, dedupe = stream_kafka(spark, brokers, topics, args.max_per_trigger, args.group_id), False
     job.start(source, available_now=args.available_now, dedupe=dedupe).awaitTermination()
     return 0
 

@@ -1,24 +1,35 @@
-"""Join helpers."""
+"""Conditions that let scans skip data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import zip_longest
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest batch-level table that joins are allowed to broadcast: two
-# million rows is over a year of 10-second batches and stays far below
-# executor memory (a few tens of bytes per row).
-MAX_BROADCAST_ROWS = 2_000_000
+def any_of(conditions: list[Column]) -> Column:
+    """True where one of the conditions holds; a balanced tree, so long lists stay shallow."""
+    while len(conditions) > 1:
+        pairs = zip_longest(conditions[::2], conditions[1::2], fillvalue=F.lit(False))
+        conditions = [a | b for a, b in pairs]
+    return conditions[0] if conditions else F.lit(False)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def within_spans(df: DataFrame, groups: list[str], value: str, low: Column | str, high: Column | str) -> Column:
+    """Condition: ``value`` lies between the least ``low`` and greatest ``high`` of its group in ``df``.
 
-    The check counts at most ``max_rows + 1`` rows and stops. Above the
-    bound the frame is returned as is and the join shuffles, with AQE
-    splitting skewed partitions.
+    The spans are read as literals, which Parquet scans and partition
+    pruning can use, so ``groups`` must name something with few values: topic
+    partitions. Rows of groups that ``df`` does not hold fail the condition.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    spans = df.groupBy(*groups).agg(F.min(low).alias("_low"), F.max(high).alias("_high")).collect()
+    return any_of(
+        [
+            reduce(and_, [F.col(g) == F.lit(span[g]) for g in groups], F.col(value).between(span["_low"], span["_high"]))
+            for span in spans
+            if None not in span
+        ]
+    )

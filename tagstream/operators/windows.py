@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import epoch_micros
-from tagstream.operators.joins import broadcast_if_small
 
 SLOTS_PER_CHUNK = 8640
+# Tasks that the rows of one time bucket can spread over.
+SALTS = 32
 
 
 def sliding_sums(
@@ -23,13 +24,16 @@ def sliding_sums(
     Windows are chosen by time, not by a number of batches. Source rows and
     target batches meet on a time bucket of width ``w``: a window touches
     at most two buckets, so each source row is compared with the batches
-    of two buckets only, and the exact time condition decides.
+    of two buckets only, and the exact time condition decides. Rows are also
+    dealt by their keys, so the many tags of one backlog batch do not meet in
+    one task; each target has a copy for every share.
     """
     w = window_seconds * 1_000_000
     src = per_batch.select(
         *keys,
         value,
         epoch_micros("batch_time").alias("_s"),
+        F.pmod(F.xxhash64(*keys), F.lit(SALTS)).alias("_salt"),
     ).withColumn("_tb", F.floor(F.col("_s") / F.lit(w)).cast("long"))
     t = epoch_micros("batch_time")
     targets = spine.select(
@@ -42,11 +46,8 @@ def sliding_sums(
                 F.floor(t / F.lit(w)).cast("long"),
             )
         ).alias("_tb"),
-    )
-    # Targets are two rows per batch. Broadcasting them keeps the source
-    # rows in place: every tag of a backlog batch shares one bucket key,
-    # which a shuffle join would send to a single task.
-    joined = src.join(broadcast_if_small(targets), "_tb").where(
+    ).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    joined = src.join(targets, ["_tb", "_salt"]).where(
         (F.col("_s") > F.col("_t") - F.lit(w)) & (F.col("_s") <= F.col("_t"))
     )
     return joined.groupBy(

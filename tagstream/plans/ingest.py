@@ -20,6 +20,7 @@ _STORED_SCHEMA = T.StructType(
     [*RECORD_SCHEMA.fields, T.StructField("offset_block", T.LongType())]
 )
 
+CLEAN, QUARANTINE = "clean", "quarantine"
 INGEST_COLUMNS = ["partition", "offset", "batch_id", "key", "created_ts", "text", "status"]
 INGEST_DDL = (
     "partition int, offset bigint, batch_id bigint, key string, created_ts timestamp, text string, status string"
@@ -52,27 +53,23 @@ def ingest(records: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Add ingested rows to the clean table (status ok) or the quarantine table.
+def write_ingest(rows: DataFrame, path: str) -> None:
+    """Add ingested rows to ``path/table=clean`` (status ok) or ``path/table=quarantine``.
 
-    Both tables are keyed by ``(partition, offset)`` and grouped in folders
+    One write fills both tables. They are keyed by ``(partition, offset)`` and grouped in folders
     of ``(partition, offset_block)``; only records not stored yet are
     appended, so a rerun on the same input leaves both tables unchanged.
     """
-    # Both tables come from one pass over the records, held only while writing.
-    keyed = rows.withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS)).persist()
-    key, blocks = ["partition", "offset"], ["partition", "offset_block"]
-    try:
-        append_new_keys(keyed.where(F.col("status") == "ok"), clean_path, key, blocks)
-        append_new_keys(keyed.where(F.col("status") != "ok"), quarantine_path, key, blocks)
-    finally:
-        keyed.unpersist()
+    keyed = rows.withColumn("offset_block", F.shiftright("offset", OFFSET_BLOCK_BITS)).withColumn(
+        "table", F.when(F.col("status") == "ok", CLEAN).otherwise(QUARANTINE)
+    )
+    append_new_keys(keyed, path, ["partition", "offset"], ["table", "partition", "offset_block"])
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """A clean or quarantine table written by ``write_ingest`` (empty if never written)."""
+def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The clean or quarantine table written by ``write_ingest`` (empty if never written)."""
     try:
-        return spark.read.parquet(path).select(*INGEST_COLUMNS)
+        return spark.read.parquet(f"{path}/table={table}").select(*INGEST_COLUMNS)
     except AnalysisException:
         return spark.createDataFrame([], INGEST_DDL)
 

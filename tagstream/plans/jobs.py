@@ -28,7 +28,7 @@ from tagstream.operators.ranking import global_rank
 from tagstream.operators.sketches import approx_distinct, heavy_hitters
 from tagstream.operators.windows import slot_of, slot_spine, slot_start, slot_start_of, sliding_sums
 from tagstream.plans import ledger, replay
-from tagstream.plans.ingest import ingest, merge_landing, read_ingested, read_merged, write_ingest
+from tagstream.plans.ingest import CLEAN, QUARANTINE, ingest, merge_landing, read_ingested, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
 from tagstream.sinks.writers import (
@@ -122,18 +122,19 @@ def batch_tweet_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.batch_counts(recs, B.batches(log)).select("batch_id", "batch_time", "n")
 
 
-def batch_count_message(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
-    """The console status line of each batch; printed in batch order with ``console``."""
+def batch_count_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the console status line of each batch, in batch order; return the lines."""
     counts = batch_tweet_count(spark, data_dir)
-    lines = counts.select("batch_id", count_message("n").alias("message"))
-    if console:
-        print_in_order(lines, "message")
+    path = run_dir(spark, "console_lines")
+    write_batch_blocks(counts.select("batch_id", count_message("n").alias("message")), path)
+    lines = read_batch_blocks(spark, path, ["batch_id", "message"])
+    print_in_order(lines, "message")
     return lines
 
 
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print every batch's status line on the console, in batch order; return them."""
-    return batch_count_message(spark, data_dir, console=True).withColumnRenamed("message", "line")
+    return batch_count_message(spark, data_dir).withColumnRenamed("message", "line")
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,15 +168,15 @@ def hashtag_report(
 ) -> DataFrame:
     """The one-string hashtag report of each batch, '' for batches without tags.
 
-    With ``brokers`` and/or ``out_dir``, each report is also sent as one
-    null-key message to the report topic.
+    Each report is sent as one null-key message to the report topic: to
+    ``brokers`` if given, and always to a message folder (``out_dir``, or a
+    fresh one).
     """
     _, spine, recs = _batch_inputs(spark, data_dir)
     report = replay.batch_reports(replay.batch_tag_counts(recs), spine)
-    report = report.select("batch_id", "batch_time", "report")
-    if brokers or out_dir:
-        deliver(batch_messages(report, REPORT_TOPIC, "report"), brokers, out_dir)
-    return report
+    messages = batch_messages(report, REPORT_TOPIC, "report", keep=("batch_time",))
+    sent = deliver(messages, out_dir or run_dir(spark, "report_messages"), brokers)
+    return sent.select("batch_id", "batch_time", F.col("value").alias("report"))
 
 
 def hashtag_report_sink(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
@@ -253,14 +254,15 @@ def total_changes(
 ) -> DataFrame:
     """The running total as count-topic text, for batches where it changed.
 
-    With ``brokers`` and/or ``out_dir``, each value is also sent as one
-    null-key message to the count topic.
+    Each value is sent as one null-key message to the count topic: to
+    ``brokers`` if given, and always to a message folder (``out_dir``, or a
+    fresh one).
     """
     counts = batch_tweet_count(spark, data_dir)
-    changes = totals.total_changes(totals.running_total(counts)).select("batch_id", "total", "value")
-    if brokers or out_dir:
-        deliver(batch_messages(changes, COUNT_TOPIC, "value"), brokers, out_dir)
-    return changes
+    changes = totals.total_changes(totals.running_total(counts))
+    messages = batch_messages(changes, COUNT_TOPIC, "value", keep=("total",))
+    sent = deliver(messages, out_dir or run_dir(spark, "total_messages"), brokers)
+    return sent.select("batch_id", "total", "value")
 
 
 def tweet_total_sink(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
@@ -275,8 +277,9 @@ def resettable_tweet_total(
 ) -> DataFrame:
     """Running total where a batch that read a reset record restarts at its own count.
 
-    With ``brokers`` and/or ``out_dir``, the total of every batch that read
-    tweets is sent as decimal text to the count topic.
+    The total of every batch that read tweets is sent as decimal text to the
+    count topic: to ``brokers`` if given, and always to a message folder
+    (``out_dir``, or a fresh one).
     """
     log = load_log(spark, data_dir)
     spine = B.batches(log)
@@ -288,10 +291,12 @@ def resettable_tweet_total(
         .withColumn("reset", F.lit(True))
     )
     flagged = counts.join(reset_batches, "batch_id", "left").fillna({"reset": False})
-    result = totals.resettable_total(flagged).select("batch_id", "batch_time", "n", "reset", "total")
-    if brokers or out_dir:
-        changed = result.where(F.col("n") > 0)
-        deliver(batch_messages(changed, COUNT_TOPIC, "total"), brokers, out_dir)
+    columns = ["batch_id", "batch_time", "n", "reset", "total"]
+    path = run_dir(spark, "resettable_total")
+    write_batch_blocks(totals.resettable_total(flagged).select(*columns), path)
+    result = read_batch_blocks(spark, path, columns)
+    messages = batch_messages(result.where(F.col("n") > 0), COUNT_TOPIC, "total")
+    deliver(messages, out_dir or run_dir(spark, "total_messages"), brokers)
     return result
 
 
@@ -424,19 +429,25 @@ def timestamp_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     For stored records without an offset log: records with a producer time
     are cut into slots by that time, every slot from the first to the last
     is reported (empty ones too), and the total runs over slots in order.
-    Record and tag counts come from one slot-by-tag aggregate.
+    Slots and tags are taken before any shuffle, and all outputs come from one
+    stored slot-by-tag aggregate, so the records are read once.
     """
-    recs = R.distinct_records(
-        load_records(spark, data_dir).select("topic", "partition", "offset", "value", "timestamp", "timestampType")
-    ).where(F.col("timestampType") != -1)
-    slotted = recs.select(
-        slot_of("timestamp", BATCH_SECONDS).alias("slot"), hashtags(decode_text("value")).alias("tags")
+    timed = load_records(spark, data_dir).where(F.col("timestampType") != -1)
+    slotted = timed.select(
+        "topic",
+        "partition",
+        "offset",
+        slot_of("timestamp", BATCH_SECONDS).alias("slot"),
+        hashtags(decode_text("value")).alias("tags"),
     )
-    rows = slotted.select("slot", F.posexplode_outer("tags").alias("pos", "hashtag"))
+    rows = R.distinct_records(slotted).select("slot", F.posexplode_outer("tags").alias("pos", "hashtag"))
     stats = rows.groupBy("slot", "hashtag").agg(
         F.count("hashtag").alias("n"),
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("records"),
     )
+    path = run_dir(spark, "timestamp_slots")
+    write_table(stats, path)
+    stats = read_table(spark, path)
     spine = slot_spine(stats.select("slot"))
     per_slot = stats.groupBy("slot").agg(F.sum("records").cast("long").alias("n"))
     counts = spine.join(per_slot, "slot", "left").fillna({"n": 0})
@@ -456,22 +467,20 @@ def timestamp_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, de-duplicated, decoded records with their batch and a status.
 
-    Rows with status ``ok`` go to ``out_dir/clean``, the others to
-    ``out_dir/quarantine``, both keyed by record; a rerun on the same input
+    Rows with status ``ok`` go to ``out_dir/table=clean``, the others to
+    ``out_dir/table=quarantine``, both keyed by record; a rerun on the same input
     adds nothing to either.
     """
     rows = ingest(load_records(spark, data_dir), load_log(spark, data_dir))
     base = out_dir or run_dir(spark, "record_ingest")
-    write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
-    return read_ingested(spark, f"{base}/clean").unionByName(read_ingested(spark, f"{base}/quarantine"))
+    write_ingest(rows, base)
+    return read_ingested(spark, base, CLEAN).unionByName(read_ingested(spark, base, QUARANTINE))
 
 
 def record_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge each landed file of records into a table keyed by record identity."""
-    records = load_records(spark, data_dir)
+    """Merge all landed records into a table keyed by record identity, in one pass."""
     table = table_dir or run_dir(spark, "record_table")
-    for path in sorted(records.inputFiles()):
-        merge_landing(spark, table, read_records(spark, path))
+    merge_landing(spark, table, load_records(spark, data_dir))
     return read_merged(spark, table)
 
 

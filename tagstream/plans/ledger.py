@@ -1,11 +1,11 @@
 """The running-total ledger: one row per batch, resumable and idempotent.
 
-``total(b) = total(b-1) + n(b)``. Each run reads the last committed row,
-processes only the batches after it, and appends one row per batch; for
-readers the newest row of a batch replaces its earlier ones. A batch that
-is retried after a crash writes the same values again, so it is never
-counted twice; a stopped job restarts from the saved state, not from the
-first batch.
+``total(b) = total(b-1) + n(b)``. Each run reads the last commit mark,
+processes only the batches after it, appends one row per batch with the
+offsets it read up to, and writes its own mark last. A run that dies before
+its mark is redone: for readers the newest row of a batch replaces its
+earlier ones, so no batch is lost or counted twice. A stopped job restarts
+from the saved state, not from the first batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.operators.batches import batch_records, batches
+from tagstream.functions.text import INPUT_TOPIC
+from tagstream.operators.batches import batch_records, batches, topic_ranges
+from tagstream.operators.joins import within_spans
 from tagstream.operators.records import may_have_tags
 from tagstream.operators.totals import running_sum
 from tagstream.plans.replay import batch_counts
@@ -26,13 +28,19 @@ LEDGER_COLUMNS = ["batch_id", "batch_time", "n", "total"]
 def ledger_state(spark: SparkSession, path: str) -> tuple[int, int]:
     """``(last committed batch_id, its total)``, or ``(-1, 0)`` for a new ledger."""
     try:
-        ledger = read_batch_blocks(spark, path, ["batch_id", "total"])
+        marks = spark.read.parquet(f"{path}/_commits")
     except AnalysisException:
         return -1, 0
-    last = ledger.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not last:
-        return -1, 0
-    return int(last[0]["batch_id"]), int(last[0]["total"])
+    last = marks.agg(F.max(F.struct("batch_id", "total"))).first()[0]
+    return (int(last["batch_id"]), int(last["total"])) if last else (-1, 0)
+
+
+def pending_records(records: DataFrame, pending: DataFrame) -> DataFrame:
+    """The records between the first and last offset that ``pending`` read in their partition."""
+    ranges = topic_ranges(pending, INPUT_TOPIC)
+    return records.where(
+        within_spans(ranges, ["topic", "partition"], "offset", "from_offset", F.col("until_offset") - 1)
+    )
 
 
 def advance(
@@ -44,23 +52,31 @@ def advance(
 ) -> DataFrame:
     """Process the logged batches after the ledger's last one (up to ``until_batch``).
 
-    Only the offset ranges of those batches are joined with the records, so
-    a resumed run reads the records of new batches only. Returns the rows
-    this run wrote, read from ``path``: consume them before the next run on
-    the same folder rewrites its files.
+    The scan takes the offset bounds of those batches, so a resumed run skips
+    the row groups of earlier records. ``offsets`` in a stored row are the
+    offsets up to which the batch read each topic partition. Returns the rows
+    this run wrote, read from ``path``.
     """
     last, base = ledger_state(spark, path)
     pending = log.where(F.col("batch_id") > last)
     if until_batch is not None:
         pending = pending.where(F.col("batch_id") <= until_batch)
-    counts = batch_counts(batch_records(records, pending), batches(pending))
-    rows = running_sum(counts, "batch_id", "n", "_run").select(
-        "batch_id", "batch_time", "n", (F.col("_run") + F.lit(base)).cast("long").alias("total")
+    upto = pending.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return spark.createDataFrame([], "batch_id long, batch_time timestamp, n long, total long")
+    counts = batch_counts(batch_records(pending_records(records, pending), pending), batches(pending))
+    ends = pending.groupBy("batch_id").agg(
+        F.sort_array(F.collect_set(F.struct("topic", "partition", "until_offset"))).alias("offsets")
     )
-    write_batch_blocks(rows, path)
-    return read_batch_blocks(spark, path, LEDGER_COLUMNS).where(F.col("batch_id") > last).where(
-        F.lit(True) if until_batch is None else F.col("batch_id") <= until_batch
+    rows = running_sum(counts, "batch_id", "n", "_run").join(ends, "batch_id").select(
+        "batch_id", "batch_time", "n", (F.col("_run") + F.lit(base)).cast("long").alias("total"), "offsets"
     )
+    write_batch_blocks(rows, path)
+    written = read_batch_blocks(spark, path, LEDGER_COLUMNS).where(F.col("batch_id").between(last + 1, upto))
+    total = written.where(F.col("batch_id") == upto).first()["total"]
+    mark = spark.createDataFrame([(int(upto), int(total))], "batch_id long, total long")
+    mark.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+    return written
 
 
 def stop_batch(log: DataFrame, interval_seconds: int = 10) -> DataFrame:
@@ -126,7 +142,7 @@ def advance_tag_totals(
     else:
         base = spark.createDataFrame([], "hashtag string, _base long")
 
-    counts = batch_tag_counts(tagged_batch_records(may_have_tags(records), pending))
+    counts = batch_tag_counts(tagged_batch_records(may_have_tags(pending_records(records, pending)), pending))
     run = Window.partitionBy("hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
         counts.withColumn("_run", F.sum("n").over(run))

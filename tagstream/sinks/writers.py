@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.joins import broadcast_if_small
+from tagstream.operators.joins import within_spans
 from tagstream.sources.records import KAFKA_CONNECTOR_HINT, KafkaUnavailable, kafka_format_missing
 
 # Column holding the run id of each stored row.
@@ -40,9 +40,17 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
-def kafka_sink_options(brokers: str) -> dict[str, str]:
+# Kafka's own default for the largest request of a producer, in bytes.
+MAX_REQUEST_SIZE = 1_048_576
+
+
+def kafka_sink_options(brokers: str, max_request_size: int = MAX_REQUEST_SIZE) -> dict[str, str]:
     """Options of Spark's Kafka writer for the output topics."""
-    return {"kafka.bootstrap.servers": brokers, **KAFKA_PRODUCER_OPTIONS}
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "kafka.max.request.size": str(max_request_size),
+        **KAFKA_PRODUCER_OPTIONS,
+    }
 
 
 def as_messages(df: DataFrame, topic: str, value: str = "value") -> DataFrame:
@@ -57,27 +65,33 @@ def as_messages(df: DataFrame, topic: str, value: str = "value") -> DataFrame:
 MESSAGE_COLUMNS = ["batch_id", "topic", "key", "value"]
 
 
-def batch_messages(df: DataFrame, topic: str, value: str) -> DataFrame:
-    """Per-batch null-key messages ``(batch_id, topic, key, value)`` for ``topic``."""
+def batch_messages(df: DataFrame, topic: str, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-batch null-key messages ``(batch_id, topic, key, value)`` for ``topic``.
+
+    Columns named in ``keep`` are stored with the messages but never sent.
+    """
     return df.select(
         "batch_id",
+        *keep,
         F.lit(topic).alias("topic"),
         F.lit(None).cast("string").alias("key"),
         F.col(value).cast("string").alias("value"),
     )
 
 
-def deliver(messages: DataFrame, brokers: str | None = None, out_dir: str | None = None) -> None:
-    """Send per-batch messages to Kafka and/or a message folder.
+def deliver(messages: DataFrame, out_dir: str, brokers: str | None = None) -> DataFrame:
+    """Put per-batch messages in a folder, send them to Kafka if given, and return them.
 
-    The folder stands in for the bus where no broker is reachable; a batch
-    delivered again replaces its earlier messages for readers. Kafka
-    delivery is at least once: a retried write can repeat a message.
+    What is sent and returned is read from the folder, so the messages are
+    computed once. A batch delivered again replaces its earlier messages for
+    readers of the folder. Kafka delivery is at least once: a retried write
+    can repeat a message.
     """
+    write_batch_blocks(messages, out_dir)
+    sent = read_batch_blocks(messages.sparkSession, out_dir, messages.columns)
     if brokers:
-        write_kafka(messages.select("topic", "key", "value"), brokers)
-    if out_dir:
-        write_batch_blocks(messages.select(*MESSAGE_COLUMNS), out_dir)
+        write_kafka(sent.select("topic", "key", "value"), brokers)
+    return sent
 
 
 def print_in_order(df: DataFrame, line: str, order: str = "batch_id") -> None:
@@ -89,10 +103,23 @@ def print_in_order(df: DataFrame, line: str, order: str = "batch_id") -> None:
         print(row[line], flush=True)
 
 
-def write_kafka(messages: DataFrame, brokers: str) -> None:
-    """Send ``(topic, key, value)`` rows; a failed delivery fails the write."""
+def within_request_size(messages: DataFrame, max_request_size: int) -> DataFrame:
+    """The messages, failing with a clear error on a value the producer may not send."""
+    size = F.octet_length("value")
+    text = F.format_string("a message of %d bytes to %s is over the maximum request size of %d", size, "topic", F.lit(max_request_size))
+    checked = F.when(F.coalesce(size, F.lit(0)) <= max_request_size, F.col("value")).otherwise(F.raise_error(text))
+    return messages.withColumn("value", checked)
+
+
+def write_kafka(messages: DataFrame, brokers: str, max_request_size: int = MAX_REQUEST_SIZE) -> None:
+    """Send ``(topic, key, value)`` rows; a failed delivery fails the write.
+
+    A report is one message and is never shortened: where a backlog makes one
+    larger than ``max_request_size``, raise that and the topic's own limit.
+    """
     try:
-        messages.write.format("kafka").options(**kafka_sink_options(brokers)).save()
+        rows = within_request_size(messages, max_request_size).write.format("kafka")
+        rows.options(**kafka_sink_options(brokers, max_request_size)).save()
     except Exception as error:
         if kafka_format_missing(error):
             raise KafkaUnavailable(KAFKA_CONNECTOR_HINT) from error
@@ -142,12 +169,13 @@ def write_batch_blocks(df: DataFrame, path: str, block: int = BATCHES_PER_BLOCK)
 
     For replay jobs that write thousands of batches at once: a day of
     10-second batches is 8,640 batches, which one folder per batch would
-    turn into 8,640 tiny files. Readers take, per batch, the rows of the
+    turn into 8,640 tiny files. A folder with much data is written by
+    several tasks. Readers take, per batch, the rows of the
     newest run that wrote it, so rerunning some batches replaces exactly
     their rows.
     """
     blocks = df.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(block)).cast("long"))
-    return _append(blocks.repartition("batch_block"), path, ["batch_block"])
+    return _append(blocks.hint("rebalance", F.col("batch_block")), path, ["batch_block"])
 
 
 def read_batch_blocks(spark, path: str, columns: list[str]) -> DataFrame:
@@ -186,7 +214,7 @@ def compact_batch_blocks(spark, path: str, new_path: str, columns: list[str]) ->
     blocks = rows.withColumn("batch_block", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BLOCK)).cast("long"))
     (
         blocks.withColumn(RUN, F.lit(new_run_id()))
-        .repartition("batch_block")
+        .hint("rebalance", F.col("batch_block"))
         .write.partitionBy("batch_block")
         .parquet(new_path)
     )
@@ -200,11 +228,11 @@ def compact_table(spark, path: str, new_path: str) -> None:
 def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold.
 
-    The table is partitioned by ``partition_by``, a coarsening of the key.
-    Only the partitions ``df`` touches are read (a semi-join on the
-    partition columns, against a size-checked broadcast of the touched
-    list), so the cost follows the new rows, not the table. Stored rows
-    are never rewritten: writing the same rows again adds nothing.
+    The table is partitioned by ``partition_by``, a coarsening of the key that
+    ends in a block number. Only the blocks between the first and last that
+    ``df`` touches in each group are read, so the cost follows the new rows,
+    not the table. Stored rows are never rewritten: writing the same rows
+    again adds nothing.
     """
     spark = df.sparkSession
     try:
@@ -212,10 +240,10 @@ def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list
     except AnalysisException:
         stored = None
     if stored is not None:
-        touched = broadcast_if_small(df.select(*partition_by).distinct())
-        held = stored.join(touched, partition_by, "left_semi").select(*key)
+        *groups, block = partition_by
+        held = stored.where(within_spans(df, groups, block, block, block)).select(*key)
         df = df.join(held, key, "left_anti")
-    df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def print_lines(lines: Iterable[str]) -> None:

@@ -156,12 +156,13 @@ def stream_kafka(
     brokers: str,
     topics: list[str] | str = INPUT_TOPIC,
     max_offsets_per_trigger: int | None = None,
+    group_id: str | None = None,
 ) -> DataFrame:
     """Bus records straight from Kafka (needs Spark's Kafka connector).
 
     The Kafka source yields exactly ``RECORD_SCHEMA``.
     """
-    reader = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topics))
+    reader = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topics, group_id))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     try:

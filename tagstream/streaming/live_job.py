@@ -41,7 +41,7 @@ from tagstream.functions.text import (
 )
 from tagstream.operators.hashtags import reports, tag_counts
 from tagstream.operators.records import tag_occurrences
-from tagstream.sinks.writers import RUN, print_lines, read_by_batch, write_by_batch, write_kafka
+from tagstream.sinks.writers import MAX_REQUEST_SIZE, RUN, print_lines, read_by_batch, write_by_batch, write_kafka
 from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA, stream_kafka
 
 CONSOLE = "console"
@@ -67,7 +67,8 @@ _MESSAGE_SCHEMA = T.StructType(
 class LiveJob:
     """Settings of one standing job; ``checkpoint`` must be a shared folder.
 
-    ``brokers`` set: reports and totals go to Kafka. ``output`` set: they are
+    ``brokers`` set: reports and totals go to Kafka, in messages of at most
+    ``max_request_size`` bytes. ``output`` set: they are
     also appended to ``output/batch_id=N`` (a retried batch's newest rows win). ``console``
     prints the status line on the driver.
     """
@@ -82,6 +83,7 @@ class LiveJob:
     output: str | None = None
     console: bool = True
     heartbeat: bool = True
+    max_request_size: int = MAX_REQUEST_SIZE
     # Last ledger row this process wrote, as (batch_id, total); saves reading
     # the ledger back on every batch. A restart starts empty and reads it.
     _last: tuple[int, int] | None = field(default=None, init=False, repr=False)
@@ -171,6 +173,7 @@ class LiveJob:
                     F.col("sink").alias("topic"), F.lit(None).cast("string").alias("key"), "value"
                 ),
                 self.brokers,
+                self.max_request_size,
             )
 
     # -- query -----------------------------------------------------------
@@ -212,25 +215,30 @@ def start_live_job(
     count_topic: str = COUNT_TOPIC,
     reset_topic: str | None = None,
     max_offsets_per_trigger: int | None = None,
+    output_brokers: str | None = None,
+    group_id: str | None = None,
+    max_request_size: int = MAX_REQUEST_SIZE,
 ) -> StreamingQuery:
     """Run the standing job against Kafka (needs Spark's Kafka connector).
 
     Reads ``input_topic`` (and ``reset_topic`` if given) from the earliest
-    offset, and publishes to the two output topics every ``interval``.
+    offset, and publishes to the two output topics every ``interval``, on
+    ``output_brokers`` where they differ from the input's.
     ``max_offsets_per_trigger`` bounds a batch, so the first batch after a
     long stop does not read the whole backlog at once.
     """
     topics = [input_topic] + ([reset_topic] if reset_topic else [])
     job = LiveJob(
         checkpoint=checkpoint,
-        brokers=brokers,
+        brokers=output_brokers or brokers,
         input_topic=input_topic,
         interval=interval,
         report_topic=report_topic,
         count_topic=count_topic,
         reset_topic=reset_topic,
+        max_request_size=max_request_size,
     )
-    return job.start(stream_kafka(spark, brokers, topics, max_offsets_per_trigger), dedupe=False)
+    return job.start(stream_kafka(spark, brokers, topics, max_offsets_per_trigger, group_id), dedupe=False)
 
 
 def read_messages(spark: SparkSession, output: str) -> DataFrame:

@@ -255,5 +255,5 @@ def test_ingest_of_clean_records_has_an_empty_quarantine(spark):
     records = read_records(spark, f"{data_dir}/tweet_records.parquet").where("value IS NOT NULL")
     rows = ingest(records.where("octet_length(value) < 3 AND value = CAST('ok' AS BINARY)"), jobs.load_log(spark, data_dir))
     base = tempfile.mkdtemp(prefix="ingest-empty-")
-    write_ingest(rows, f"{base}/clean", f"{base}/quarantine")
-    assert read_ingested(spark, f"{base}/quarantine").count() == 0
+    write_ingest(rows, base)
+    assert read_ingested(spark, base, "quarantine").count() == 0
