@@ -117,13 +117,18 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | No
 
     Rows with a null language or no letter teach nothing.
     """
-    docs = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", F.xxhash64("doc_id").alias("place"))
-    languages = docs.select("lang").distinct().count()
+    docs = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", F.xxhash64("doc_id", "text").alias("place"))
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))
+    languages = sizes.count()
     if not languages:
         return None
+    share = max(1, sample // languages)
+    # Places are spread evenly, so the first ones of a language lie below a bound that
+    # follows from its size: only about twice the rows wanted are sorted, at any scale.
+    early = F.col("place") / 2.0**64 + 0.5 <= (2 * share + 50) / F.col("size")
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    last = docs.select("lang", "place").withColumn("n", first).where(F.col("n") <= max(1, sample // languages)).groupBy("lang").agg(F.max("place").alias("last"))
-    rows = docs.join(F.broadcast(last), "lang").where("place <= last").select("lang", "text").mapInArrow(_profile_rows, "lang string, profile binary").collect()
+    taken = docs.join(F.broadcast(sizes), "lang").where(early).withColumn("n", first).where(F.col("n") <= share)
+    rows = taken.select("lang", "text").mapInArrow(_profile_rows, "lang string, profile binary").collect()
     return LanguageModel.train(np.stack([np.frombuffer(r.profile, np.float32) for r in rows]), np.array([r.lang for r in rows], dtype=object))
 
 
