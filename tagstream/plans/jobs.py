@@ -550,7 +550,7 @@ def _run_changelog(spark: SparkSession, aggregate: DataFrame, name: str, work_di
 
 def live_tweet_total(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running count of tweet records kept in stream state; its final value."""
-    agg = stateful.tweet_total(stateful.distinct_stream(_tweet_stream(spark, data_dir)))
+    agg = stateful.tweet_total(stateful.distinct_stream(_tweet_stream(spark, data_dir), tags=False))
     out = _run_changelog(spark, agg, "live_tweet_total", work_dir)
     return stateful.latest(spark, out, [], ["total"])
 

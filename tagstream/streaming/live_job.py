@@ -42,7 +42,7 @@ from tagstream.functions.text import (
 from tagstream.operators.hashtags import reports, tag_counts
 from tagstream.operators.records import tag_occurrences
 from tagstream.sinks.writers import MAX_REQUEST_SIZE, RUN, print_lines, read_by_batch, write_by_batch, write_kafka
-from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA, stream_kafka
+from tagstream.sources.records import RECORD_KEY, stream_kafka
 
 CONSOLE = "console"
 MESSAGE_COLUMNS = ["batch_id", "sink", "value"]
@@ -123,14 +123,17 @@ class LiveJob:
     # -- one micro-batch -------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Count, report and total for one micro-batch (``foreachBatch`` body)."""
+        """Count, report and total for one micro-batch (``foreachBatch`` body).
+
+        ``batch`` has the topic and the ``tags`` of each record.
+        """
         spark = batch.sparkSession
         is_tweet = F.col("topic") == self.input_topic
         topics = [self.input_topic] + ([self.reset_topic] if self.reset_topic else [])
-        # One pass over the batch: tag arrays of tweets, plus reset records.
+        # One pass over the batch, for tweets and reset records alike.
         rows = (
             batch.where(F.col("topic").isin(topics))
-            .select(is_tweet.alias("_tweet"), F.when(is_tweet, hashtags(decode_text("value"))).alias("tags"))
+            .select(is_tweet.alias("_tweet"), "tags")
             .persist()
         )
         try:
@@ -187,7 +190,9 @@ class LiveJob:
         heartbeat forces a batch on idle triggers and is only used with
         the processing-time trigger.
         """
-        stream = records.select(*RECORD_SCHEMA.fieldNames())
+        # Tags are taken before records are told apart, so no post text is shuffled.
+        tags = F.when(F.col("topic") == self.input_topic, hashtags(decode_text("value")))
+        stream = records.select(*RECORD_KEY, tags.alias("tags"))
         if dedupe:
             stream = stream.dropDuplicates(RECORD_KEY)
         if self.heartbeat and not available_now:
@@ -195,7 +200,7 @@ class LiveJob:
                 records.sparkSession.readStream.format("rate-micro-batch")
                 .option("rowsPerBatch", "1")
                 .load()
-                .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
+                .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema.fields])
             )
             stream = stream.unionByName(ticks)
         writer = stream.writeStream.foreachBatch(self.process).option(

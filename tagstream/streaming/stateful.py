@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.text import BATCH_SECONDS, decode_text, hashtags
-from tagstream.operators.records import may_have_tags
 from tagstream.sinks.writers import read_by_batch, write_by_batch
-from tagstream.sources.records import RECORD_KEY, RECORD_SCHEMA
+from tagstream.sources.records import RECORD_KEY
 
 
-def distinct_stream(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Records with the fixed schema, repeated deliveries dropped across batches."""
-    stream = records.select(*RECORD_SCHEMA.fieldNames())
+def distinct_stream(records: DataFrame, dedupe: bool = True, tags: bool = True) -> DataFrame:
+    """Each record's identity, producer time and ``tags``; repeated deliveries dropped across batches.
+
+    Tags are taken first, so no post text is shuffled; jobs that need none
+    leave them out.
+    """
+    found = [hashtags(decode_text("value")).alias("tags")] if tags else []
+    stream = records.select(*RECORD_KEY, "timestamp", "timestampType", *found)
     return stream.dropDuplicates(RECORD_KEY) if dedupe else stream
 
 
@@ -31,15 +35,15 @@ def tweet_total(records: DataFrame) -> DataFrame:
 
 
 def hashtag_totals(records: DataFrame) -> DataFrame:
-    """Running count of every hashtag over all records read."""
-    tags = may_have_tags(records).select(F.explode_outer(hashtags(decode_text("value"))).alias("hashtag"))
+    """Running count of every hashtag over all records of a ``distinct_stream``."""
+    tags = records.select(F.explode_outer("tags").alias("hashtag"))
     return tags.where(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
 def event_time_counts(
     records: DataFrame, seconds: int = BATCH_SECONDS, watermark: str | None = None
 ) -> DataFrame:
-    """Hashtag uses per ``seconds`` window of the producer timestamp.
+    """Hashtag uses per ``seconds`` window of the producer time, over a ``distinct_stream``.
 
     By default there is no watermark: a record hours late still updates its
     own window, so the state keeps every window (use the RocksDB state
@@ -50,14 +54,14 @@ def event_time_counts(
     window's count restarts: the unbounded default is the exact one.
     Records whose producer set no time are left out.
     """
-    timed = may_have_tags(records).where(F.col("timestampType") != -1)
+    timed = records.where(F.col("timestampType") != -1)
     if watermark:
         timed = timed.withWatermark("timestamp", watermark)
     # Group by the window struct itself: it carries the event-time marker
     # that lets a watermark filter late rows and evict closed windows.
     tags = timed.select(
         F.window("timestamp", f"{seconds} seconds").alias("window"),
-        F.explode_outer(hashtags(decode_text("value"))).alias("hashtag"),
+        F.explode_outer("tags").alias("hashtag"),
     ).where(F.col("hashtag").isNotNull())
     counts = tags.groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "hashtag", "n")

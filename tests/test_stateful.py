@@ -79,7 +79,8 @@ def test_watermark_evicts_old_windows_from_state(spark):
 
     def state_rows(watermark, name):
         agg = stateful.event_time_counts(
-            stream_records(spark, folder, max_files_per_trigger=1), watermark=watermark
+            stateful.distinct_stream(stream_records(spark, folder, max_files_per_trigger=1), dedupe=False),
+            watermark=watermark,
         )
         query = stateful.start_changelog(agg, f"{base}/{name}/ck", f"{base}/{name}/out", available_now=True, rocksdb=True)
         query.awaitTermination()
