@@ -161,6 +161,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Keep the documents whose text is in a language, with ``lang`` set where it was null."""
-    kept = with_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Keep the documents whose text is in a language, with ``lang`` set where it was null.
+
+    Without labelled texts to learn from, ``lang`` stays as it is.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(_has_letter())
+    kept = with_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

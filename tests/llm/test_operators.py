@@ -156,6 +156,13 @@ def test_languages_are_told_apart(spark, empty):
     assert language_id.learn_languages(empty) is None
 
 
+def test_texts_without_any_label_are_kept(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.in_known_language(unlabelled)
+    assert kept.columns == docs.columns
+    assert kept.count() == unlabelled.where(F.col("text").rlike("[a-zA-Z]")).count() > 20
+
+
 def test_fingerprints(spark, docs, empty):
     text = F.col("text")
     signed = docs.withColumn("found", spotsigs.signatures(text))
