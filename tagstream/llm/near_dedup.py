@@ -11,9 +11,12 @@ groups of such texts.
    point that falls to it below ``w``. Two signatures agree in a component
    with probability equal to the weighted Jaccard similarity.
 2. Equal texts are merged, and texts sharing a band of six components meet.
+   Within a band each text is compared with one leader, never with every
    Within a band each text is compared with one leader, never with every
    other. Texts still in different classes are then compared with 32 other
-   leaders of the band, in rounds, until a round finds no new link.
+   leaders of the band, in rounds, until a round finds no new link. Texts of
+   bands with more members, still in different classes, are joined on their
+   rarest shingles, which misses no near duplicates.
 3. Each candidate pair is checked on its full shingle multisets.
 """
 
@@ -162,6 +165,47 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
         edges = work.store(small.union(least).distinct(), "edges")
 
 
+def _prefix_rows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest items of each set, as many as it can lack and still be alike to another, and one."""
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            own = batch.slice(first, 256)
+            sizes = own["weight"].to_numpy()
+            items = own["items"].flatten().to_numpy()
+            row = np.repeat(np.arange(len(own)), sizes)
+            order = np.lexsort((items, common[items & (len(common) - 1)], row))
+            place = np.arange(len(items)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            early = place <= (1 - SIMILARITY) * sizes[row] + 1e-6
+            at = pa.array(row[early])
+            yield pa.RecordBatch.from_arrays([pa.array(items[order][early]), pa.array(place[early]), own["text_key"].take(at), own["label"].take(at), own["weight"].take(at)], ["item", "place", "text_key", "label", "weight"])
+
+
+def rare_item_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets (text_key, label, weight, items) of different labels; all near duplicates are among them.
+
+    Items are put in one order, rarest first. Two sets alike enough have their
+    first common item so early in both that the rest can still hold the
+    overlap they need, and their sizes differ by a quarter at most. An item
+    that many sets share comes late, so it seldom brings any together.
+    """
+    cells = 1 << 20
+    counted = sets.select(F.explode("items").alias("item")).groupBy(F.col("item").bitwiseAND(F.lit(cells - 1)).alias("cell")).count()
+    counted = counted.toPandas()
+    common = np.zeros(cells, np.int64)
+    common[counted["cell"]] = counted["count"]
+    rare = sets.select("text_key", "label", "weight", "items").mapInArrow(lambda batches: _prefix_rows(batches, common), "item int, place long, text_key binary, label binary, weight long")
+    rare = rare.withColumn("size_class", F.floor(F.log("weight") / F.log(F.lit(1 / SIMILARITY))))
+    need = SIMILARITY / (1 + SIMILARITY)
+    long = rare.select("item", "size_class", F.struct("text_key", "label", "weight", "place").alias("x"))
+    short = rare.where(F.col("weight") - F.col("place") >= 2 * need * F.col("weight") - 1e-6)
+    short = short.select("item", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("size_class"), F.struct("text_key", "label", "weight", "place").alias("y"))
+    ordered = F.struct("y.weight", "y.text_key") < F.struct("x.weight", "x.text_key")
+    rest = F.least(F.col("x.weight") - F.col("x.place"), F.col("y.weight") - F.col("y.place"))
+    enough = rest >= need * (F.col("x.weight") + F.col("y.weight")) - 1e-6
+    pairs = long.join(short, ["item", "size_class"]).where(ordered & enough & (F.col("x.label") != F.col("y.label")))
+    return pairs.select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct()
+
+
 def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Signatures (doc_id, text_key, weight, bands) of all rows, and (text_key, label) of texts with near duplicates.
 
@@ -182,28 +226,40 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     items = docs.join(involved, same, "left_semi").select("text_key", "text").mapInArrow(_shingle_sets, "text_key binary, items array<int>")
     items = work.store(items.dropDuplicates(["text_key"]), "shingles")
 
+    def compare(pairs: DataFrame) -> DataFrame:
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        one, two = (items.select(F.col("text_key").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
+        overlap = F.size(F.array_intersect("a_items", "b_items"))
+        both = F.size("a_items") + F.size("b_items")
+        return work.store(pairs.join(one, "a").join(two, "b").select("a", "b", (overlap >= SIMILARITY * (both - overlap)).alias("near")), "pairs")
+
     labels = tried = links = None
     for turn in count():
         here = members.select("bucket", "text_key", "weight")
         here = here.withColumn("label", F.col("text_key")) if labels is None else here.join(labels, here["text_key"] == labels["node"], "left").select("bucket", "text_key", "weight", F.coalesce("label", "text_key").alias("label"))
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", "bucket", F.lit(turn)), "text_key")
         leaders = here.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= (LEADERS if turn else 1))
         leaders = leaders.select("bucket", F.struct("text_key", "weight", "label").alias("leader"))
         alike = F.least("weight", "leader.weight") >= SIMILARITY * F.greatest("weight", "leader.weight")
         pairs = here.join(leaders, "bucket").where((F.col("label") != F.col("leader.label")) & alike)
-        pairs = pairs.select(F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        one, two = (items.select(F.col("text_key").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
-        overlap = F.size(F.array_intersect("a_items", "b_items"))
-        both = F.size("a_items") + F.size("b_items")
-        pairs = work.store(pairs.join(one, "a").join(two, "b").select("a", "b", (overlap >= SIMILARITY * (both - overlap)).alias("near")), "pairs")
+        pairs = compare(pairs.select(F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")).distinct())
         found = pairs.where("near").select("a", "b")
-        if found.isEmpty():
-            return signed, labels if labels is not None else spark.createDataFrame([], "node binary, label binary")
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        links = found if links is None else links.union(found)
-        labels = components(links, work)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links, work)
+        elif turn:
+            break
+
+    # The last round compared all texts of smaller bands with each other.
+    crowded = here.groupBy("bucket").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("size") > LEADERS) & (F.col("low") != F.col("high")))
+    left = work.store(here.join(crowded, "bucket", "left_semi").select("text_key", "label", "weight").distinct(), "crowded")
+    if not left.isEmpty():
+        found = compare(rare_item_pairs(left.join(items, "text_key"))).where("near").select("a", "b")
+        if not found.isEmpty():
+            labels = components(found if links is None else links.union(found), work)
+    return signed, labels if labels is not None else spark.createDataFrame([], "node binary, label binary")
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
