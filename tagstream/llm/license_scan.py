@@ -1,95 +1,133 @@
-"""Licences of source files: notices matched to templates, then inherited from directories.
+"""Licences of source files: texts and notices recognised, then inherited from directories.
 
-A line that speaks of licences or rights is compared with the templates by the
-cosine of their TF-IDF word vectors. A file without a notice of its own takes
-the licence found in the licence file of its nearest ancestor directory.
+A file that speaks of licences or rights is compared as a whole with the full
+licence texts, by the cosine between a text's word triples and those of them
+that the file has, and searched for the usual short notices. A file without a
+notice of its own takes the licence found in the licence file of its nearest
+ancestor directory.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices by SPDX identifier; "Proprietary" is a reservation of all rights.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "Proprietary": "All rights reserved",
+# Short notices by SPDX identifier, as patterns over lower-case words and numbers.
+NOTICES = {
+    "Apache-2.0": r"apache (?:software )?(?:license )?(?:version |v )?2(?:\.0)?(?!\.)",
+    "MIT": r"mit license|license (?:identifier )?mit|(?:licensed|released|distributed) under (?:the )?(?:terms of the )?mit",
+    "BSD-2-Clause": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": r"bsd 3 clause|3 clause bsd|bsd (?:style )?license",
+    "MPL-2.0": r"(?:mozilla public license|mpl) (?:version |v )?2(?:\.0)?(?!\.)",
 }
-LEAST_COSINE = 0.75
-LICENSE_FILES = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
-NOTICE = r"(?i)licen[cs]e|copyright|rights reserved"
+_GNU = re.compile(
+    r"\b(?:version (?P<before>\d(?:\.\d)?) of the )?(?:gnu )?(?:(?P<kind>affero|lesser|library) )?(?:general public license|(?P<short>[al]?)gplv?)\b"
+    r"(?: as published by the free software foundation)?(?: either)?(?: [al]?gpl)?(?:(?: v| version)? (?P<after>\d(?:\.\d)?)\b)?"
+)
+_CREATIVE = re.compile(r"\b(?:cc by|attribution)(?P<terms>(?: (?:nc|sa|nd|non ?commercial|share ?alike|no ?derivatives))*) (?P<version>\d\.\d)\b")
+_TERMS = {"noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd"}
+_NOTICES = {name: re.compile(rf"\b(?:{pattern})\b") for name, pattern in NOTICES.items()}
+RESERVED = "Proprietary"  # all rights reserved, and no licence given
+UNKNOWN = "unknown"
+LEAST_COSINE = 0.9
+_CODE = r"(?!.*\.(?:py|js|ts|jsx|tsx|c|h|cc|cpp|hpp|cs|go|rs|rb|java|kt|scala|php|sh|sql|json|ya?ml|toml|xml|css)$)"
+LICENSE_FILES = rf"(?i)^{_CODE}(licen[cs]e|copying|copyright|notice)([._-].*)?$"
+# These promise a licence; files of the other names may only list authors.
+LICENSE_TEXTS = rf"(?i)^{_CODE}(licen[cs]e|copying)([._-].*)?$"
+NOTICE = r"(?i)licen[cs]|copyright|rights\W+reserved|gpl|\bmpl\b|\bbsd\b|\bmit\b|apache|cc.by|attribution"
 _TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)?")
 
 
-def _terms(text: str) -> Counter:
-    return Counter(_TERM.findall(text.lower()))
+def license_texts() -> dict[str, str]:
+    """Full licence texts by SPDX identifier."""
+    return {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 
 
-class TemplateIndex:
-    """Sparse TF-IDF vectors of the templates; a term in every notice weighs least."""
+def _terms(text: str) -> list[str]:
+    return _TERM.findall(text.lower().replace("licence", "license"))
 
-    def __init__(self, templates: dict[str, str]):
-        found = {name: _terms(text) for name, text in templates.items()}
-        frequency = Counter(term for terms in found.values() for term in terms)
-        self._idf = {term: math.log((1 + len(found)) / n) for term, n in frequency.items()}
-        self._vectors = {name: self._unit(terms) for name, terms in found.items()}
 
-    def _unit(self, terms: Counter) -> dict[str, float]:
-        vector = {term: n * self._idf.get(term, 0.0) for term, n in terms.items()}
-        length = math.sqrt(sum(x * x for x in vector.values())) or 1.0
-        return {term: x / length for term, x in vector.items()}
+def _triples(terms: list[str]) -> set[tuple[str, ...]]:
+    return set(zip(terms, terms[1:], terms[2:]))
 
-    def best(self, lines: list[str]) -> tuple[str | None, float]:
-        """The template most like any of some lines, and the cosine; ties go to the first name."""
-        found = (None, 0.0)
-        for line in set(lines):
-            vector = self._unit(_terms(line))
-            for name, template in self._vectors.items():
-                cosine = sum(x * vector.get(term, 0.0) for term, x in template.items())
-                found = max(found, (name, round(cosine, 9)), key=lambda x: (x[1], [-ord(c) for c in x[0] or ""]))
-        return found
 
+def named_license(words: str) -> str | None:
+    """The licence that a notice names first; one with a version goes before one without."""
+    found = [(False, m.start(), name) for name, pattern in _NOTICES.items() if (m := pattern.search(words))]
+    for m in _GNU.finditer(words):
+        kind = m["short"] or {"affero": "a", "lesser": "l", "library": "l"}.get(m["kind"], "")
+        version = m["before"] or m["after"]
+        # Without a version, any that was ever published may be chosen.
+        name = f"{float(version):.1f}" if version else {"a": "1.0", "l": "2.0", "": "1.0"}[kind] + "-or-later"
+        found.append((not version, m.start(), f"{kind.upper()}GPL-{name}"))
+    for m in _CREATIVE.finditer(words):
+        terms = re.sub(r"non commercial|share alike|no derivatives", lambda x: x[0].replace(" ", ""), m["terms"]).split()
+        found.append((False, m.start(), "-".join(["CC-BY", *(_TERMS.get(x, x).upper() for x in terms), m["version"]])))
+    if found:
+        return min(found)[2]
+    return RESERVED if "all rights reserved" in words else None
 
-def own_licenses(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """(doc_id, path, license, cosine) by the notices in each file itself; null below the least cosine."""
-    index = TemplateIndex(templates or TEMPLATES)
+
+class LicenseIndex:
+    """Word triples of full licence texts."""
+
+    def __init__(self, texts: dict[str, str]):
+        self._texts = {name: _triples(_terms(text)) for name, text in texts.items()}
+
+    def best(self, text: str) -> tuple[str | None, float]:
+        """The licence of a file and its cosine; a short notice counts as 1.
+
+        Of several full texts, the one with most triples found and fewest missing counts.
+        """
+        terms = _terms(text)
+        own, found, nearest = _triples(terms), [], 0.0
+        for name, triples in self._texts.items():
+            shared = len(triples & own)
+            cosine = round(math.sqrt(shared / max(1, len(triples))), 9)
+            nearest = max(nearest, cosine)
+            if cosine >= LEAST_COSINE:
+                found.append((2 * shared - len(triples), name, cosine))
+        if found:
+            return max(found)[1:]
+        name = named_license(" ".join(terms))
+        return name, 1.0 if name else nearest
+
+
+def own_licenses(files: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
+    """(doc_id, path, license, cosine) by the text of each file itself; the licence is null if none is recognised."""
+    index = LicenseIndex(texts or license_texts())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [index.best(lines or []) for lines in batch["notices"].to_pylist()]
-            names = [name if cosine >= LEAST_COSINE else None for name, cosine in best]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["path"], pa.array(names, pa.string()), pa.array([x for _, x in best], pa.float64())], ["doc_id", "path", "license", "cosine"])
+            best = [index.best(text) if text else (None, 0.0) for text in batch["text"].to_pylist()]
+            names, cosines = [name for name, _ in best], [x for _, x in best]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["path"], pa.array(names, pa.string()), pa.array(cosines, pa.float64())], ["doc_id", "path", "license", "cosine"])
 
-    notices = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    return files.select("doc_id", "path", notices.alias("notices")).mapInArrow(run, "doc_id long, path string, license string, cosine double")
+    speaking = F.when(F.col("text").rlike(NOTICE), F.col("text"))
+    return files.select("doc_id", "path", speaking.alias("text")).mapInArrow(run, "doc_id long, path string, license string, cosine double")
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def scan_licenses(files: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
     """The licence of every file (doc_id, path, text): doc_id, path, license, cosine, found_in.
 
     ``found_in`` is the path of the file that names the licence: the file
     itself, or the licence file of the nearest ancestor directory. Both are
     null where neither has one, as for files without a path or text. Of
     several licence files in a directory the clearest counts, then the least path.
+    A licence file that isn't recognised is ``unknown``, and so are the files
+    that take their licence from it.
     """
-    own = own_licenses(files, templates)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     name = F.regexp_extract("path", "[^/]*$", 0)
-    best = F.max_by(F.struct("license", "cosine", "path"), F.struct("cosine", F.transform(F.split("path", ""), lambda x: -F.ascii(x))))
+    unknown = F.col("license").isNull() & name.rlike(LICENSE_TEXTS)
+    own = own_licenses(files, texts).withColumn("license", F.when(unknown, UNKNOWN).otherwise(F.col("license")))
+    best = F.max_by(F.struct("license", "cosine", "path"), F.struct(F.col("license") != UNKNOWN, "cosine", F.transform(F.split("path", ""), lambda x: -F.ascii(x))))
     folders = own.where(F.col("license").isNotNull() & name.rlike(LICENSE_FILES)).groupBy(folder.alias("folder")).agg(best.alias("given"))
 
     # Directories, not files, look for their ancestors, so the path join is small.

@@ -120,6 +120,36 @@ def test_licenses_are_found_and_inherited(spark):
     assert got == {1: ("MIT", "a/LICENSE"), 2: ("Apache-2.0", "a/b/LICENSE.txt"), 3: ("Apache-2.0", "a/b/LICENSE.txt"), 4: (None, None), 5: ("Proprietary", "a/e.py"), 6: (None, None), 7: ("MIT", "a/LICENSE"), 8: (None, None)}
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("MIT License", "MIT"),
+        ("# SPDX-License-Identifier: MIT", "MIT"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "GPL-3.0"),
+        ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        ("/* you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or", "GPL-2.0"),
+        ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Copyright 2020 A. All rights\n# reserved.", "Proprietary"),
+        ("a driving licence was shown", None),
+    ],
+)
+def test_short_license_notices(text, name):
+    assert license_scan.LicenseIndex({}).best(text)[0] == name
+
+
+def test_full_license_texts_are_recognised_in_any_layout():
+    texts = license_scan.license_texts()
+    index = license_scan.LicenseIndex(texts)
+    for name, text in texts.items():
+        assert index.best("Copyright 2020 A. All rights reserved.\n" + re.sub("(?m)^", " * ", text))[0] == name
+
+
+def test_unrecognised_license_file_stops_inheritance(spark):
+    files = [(1, "LICENSE", "MIT License"), (2, "lib/LICENSE", "Ask Ann before any use."), (3, "lib/a/b.py", "code"), (4, "c.py", "code"), (5, "doc/license.py", "code"), (6, "doc/NOTICE", "By Ann")]
+    got = {r.doc_id: (r.license, r.found_in) for r in license_scan.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert got == {1: ("MIT", "LICENSE"), 2: ("unknown", "lib/LICENSE"), 3: ("unknown", "lib/LICENSE"), 4: ("MIT", "LICENSE"), 5: ("MIT", "LICENSE"), 6: ("MIT", "LICENSE")}
+
+
 def test_mix_reaches_targets(spark, empty):
     made = [(k, prose(k, 5 + k % 40), "en", f"s{k % 3}" if k % 10 else None, 1, "x") for k in range(3000)]
     docs = spark.createDataFrame(made, DOCS)
