@@ -2,10 +2,10 @@
 
 Common words are spread evenly over running text but rare in headlines, menus
 and lists. Each of them anchors a signature, the chain of the next three
-content words, and a text's fingerprint is its set of signatures. Fingerprints
-are compared by Jaccard similarity. Sets of very different sizes can't be
-alike, so they are dealt into classes of size and a comparison that the sizes
-rule out is skipped. Only built-in DataFrame functions are used.
+content words, and a text's fingerprint is its set of signatures. In a text with
+hardly any common word, such as one in another language, a signature starts at
+every word, so that all of it counts. Fingerprints are compared by Jaccard
+similarity. Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ dans des du est et la le les pour que qui sur un une
 como con de del el en las los no para por se su y
 """.split()
 CHAIN = 3
-LEAST_LIKENESS = 0.02
+FEW_ANCHORS = 0.1  # of the content words; running text in the languages above has several times as many
 NEIGHBOURS = 2048
 _MARK = "\x01"
 
@@ -32,11 +32,16 @@ def signatures(text: Column) -> Column:
     """The set of a text's signatures, as sorted 32-bit hashes.
 
     The start of a text is an anchor too, so every text has a signature; near
-    the end, chains have fewer words.
+    the end, chains have fewer words. Where anchors are few, every word starts
+    a chain.
     """
     words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
     marked = F.array_join(F.transform(words, lambda word: F.when(word.isin(ANCHORS), _MARK).otherwise(word)), " ")
     glued = F.regexp_replace(F.concat(F.lit(f"{_MARK} "), marked), rf"{_MARK}(?: {_MARK})* ", _MARK)
+    occurrences = lambda t, char: F.length(t) - F.length(F.translate(t, char, ""))
+    few = lambda t: occurrences(t, _MARK) - 1 < FEW_ANCHORS * (occurrences(t, " ") + 1)
+    every = lambda t: F.regexp_replace(t, f" {_MARK}?", f" {_MARK}")
+    glued = F.transform(F.array(glued), lambda t: F.when(few(t), every(t)).otherwise(t))[0]  # t is computed once
     chains = F.regexp_extract_all(glued, F.lit(rf"{_MARK}(?=([^ ]*(?: [^ ]+){{0,{CHAIN - 1}}}))"), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
 
@@ -46,12 +51,10 @@ def size_class(found: Column) -> Column:
     return F.floor(F.log2(F.size(found).cast("double"))).cast("int")
 
 
-def likeness(one: Column, other: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets; 0 if their sizes alone keep it below ``least``."""
+def likeness(one: Column, other: Column) -> Column:
+    """Jaccard similarity of two signature sets."""
     shared = F.size(F.array_intersect(one, other))
-    exact = shared / (F.size(one) + F.size(other) - shared)
-    ruled_out = F.least(F.size(one), F.size(other)) < least * F.greatest(F.size(one), F.size(other))
-    return F.when(ruled_out, 0.0).otherwise(exact)
+    return shared / (F.size(one) + F.size(other) - shared)
 
 
 def fingerprint(found: Column) -> Column:

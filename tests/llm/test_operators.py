@@ -224,6 +224,19 @@ def test_fingerprints(spark, docs, empty):
     assert spotsigs.with_next(empty.select("doc_id", "text")).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    start = "ba ko mi ru te"
+    asked = spark.createDataFrame([(f"{start} {prose(1, 50)}", f"{start} {prose(2, 50)}", f"{start} {prose(1, 50)} so")], "one string, other string, edited string")
+    one, other, edited = (spotsigs.signatures(F.col(name)) for name in asked.columns)
+    unlike, alike = asked.select(spotsigs.likeness(one, other), spotsigs.likeness(one, edited)).first()
+    assert 0 < unlike < 0.1 and 0.8 < alike < 1
+
+
+def test_likeness_is_exact_for_very_different_sizes(spark):
+    sets = spark.range(1).select(F.array(F.lit(0)).alias("one"), F.sequence(F.lit(0), F.lit(99)).alias("other"))
+    assert sets.select(spotsigs.likeness(F.col("one"), F.col("other"))).first()[0] == 0.01
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     folder = str(tmp_path / "ids")
     path = tokenizer_path(token_files.TOKENIZER)
