@@ -11,33 +11,30 @@ groups of such texts.
    point that falls to it below ``w``. Two signatures agree in a component
    with probability equal to the weighted Jaccard similarity.
 2. Equal texts are merged, and texts sharing a band of six components meet.
-   Within a band each text is compared with one leader, never with every
-   Within a band each text is compared with one leader, never with every
-   other. Texts still in different classes are then compared with 32 other
-   leaders of the band, in rounds, until a round finds no new link. Texts of
-   bands with more members, still in different classes, are joined on their
-   rarest shingles, which misses no near duplicates.
-3. Each candidate pair is checked on its full shingle multisets.
+   In each band the text that shares most bands with others is compared with the
+   rest; what this leaves open among the others follows from their differences
+   to it (``set_groups``). No near duplicates within a band are missed, and pairs
+   are never listed.
+3. All comparisons are made on the full shingle multisets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.llm.set_groups import linked_sets
 from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import Words, mix, split_words, text_blocks, unit
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+PERCENT = 80
 BANDS = 24
 BAND_SIZE = 6
-LEADERS = 32
 
 _ODD = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F)]
 
@@ -137,136 +134,44 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             values = (mix(np.repeat(code, times) + (nth.astype(np.uint64) << np.uint64(32))) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             sizes = np.bincount(row, weights=times, minlength=len(block)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["text_key"].slice(block.first, len(block)), _lists(values, sizes)], ["text_key", "items"])
+            yield pa.RecordBatch.from_arrays([batch["node"].slice(block.first, len(block)), _lists(values, sizes)], ["node", "items"])
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
 
 
-def components(links: DataFrame, work: Workspace) -> DataFrame:
-    """Connected groups of an undirected graph: (node, label), the label being its least node.
-
-    Large-star and small-star steps turn every group into a star around its
-    least node; each round is written, so lineage stays short.
-    """
-    edges = work.store(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "edges")
-    before = None
-    while True:
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(edges.select("v", "v").distinct())
-        before = mark
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = work.store(small.union(least).distinct(), "edges")
-
-
-def _prefix_rows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest items of each set, as many as it can lack and still be alike to another, and one."""
-    for batch in batches:
-        for first in range(0, len(batch), 256):
-            own = batch.slice(first, 256)
-            sizes = own["weight"].to_numpy()
-            items = own["items"].flatten().to_numpy()
-            row = np.repeat(np.arange(len(own)), sizes)
-            order = np.lexsort((items, common[items & (len(common) - 1)], row))
-            place = np.arange(len(items)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            early = place <= (1 - SIMILARITY) * sizes[row] + 1e-6
-            at = pa.array(row[early])
-            yield pa.RecordBatch.from_arrays([pa.array(items[order][early]), pa.array(place[early]), own["text_key"].take(at), own["label"].take(at), own["weight"].take(at)], ["item", "place", "text_key", "label", "weight"])
-
-
-def rare_item_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets (text_key, label, weight, items) of different labels; all near duplicates are among them.
-
-    Items are put in one order, rarest first. Two sets alike enough have their
-    first common item so early in both that the rest can still hold the
-    overlap they need, and their sizes differ by a quarter at most. An item
-    that many sets share comes late, so it seldom brings any together.
-    """
-    cells = 1 << 20
-    counted = sets.select(F.explode("items").alias("item")).groupBy(F.col("item").bitwiseAND(F.lit(cells - 1)).alias("cell")).count()
-    counted = counted.toPandas()
-    common = np.zeros(cells, np.int64)
-    common[counted["cell"]] = counted["count"]
-    rare = sets.select("text_key", "label", "weight", "items").mapInArrow(lambda batches: _prefix_rows(batches, common), "item int, place long, text_key binary, label binary, weight long")
-    rare = rare.withColumn("size_class", F.floor(F.log("weight") / F.log(F.lit(1 / SIMILARITY))))
-    need = SIMILARITY / (1 + SIMILARITY)
-    long = rare.select("item", "size_class", F.struct("text_key", "label", "weight", "place").alias("x"))
-    short = rare.where(F.col("weight") - F.col("place") >= 2 * need * F.col("weight") - 1e-6)
-    short = short.select("item", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("size_class"), F.struct("text_key", "label", "weight", "place").alias("y"))
-    ordered = F.struct("y.weight", "y.text_key") < F.struct("x.weight", "x.text_key")
-    rest = F.least(F.col("x.weight") - F.col("x.place"), F.col("y.weight") - F.col("y.place"))
-    enough = rest >= need * (F.col("x.weight") + F.col("y.weight")) - 1e-6
-    pairs = long.join(short, ["item", "size_class"]).where(ordered & enough & (F.col("x.label") != F.col("y.label")))
-    return pairs.select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct()
-
-
 def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signatures (doc_id, text_key, weight, bands) of all rows, and (text_key, label) of texts with near duplicates.
+    """Signatures (doc_id, text_key, weight, bands) of all rows, and each text with its class.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null
-    ids and repeated rows are fine, since texts are told apart by their key.
+    The texts have text_key, least_id (the least doc_id with the text) and label,
+    which near duplicates have in common. ``docs`` needs ``doc_id`` and ``text``;
+    other columns are ignored. Null ids and repeated rows are fine, since texts are
+    told apart by their key.
     """
-    spark = docs.sparkSession
-    work = Workspace(spark, "near-dedup")
+    work = Workspace(docs.sparkSession, "near-dedup")
     docs = _with_key(docs)
     signed = work.store(docs.mapInArrow(_sign, "doc_id long, text_key binary, weight long, bands array<long>"), "signatures")
+    texts = signed.where("weight > 0").groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.any_value("bands").alias("bands"))
+    texts = work.store(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
+
+    members = texts.select("node", F.explode("bands").alias("bucket"))
+    members = work.store(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"), "shared-bands")
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    leaders = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("leader"))
+    pairs = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket")
+    pairs = work.store(pairs.where("node <> leader").select("leader", "node").distinct(), "pairs")
 
-    texts = signed.where("weight > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands"))
-    members = work.store(texts.select("text_key", "doc_id", "weight", F.explode("bands").alias("bucket")), "bands")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = work.store(members.join(shared, "bucket"), "shared-bands")
-    involved = members.select("text_key", F.col("doc_id").alias("own_id")).distinct()
-    same = (docs["text_key"] == involved["text_key"]) & docs["doc_id"].eqNullSafe(involved["own_id"])
-    items = docs.join(involved, same, "left_semi").select("text_key", "text").mapInArrow(_shingle_sets, "text_key binary, items array<int>")
-    items = work.store(items.dropDuplicates(["text_key"]), "shingles")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        one, two = (items.select(F.col("text_key").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
-        overlap = F.size(F.array_intersect("a_items", "b_items"))
-        both = F.size("a_items") + F.size("b_items")
-        return work.store(pairs.join(one, "a").join(two, "b").select("a", "b", (overlap >= SIMILARITY * (both - overlap)).alias("near")), "pairs")
-
-    labels = tried = links = None
-    for turn in count():
-        here = members.select("bucket", "text_key", "weight")
-        here = here.withColumn("label", F.col("text_key")) if labels is None else here.join(labels, here["text_key"] == labels["node"], "left").select("bucket", "text_key", "weight", F.coalesce("label", "text_key").alias("label"))
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", "bucket", F.lit(turn)), "text_key")
-        leaders = here.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= (LEADERS if turn else 1))
-        leaders = leaders.select("bucket", F.struct("text_key", "weight", "label").alias("leader"))
-        alike = F.least("weight", "leader.weight") >= SIMILARITY * F.greatest("weight", "leader.weight")
-        pairs = here.join(leaders, "bucket").where((F.col("label") != F.col("leader.label")) & alike)
-        pairs = compare(pairs.select(F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")).distinct())
-        found = pairs.where("near").select("a", "b")
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links, work)
-        elif turn:
-            break
-
-    # The last round compared all texts of smaller bands with each other.
-    crowded = here.groupBy("bucket").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("size") > LEADERS) & (F.col("low") != F.col("high")))
-    left = work.store(here.join(crowded, "bucket", "left_semi").select("text_key", "label", "weight").distinct(), "crowded")
-    if not left.isEmpty():
-        found = compare(rare_item_pairs(left.join(items, "text_key"))).where("near").select("a", "b")
-        if not found.isEmpty():
-            labels = components(found if links is None else links.union(found), work)
-    return signed, labels if labels is not None else spark.createDataFrame([], "node binary, label binary")
+    involved = texts.join(members.select("node").distinct(), "node").select("node", F.col("text_key").alias("_key"), "least_id")
+    same = (docs["text_key"] == involved["_key"]) & docs["doc_id"].eqNullSafe(involved["least_id"])
+    items = docs.join(involved, same).select("node", "text").mapInArrow(_shingle_sets, "node long, items array<int>")
+    labels = linked_sets(pairs, work.store(items.dropDuplicates(["node"]), "shingles"), PERCENT, work)
+    return signed, texts.join(labels, "node", "left").select("text_key", "least_id", F.coalesce("label", "node").alias("label"))
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The signatures, and for each text its class and whether it stands for the class."""
-    signed, labels = near_duplicate_texts(docs)
-    texts = signed.where("weight > 0").groupBy("text_key").agg(F.min("doc_id").alias("least_id"))
-    texts = texts.join(labels, texts["text_key"] == labels["node"], "left").select("text_key", "least_id", F.coalesce("label", "text_key").alias("label"))
+    signed, texts = near_duplicate_texts(docs)
     first = texts.groupBy("label").agg(F.min(F.struct(F.col("least_id").isNull(), "least_id", "text_key")).alias("first"))
     return signed, texts.join(first, "label").select("text_key", "least_id", F.col("first.least_id").alias("class_id"), (F.col("first.text_key") == F.col("text_key")).alias("keeper"))
 

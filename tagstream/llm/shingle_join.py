@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.near_dedup import components
+from tagstream.llm.set_groups import least_overlap, linked_sets
 from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
 
@@ -35,7 +35,6 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 _CELLS = 1 << 18
 _SIZE_STEP = 0.84  # a little below the least ratio of sizes, so rounding can't part two similar sets
-_QUERIES, _MEMBERS = 1024, 4096
 
 _FACTORS = [np.uint64(x) for x in (0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -93,65 +92,6 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["node"].slice(block.first, len(block)), _lists(shingle_sets(block))], ["node", "items"])
 
 
-def least_overlap(one, two):
-    """Common shingles that sets of these sizes need, as a whole number: works on columns and on arrays."""
-    return (PERCENT * (one + two) + 99 + PERCENT) // (100 + PERCENT) if isinstance(one, np.ndarray) else F.ceil(PERCENT * (one + two) / (100 + PERCENT))
-
-
-def _groups(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Connected groups of a two-sided graph given as a matrix: numbers of rows and of columns."""
-    left = linked.any(axis=1)
-    while left.any():
-        rows, size = np.arange(len(left)) == left.argmax(), 0
-        while rows.sum() > size:
-            size = rows.sum()
-            columns = linked[rows].any(axis=0)
-            rows = linked[:, columns].any(axis=1)
-        left &= ~rows
-        yield np.flatnonzero(rows), np.flatnonzero(columns)
-
-
-def answers_from_differences(whole: int, query_sets: list[tuple[np.ndarray, int]], member_sets: list[tuple[np.ndarray, int]], sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Which queries are similar to which members, from their differences to one set of ``whole`` shingles.
-
-    Each side lists differences (shingles on one side only) with the number of
-    those that the set itself has and the other lacks.
-    """
-    lacks = [np.array([n for _, n in side], np.int64) for side in (query_sets, member_sets)]
-    adds = [np.array([len(d) for d, _ in side], np.int64) - n for side, n in zip((query_sets, member_sets), lacks, strict=True)]
-    need = least_overlap(sizes[0][:, None], sizes[1])
-    most = whole - np.maximum(lacks[0][:, None], lacks[1]) + np.minimum(adds[0][:, None], adds[1])
-    if not (most >= need).any():
-        return most >= need
-    flat = [np.concatenate([d for d, _ in side]) for side in (query_sets, member_sets)]
-    row = [np.repeat(np.arange(len(side)), [len(d) for d, _ in side]) for side in (query_sets, member_sets)]
-    order = [np.argsort(f, kind="stable") for f in flat]
-    flat, row = [f[o] for f, o in zip(flat, order, strict=True)], [r[o] for r, o in zip(row, order, strict=True)]
-    both = np.intersect1d(*flat)
-    spans = [[np.searchsorted(f, both, side=s) for s in ("left", "right")] for f in flat]
-    overlap = whole - lacks[0][:, None] - lacks[1]
-    for a, b, c, d in np.stack([*spans[0], *spans[1]], axis=1).tolist():
-        overlap[row[0][a:b, None], row[1][c:d]] += 1
-    return overlap >= need
-
-
-def _derive(rows: pa.Table) -> pa.Table:
-    """Links among sets that were all compared with the same set, one link for each text of a group."""
-    node, size, whole = rows["node"].to_numpy(), rows["size"].to_numpy(), rows["whole"][0].as_py()
-    asks = rows["asks"].to_numpy()
-    lacks, adds = (rows[c].combine_chunks() for c in ("lacks", "adds"))
-    sets = [(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]), len(x)) for x, y in zip(lacks, adds, strict=True)]
-    query, member = np.flatnonzero(asks), np.flatnonzero(~asks)
-    a, b = [], []
-    if len(query) and len(member):
-        linked = answers_from_differences(whole, [sets[i] for i in query], [sets[i] for i in member], (size[query], size[member]))
-        for some, others in _groups(linked):
-            group = np.unique(np.concatenate([node[query[some]], node[member[others]]]))
-            a += [group[0]] * (len(group) - 1)
-            b += group[1:].tolist()
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-
 def _blocks(texts: DataFrame, work: Workspace) -> DataFrame:
     """Pairs (leader, node): the sets of every index block with the one they are compared with."""
     index = texts.select("node", "size", F.posexplode("early").alias("place", "item"))
@@ -162,7 +102,7 @@ def _blocks(texts: DataFrame, work: Workspace) -> DataFrame:
     step = F.floor(-F.log("size") / F.log(F.lit(_SIZE_STEP)))
     # A block holds the sets of one size step, as shorter partners, and those of the next as longer ones.
     index = index.join(weight, "node").withColumn("step", F.explode(F.array(step, step - 1)))
-    early = F.col("size") - F.col("place") >= least_overlap(F.col("size"), F.col("size"))
+    early = F.col("size") - F.col("place") >= least_overlap(F.col("size"), F.col("size"), PERCENT)
     block = index.groupBy("item", "step").agg(
         F.min(F.when(early & (step == F.col("step")), F.col("size"))).alias("shortest"),
         F.max(F.struct("shared", "node")).alias("leader"),
@@ -173,13 +113,6 @@ def _blocks(texts: DataFrame, work: Workspace) -> DataFrame:
     return index.drop("length").join(block, ["item", "step"]).where(meets & (F.col("node") != F.col("leader"))).select("leader", "node").distinct()
 
 
-def _spread(df: DataFrame, key: str, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``share`` to both sides of a join on ``key``: the pairs of a key with many are dealt to several tasks."""
-    shares = pairs.groupBy(key).agg(F.ceil(F.count("*") / F.lit(_MEMBERS)).cast("int").alias("shares"))
-    copied = df.join(shares, key).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
-    return copied, pairs.join(shares, key).withColumn("share", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int")).drop("shares")
-
-
 def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sets (doc_id, text_key, size) of all rows, (node, text_key) of all texts, and (node, label) of linked ones."""
     spark = docs.sparkSession
@@ -198,29 +131,7 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     items = docs.join(involved, "text_key").select("node", "text").mapInArrow(_whole_sets, "node long, items array<long>")
     items = work.store(items.dropDuplicates(["node"]), "sets")
 
-    leaders, members = _spread(items.select(F.col("node").alias("leader"), F.col("items").alias("whole")), "leader", pairs)
-    compared = members.join(leaders, ["leader", "share"]).join(items, "node")
-    compared = compared.select(
-        "leader", "node", F.size("items").cast("long").alias("size"), F.size("whole").cast("long").alias("whole"), F.array_except("whole", "items").alias("lacks"), F.array_except("items", "whole").alias("adds")
-    )
-    compared = work.store(compared, "compared")
-    similar = F.col("whole") - F.size("lacks") >= least_overlap(F.col("size"), F.col("whole"))
-    links = compared.where(similar).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    labels = components(links, work)
-
-    # A text outside its leader's group asks all others that were compared with that leader.
-    of = lambda name, key: labels.select(F.col("node").alias(key), F.col("label").alias(name))
-    known = compared.join(of("own", "node"), "node", "left").join(of("settled", "leader"), "leader", "left")
-    known = known.withColumn("asks", ~F.coalesce("own", "node").eqNullSafe(F.coalesce("settled", "leader"))).drop("own", "settled")
-    counts = known.groupBy("leader").agg(F.ceil(F.count_if("asks") / F.lit(_QUERIES)).alias("askers"), F.ceil(F.count("*") / F.lit(_MEMBERS)).alias("members"), F.count("*").alias("n"))
-    known = known.join(counts.where("askers > 0 and n > 1"), "leader")
-    deal = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts))
-    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    asking = known.where("asks").withColumn("i", deal("askers")).withColumn("j", every("members"))
-    asked = known.withColumn("asks", F.lit(False)).withColumn("i", every("askers")).withColumn("j", deal("members"))
-    derived = asking.unionByName(asked).groupBy("leader", "i", "j").applyInArrow(_derive, "a long, b long")
-    derived = work.store(derived, "derived")
-    return rows, texts, labels if derived.isEmpty() else components(links.union(derived), work)
+    return rows, texts, linked_sets(pairs, items, PERCENT, work)
 
 
 def similar_document_groups(docs: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
-def test_near_duplicates_in_crowded_bands_are_found(spark, monkeypatch):
+def test_near_duplicates_in_crowded_bands_are_found(spark):
     """All pages are nearly alike enough, so they fill the same bands; the last is just alike enough to the first."""
-    monkeypatch.setattr(near_dedup, "LEADERS", 1)
     shared = prose(500, 300)
     page = lambda k, seed: f"{shared} first{k} second{k} {prose(seed, 37)}"
     pages = [*((k, page(k, 600 + k)) for k in range(300)), (300, page(0, 1000))]
@@ -70,16 +69,6 @@ def test_near_duplicates_in_crowded_bands_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {k: k % 300 for k, _ in pages}
 
 
-def test_rare_items_bring_all_near_duplicates_together(spark):
-    pick = random.Random(8)
-    bases = [pick.sample(range(400), pick.randint(1, 60)) for _ in range(12)]
-    sets = [[x for x in base if pick.random() > 0.1] + pick.sample(range(400, 500), pick.randint(0, 4)) for base in bases for _ in range(12)]
-    made = [(bytes([k]), bytes([k]), len(items), items) for k, items in enumerate(sets) if items]
-    pairs = near_dedup.rare_item_pairs(spark.createDataFrame(made, "text_key binary, label binary, weight long, items array<int>")).collect()
-    near = {(a, b) for a, _, _, x in made for b, _, _, y in made if a < b and 5 * len({*x} & {*y}) >= 4 * len({*x} | {*y})}
-    assert len(near) > 100 and near <= {(bytes(r.a), bytes(r.b)) for r in pairs}
-
-
 def test_signatures_estimate_weighted_similarity():
     one, two = {1: 1, 2: 3, 3: 5, 4: 1}, {1: 1, 2: 1, 3: 9, 5: 2}
     row, code, weight = zip(*[(k, c, w) for k, bag in enumerate((one, two)) for c, w in bag.items()], strict=True)
