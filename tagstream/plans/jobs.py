@@ -10,7 +10,7 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.json_object import json_object_flag
@@ -25,9 +25,9 @@ from tagstream.functions.text import (
 )
 from tagstream.operators import audit, batches as B, hashtags as H, records as R, totals
 from tagstream.operators.ranking import global_rank
-from tagstream.operators.sketches import approx_distinct, heavy_hitters
+from tagstream.operators.sketches import approx_distinct, batch_sketches, distinct_in_ranges, heavy_hitters
 from tagstream.operators.windows import slot_of, slot_spine, slot_start, slot_start_of, sliding_sums
-from tagstream.plans import ledger, replay
+from tagstream.plans import backlog, ledger, replay
 from tagstream.plans.ingest import CLEAN, QUARANTINE, ingest, merge_landing, read_ingested, read_merged, write_ingest
 from tagstream.plans.ledger import stop_batch
 from tagstream.session import run_dir
@@ -41,7 +41,15 @@ from tagstream.sinks.writers import (
     write_batch_blocks,
     write_table,
 )
-from tagstream.sources.records import read_batch_log, read_records, stream_records, table_path
+from tagstream.sources.records import (
+    RECORD_KEY,
+    read_batch_log,
+    read_kafka_range,
+    read_records,
+    stream_records,
+    table_path,
+    within_offsets,
+)
 from tagstream.streaming import stateful
 from tagstream.streaming.live_job import LiveJob, read_messages
 
@@ -498,6 +506,50 @@ def resume_after_stop(spark: SparkSession, data_dir: str, ledger_dir: str | None
     return ledger.advance(spark, records, log, path)
 
 
+def backlog_replay(
+    spark: SparkSession,
+    data_dir: str,
+    input_brokers: str | None = None,
+    group_id: str | None = None,
+    brokers: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every outage's backlog replayed in 10-second intervals, as if the job had never stopped.
+
+    The offset log tells which offsets the restarted job read at once. They are
+    read again as a bounded batch: from Kafka (``input_brokers``, consumer group
+    ``group_id``) or from the landed records. Each interval's report is sent as
+    one message to the report topic, to ``brokers`` if given, and always to a
+    message folder. ``repair_outage`` takes the offsets and times as arguments.
+    """
+    log, landed = load_log(spark, data_dir), load_records(spark, data_dir)
+    first = {r.partition: r.start for r in B.topic_ranges(log).groupBy("partition").agg(F.min("from_offset").alias("start")).collect()}
+    path = out_dir or run_dir(spark, "backlog_messages")
+    result = backlog.no_intervals(spark)
+    for stop in backlog.outages(log):
+        earlier = within_offsets(landed, {p: first[p] for p in stop.starts}, stop.starts).select(*RECORD_KEY).distinct().count()
+        result = repair_outage(spark, landed, stop, earlier, path, input_brokers, group_id, brokers)
+    return result
+
+
+def repair_outage(
+    spark: SparkSession,
+    landed: DataFrame | None,
+    stop: backlog.Outage,
+    total_before: int,
+    out_dir: str,
+    input_brokers: str | None = None,
+    group_id: str | None = None,
+    brokers: str | None = None,
+) -> DataFrame:
+    """Replay one outage and send its reports; returns all intervals in ``out_dir``, earlier outages' too."""
+    if input_brokers:
+        records = read_kafka_range(spark, input_brokers, stop.starts, stop.ends, group_id=group_id)
+    else:
+        records = within_offsets(landed, stop.starts, stop.ends)
+    return backlog.send_intervals(backlog.interval_results(records, stop.stopped, stop.restarted, total_before), out_dir, brokers)
+
+
 # --- stream jobs over landed files ------------------------------------------------------
 
 
@@ -687,8 +739,6 @@ def hashtag_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the tag's own batch rows (at most one per batch), so even the hottest
     tag's window holds no more rows than there are batches.
     """
-    from pyspark.sql import Window
-
     _, _, recs = _batch_inputs(spark, data_dir)
     counts = replay.batch_tag_counts(recs).withColumn("_t", F.unix_micros("batch_time"))
     minute, hour = 60_000_000, 3_600_000_000
@@ -703,3 +753,85 @@ def hashtag_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(baseline, F.lit(0)).cast("long").alias("baseline"),
     )
     return scored.withColumn("score", F.col("recent") / (F.col("baseline") / F.lit(60.0) + F.lit(1.0)))
+
+
+# --- hashtags in context ---------------------------------------------------------------------
+
+
+def _tag_sets(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """Distinct tagged records with the sorted set of their tags and further columns."""
+    found = load_records(spark, data_dir)
+    tags = F.array_sort(F.array_distinct(hashtags(decode_text("value")))).alias("tags")
+    return R.distinct_records(R.may_have_tags(found).select(*RECORD_KEY, tags, *columns))
+
+
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of tags used in the same record: records with both, and their share of those with either.
+
+    A record's pairs are made one first tag at a time, so a record with very
+    many tags never holds all its pairs at once. Pairs and tags are counted
+    before they are shuffled.
+    """
+    sets = _tag_sets(spark, data_dir)
+    firsts = sets.select("tags", F.posexplode("tags").alias("at", "hashtag"))
+    pairs = firsts.select("hashtag", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("other"))
+    pairs = pairs.groupBy("hashtag", "other").agg(F.count(F.lit(1)).alias("tweets"))
+    uses = sets.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    others = uses.select(F.col("hashtag").alias("other"), F.col("uses").alias("other_uses"))
+    either = F.col("uses") + F.col("other_uses") - F.col("tweets")
+    return pairs.join(uses, "hashtag").join(others, "other").select(
+        "hashtag", "other", "tweets", (F.col("tweets") / either).alias("overlap")
+    )
+
+
+def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: records using it, known accounts among them, and the account with most of them.
+
+    Records are counted per tag and account first, so a tag that a tenth of all
+    records use sends one row per account and task. Records without a key count
+    in ``tweets`` only; ties go to the account that comes first.
+    """
+    sets = _tag_sets(spark, data_dir, decode_text("key").alias("account"))
+    by_account = sets.select("account", F.explode("tags").alias("hashtag")).groupBy("hashtag", "account").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("account").isNotNull(), F.struct((-F.col("n")).alias("less"), "account")))
+    reach = by_account.groupBy("hashtag").agg(
+        F.sum("n").alias("tweets"), F.count("account").alias("accounts"), busiest.alias("top")
+    )
+    return reach.select(
+        "hashtag", "tweets", "accounts", F.col("top.account").alias("top_account"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_tweets")
+    )
+
+
+def latest_tweets_per_hashtag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most recently read records of each tag, with their text.
+
+    Records are ranked by their keys alone, and each task sends at most ``k``
+    rows of a tag. The texts are fetched afterwards, for the winners only.
+    """
+    landed = R.may_have_tags(load_records(spark, data_dir))
+    tags = F.array_distinct(hashtags(decode_text("value"))).alias("tags")
+    recs = B.batch_records(landed.select(*RECORD_KEY, "timestamp", tags), load_log(spark, data_dir), payload=["timestamp", "tags"])
+    uses = recs.select(*RECORD_KEY, "batch_id", "timestamp", F.explode("tags").alias("hashtag"))
+    newest = Window.partitionBy("hashtag").orderBy(F.desc("batch_id"), F.desc("timestamp"), "partition", F.desc("offset"))
+    winners = uses.withColumn("pos", F.row_number().over(newest)).where(F.col("pos") <= k).drop("timestamp")
+    # Written first, so that the fetch below is planned from the winners' real size.
+    path = run_dir(spark, "latest_tweets")
+    write_table(winners, path)
+    winners = read_table(spark, path)
+    wanted = landed.join(winners.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+    texts = R.distinct_records(wanted.select(*RECORD_KEY, decode_text("value").alias("text")))
+    return winners.join(texts, RECORD_KEY).select("hashtag", "pos", "batch_id", "partition", "offset", "text")
+
+
+def distinct_hashtags_by_range(
+    spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (10, 60, 1440), store_dir: str | None = None
+) -> DataFrame:
+    """Estimated distinct tags in the last ``lengths`` minutes, every ten minutes.
+
+    Each batch's tags are kept as one sketch of bounded size; a rerun of a batch
+    replaces its sketch. The ranges are answered from the sketches alone.
+    """
+    _, spine, recs = _batch_inputs(spark, data_dir)
+    path = store_dir or run_dir(spark, "tag_sketches")
+    write_batch_blocks(batch_sketches(R.tag_occurrences(recs.select("batch_id", "tags")), spine), path)
+    return distinct_in_ranges(read_batch_blocks(spark, path, ["batch_id", "batch_time", "sketch"]), lengths)

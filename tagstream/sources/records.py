@@ -8,8 +8,12 @@ own schema disagrees with it.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagstream.functions.text import INPUT_TOPIC
@@ -172,3 +176,47 @@ def stream_kafka(
             raise KafkaUnavailable(KAFKA_CONNECTOR_HINT) from error
         raise
     return stream.select(*RECORD_SCHEMA.fieldNames())
+
+
+def kafka_range_options(
+    brokers: str, starts: dict[int, int], ends: dict[int, int], topic: str = INPUT_TOPIC, group_id: str | None = None
+) -> dict[str, str]:
+    """Options of a bounded Kafka read: per partition, offsets from ``starts`` up to but not including ``ends``."""
+    if starts.keys() != ends.keys():
+        raise ValueError("every partition needs a start and an end offset")
+    by_name = lambda offsets: json.dumps({topic: {str(p): offsets[p] for p in sorted(offsets)}})
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "assign": json.dumps({topic: sorted(starts)}),
+        "startingOffsets": by_name(starts),
+        "endingOffsets": by_name(ends),
+        "failOnDataLoss": "true",
+    }
+    if group_id:
+        options["kafka.group.id"] = group_id
+    return options
+
+
+def read_kafka_range(
+    spark: SparkSession,
+    brokers: str,
+    starts: dict[int, int],
+    ends: dict[int, int],
+    topic: str = INPUT_TOPIC,
+    group_id: str | None = None,
+) -> DataFrame:
+    """A fixed stretch of a topic as a batch (needs Spark's Kafka connector)."""
+    options = kafka_range_options(brokers, starts, ends, topic, group_id)
+    try:
+        return spark.read.format("kafka").options(**options).load().select(*RECORD_SCHEMA.fieldNames())
+    except Exception as error:
+        if kafka_format_missing(error):
+            raise KafkaUnavailable(KAFKA_CONNECTOR_HINT) from error
+        raise
+
+
+def within_offsets(records: DataFrame, starts: dict[int, int], ends: dict[int, int], topic: str = INPUT_TOPIC) -> DataFrame:
+    """Landed records of the same stretch; the bounds are plain comparisons, so they reach the scan."""
+    offset = F.col("offset")
+    ranges = [(F.col("partition") == p) & (offset >= starts[p]) & (offset < ends[p]) for p in starts]
+    return records.where((F.col("topic") == topic) & reduce(lambda a, b: a | b, ranges, F.lit(False)))
