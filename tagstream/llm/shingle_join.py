@@ -122,15 +122,16 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     common = np.zeros(_CELLS, np.int64)
     common[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     rows = work.store(docs.mapInArrow(lambda batches: _first_shingles(batches, common), "doc_id long, text_key binary, size long, early array<long>"), "first-shingles")
-    texts = rows.where("size > 0").dropDuplicates(["text_key"]).select(F.monotonically_increasing_id().alias("node"), "text_key", "size", "early")
-    texts = work.store(texts, "texts")
+    texts = rows.where("size > 0").groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.any_value("size").alias("size"), F.any_value("early").alias("early"))
+    texts = work.store(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
     pairs = work.store(_blocks(texts, work), "blocks")
 
+    # Stored first, so that its size is known and a small one spares the texts a shuffle.
     involved = pairs.select("node").union(pairs.select("leader")).distinct()
-    involved = texts.join(involved, "node").select("node", "text_key")
-    items = docs.join(involved, "text_key").select("node", "text").mapInArrow(_whole_sets, "node long, items array<long>")
+    involved = work.store(texts.join(involved, "node").select("node", F.col("text_key").alias("_key"), "least_id"), "involved")
+    same = (docs["text_key"] == involved["_key"]) & docs["doc_id"].eqNullSafe(involved["least_id"])
+    items = docs.join(involved, same).select("node", "text").mapInArrow(_whole_sets, "node long, items array<long>")
     items = work.store(items.dropDuplicates(["node"]), "sets")
-
     return rows, texts, linked_sets(pairs, items, PERCENT, work)
 
 
