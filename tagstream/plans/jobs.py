@@ -50,7 +50,7 @@ from tagstream.sources.records import (
     table_path,
     within_offsets,
 )
-from tagstream.streaming import stateful
+from tagstream.streaming import offset_ranges, stateful
 from tagstream.streaming.live_job import LiveJob, read_messages
 
 REPORT_LIMIT_BYTES = 1_000_000
@@ -553,19 +553,23 @@ def repair_outage(
 # --- stream jobs over landed files ------------------------------------------------------
 
 
-def _record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+# Landed files that one micro-batch reads at most, so that a first run over a long history is cut up.
+MAX_FILES = 64
+
+
+def _record_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     """A landed table as a stream, whether it is one file or a folder of part files.
 
     A stream takes a single file only by a pattern, so the last letter is one.
     """
-    return stream_records(spark, f"{data_dir}/{table}.parque[t]")
+    return stream_records(spark, f"{data_dir}/{table}.parque[t]", max_files_per_trigger=max_files)
 
 
-def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _record_stream(spark, data_dir, "tweet_records")
+def _tweet_stream(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> DataFrame:
+    return _record_stream(spark, data_dir, "tweet_records", max_files)
 
 
-def live_hashtag_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_hashtag_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Run the standing job over the landed tweet records until they are read.
 
     Returns the messages it produced: per batch a console line, a report,
@@ -573,11 +577,11 @@ def live_hashtag_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     base = work_dir or run_dir(spark, "live_hashtag_job")
     job = LiveJob(checkpoint=f"{base}/checkpoint", output=f"{base}/messages", heartbeat=False)
-    job.start(_tweet_stream(spark, data_dir), available_now=True).awaitTermination()
+    job.start(_tweet_stream(spark, data_dir, max_files), available_now=True).awaitTermination()
     return read_messages(spark, job.output)
 
 
-def resettable_live_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resettable_live_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """The standing job with the reset topic enabled, over landed tweets and resets."""
     base = work_dir or run_dir(spark, "resettable_live_job")
     job = LiveJob(
@@ -586,8 +590,8 @@ def resettable_live_job(spark: SparkSession, data_dir: str, work_dir: str | None
         reset_topic=RESET_TOPIC,
         heartbeat=False,
     )
-    stream = _tweet_stream(spark, data_dir).unionByName(
-        _record_stream(spark, data_dir, "reset_records")
+    stream = _tweet_stream(spark, data_dir, max_files).unionByName(
+        _record_stream(spark, data_dir, "reset_records", max_files)
     )
     job.start(stream, available_now=True).awaitTermination()
     return read_messages(spark, job.output)
@@ -600,30 +604,38 @@ def _run_changelog(spark: SparkSession, aggregate: DataFrame, name: str, work_di
     return out
 
 
-def live_tweet_total(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_tweet_total(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count of tweet records kept in stream state; its final value."""
-    agg = stateful.tweet_total(stateful.distinct_stream(_tweet_stream(spark, data_dir), tags=False))
+    agg = stateful.tweet_total(stateful.distinct_stream(_tweet_stream(spark, data_dir, max_files), tags=False))
     out = _run_changelog(spark, agg, "live_tweet_total", work_dir)
     return stateful.latest(spark, out, [], ["total"])
 
 
-def live_hashtag_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_hashtag_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count of every hashtag kept in stream state; final values."""
     # Records that cannot carry a tag never enter the de-duplication state.
-    agg = stateful.hashtag_totals(stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir))))
+    agg = stateful.hashtag_totals(stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir, max_files))))
     out = _run_changelog(spark, agg, "live_hashtag_totals", work_dir)
     return stateful.latest(spark, out, ["hashtag"], ["n"])
 
 
-def event_time_hashtag_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def event_time_hashtag_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Hashtag uses per 10-second producer-time window, late records included."""
     agg = stateful.event_time_counts(
-        stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir)))
+        stateful.distinct_stream(R.may_have_tags(_tweet_stream(spark, data_dir, max_files)))
     )
     out = _run_changelog(spark, agg, "event_time_hashtag_counts", work_dir)
     return stateful.latest(spark, out, ["window_start", "hashtag"], ["n"])
 
 
+def landed_offset_ranges(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """The offsets that have landed, as ranges without holes, with the repeated deliveries in each."""
+    updates = offset_ranges.range_updates(_tweet_stream(spark, data_dir, max_files))
+    out = _run_changelog(spark, updates, "landed_offset_ranges", work_dir)
+    blocks = stateful.latest(spark, out, ["topic", "partition", "block"], ["firsts", "lasts", "repeats"])
+    return offset_ranges.joined_ranges(blocks)
+
+
 # --- tag quality and novelty ---------------------------------------------------------------
 
 

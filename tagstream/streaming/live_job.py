@@ -42,6 +42,7 @@ from tagstream.functions.text import (
 from tagstream.operators.hashtags import reports, tag_counts
 from tagstream.operators.records import tag_occurrences
 from tagstream.sinks.writers import MAX_REQUEST_SIZE, RUN, print_lines, read_by_batch, write_by_batch, write_kafka
+from tagstream.streaming.offset_ranges import first_deliveries
 from tagstream.sources.records import RECORD_KEY, stream_kafka
 
 CONSOLE = "console"
@@ -185,8 +186,8 @@ class LiveJob:
         """Start the query over a stream of records with ``RECORD_SCHEMA``.
 
         ``dedupe`` drops repeated deliveries of one (topic, partition,
-        offset) across batches; its state holds every key seen, which a
-        Kafka source (one delivery per offset) does not need. The
+        offset) across batches; its state holds the ranges of offsets read. A
+        Kafka source (one delivery per offset) does not need it. The
         heartbeat forces a batch on idle triggers and is only used with
         the processing-time trigger.
         """
@@ -194,7 +195,7 @@ class LiveJob:
         tags = F.when(F.col("topic") == self.input_topic, hashtags(decode_text("value")))
         stream = records.select(*RECORD_KEY, tags.alias("tags"))
         if dedupe:
-            stream = stream.dropDuplicates(RECORD_KEY)
+            stream = first_deliveries(stream)
         if self.heartbeat and not available_now:
             ticks = (
                 records.sparkSession.readStream.format("rate-micro-batch")

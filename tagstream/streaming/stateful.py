@@ -76,13 +76,12 @@ def start_changelog(
     output: str,
     available_now: bool = False,
     interval: str = "10 seconds",
-    rocksdb: bool = False,
+    rocksdb: bool = True,
 ) -> StreamingQuery:
     """Run an aggregate in update mode, appending changed rows per batch to ``output``.
 
     ``rocksdb`` keeps the state in RocksDB on local disk (checkpointed to
-    ``checkpoint``) instead of executor memory, for state larger than
-    memory. The provider is recorded in the checkpoint at the first start.
+    ``checkpoint``) instead of executor memory, so it may outgrow memory. The provider is recorded in the checkpoint at the first start.
     """
     if rocksdb:
         aggregate.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
