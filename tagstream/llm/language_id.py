@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.lm_scoring import held_out
-from tagstream.llm.tables import documents
+from tagstream.llm.tables import documents, numbered_columns
 from tagstream.llm.words import TextBlock, text_blocks
 
 # Families of ISO 639-1 codes; any other code is a family of its own.
@@ -41,8 +41,9 @@ def profiles(block: TextBlock) -> np.ndarray:
     if len(data) < 3:
         return np.zeros((size, CELLS), np.float32)
     cell = (data[:-2] * np.uint32(2654435761) + data[1:-1] * np.uint32(2246822519) + data[2:] * np.uint32(3266489917)) >> np.uint32(21)
-    row = np.repeat(np.arange(size), np.diff(block.bounds))[: len(cell)]
-    counts = np.bincount(row * CELLS + cell, minlength=size * CELLS).reshape(size, CELLS)
+    row = np.repeat(np.arange(size), np.diff(block.bounds))
+    whole = row[:-2] == row[2:]  # a triple at a text's end would take bytes of the next text
+    counts = np.bincount(row[:-2][whole] * CELLS + cell[whole], minlength=size * CELLS).reshape(size, CELLS)
     return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32)
 
 
@@ -135,8 +136,10 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | No
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred and lang_score to the rows of ``docs``, which keep their columns.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Columns that
+    already have these names are replaced.
     """
+    docs = docs.drop("lang_pred", "lang_score")
     names = [*docs.columns, "lang_pred", "lang_score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,5 +171,7 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     model = learn_languages(docs)
     if model is None:
         return docs.where(_has_letter())
-    kept = with_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    columns = numbered_columns(docs)
+    kept = with_language(docs.toDF(*columns), model).where(F.col("lang_pred") != UNKNOWN)
+    lang = columns[docs.columns.index("lang")]
+    return kept.withColumn(lang, F.coalesce(lang, "lang_pred")).select(*columns).toDF(*docs.columns)

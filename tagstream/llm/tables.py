@@ -11,6 +11,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def numbered_columns(docs: DataFrame) -> list[str]:
+    """Names for all columns but ``text`` that no added column can clash with."""
+    return [name if name == "text" else f"column {i}" for i, name in enumerate(docs.columns)]
+
+
 class Workspace:
     """A fresh folder of intermediate tables for one run, shared by all executors.
 

@@ -53,11 +53,18 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts to little-endian ids of ``dtype``, without special tokens."""
+    """Encodes texts to little-endian ids of ``dtype``, as the tokenizer does without adding special tokens.
 
-    def __init__(self, path: str):
+    The string of a special token in a text gets that token's id. With
+    ``special_as_text`` it is ordinary text, so that no text can forge such an id.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [] if special_as_text else [token.content for token in added]
+        self._whole = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # texts with special tokens are not cut in pieces
         self._model = self._tokenizer.model
         self._lower = self._tokenizer.normalizer is not None and self._tokenizer.normalizer.normalize_str("A") == "a"
         self._spaced = len(self._tokenizer.encode(" ", add_special_tokens=False).ids) > 0
@@ -87,6 +94,8 @@ class TextEncoder:
         """Ids of a text; a null text is empty."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
         first, *later = text.split(" ")
         try:
             return b"".join([self.first[first], *map(self.later.__getitem__, later)])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.lm_scoring import held_out
-from tagstream.llm.tables import documents
+from tagstream.llm.tables import documents, numbered_columns
 from tagstream.llm.words import TextBlock, split_words, text_blocks
 
 # Names of groups of people; each is swapped with the other of its pair.
@@ -172,7 +172,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, sample: i
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add toxicity (0 to 1) to the rows of ``docs``; a null text counts as empty, and all is 0 without a model."""
+    """Add toxicity (0 to 1) to the rows of ``docs``; a null text counts as empty, and all is 0 without a model.
+
+    A column that already has this name is replaced.
+    """
+    docs = docs.drop("toxicity")
     names = [*docs.columns, "toxicity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,4 +200,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents scored below the threshold by a model learned from ``labels``."""
     model = learn_toxicity(labelled_sample(docs, labels, F.lit(True)))
-    return with_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    columns = numbered_columns(docs)
+    return with_toxicity(docs.toDF(*columns), model).where(F.col("toxicity") < THRESHOLD).select(*columns).toDF(*docs.columns)

@@ -11,11 +11,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tagstream.llm import language_id, license_scan, lm_scoring, mixing, near_dedup, packing, spotsigs, token_files, topk, toxicity
 from tagstream.llm.token_ids import TextEncoder, tokenizer_path
+from tagstream.llm.words import text_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, label string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "ru", "te", "so") for b in ("lan", "der", "fi", "gup", "nos", "wek", "")]
@@ -153,13 +156,36 @@ def test_mix_reaches_targets(spark, empty):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_ids_equal_the_tokenizers(name):
-    encoder = TextEncoder(tokenizer_path(name))
+    encoder, tokenizer = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     odd = ["", " ", "a  b", " a ", "a\n b", "a.\n\nb, c.\nD", "it's don't ... x", "É é \x1c x", "ΑΣ ÿ 12,3.", "<|endoftext|> a", "\t"]
     for text in [*odd, *(r[1] for r in rows() if r[1])]:
-        want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want
 
 
+def test_special_tokens_can_be_ordinary_text():
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"), special_as_text=True)
+    assert 50256 not in np.frombuffer(encoder.encode("a <|endoftext|> b"), encoder.dtype)
+
+
+def test_profile_of_a_text_does_not_depend_on_its_neighbours():
+    texts = ["ab", "the cat sat", "", "été à la plage", "x", "und so weiter"]
+    together = np.vstack([language_id.profiles(block) for block in text_blocks(pa.array(texts))])
+    alone = np.vstack([language_id.profiles(block) for text in texts for block in text_blocks(pa.array([text]))])
+    assert np.array_equal(together, alone)
+    assert together[[0, 2, 4]].sum() == 0
+
+
+def test_filters_keep_columns_with_the_names_they_use(spark):
+    made = [(k, prose(k, 20), "en", "mine", 7.0) for k in range(20)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, lang_pred string, toxicity double")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(4)], "doc_id long, toxic int")
+    kept = language_id.in_known_language(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == made
+    calm = toxicity.not_toxic(docs, labels)
+    assert calm.columns == docs.columns and {tuple(r) for r in calm.collect()} <= set(made)
+
+
 def test_packing_covers_every_token(docs, empty):
     encoder = TextEncoder(tokenizer_path(packing.TOKENIZER))
     pieces = packing.pack_documents(docs).collect()
