@@ -92,10 +92,12 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["node"].slice(block.first, len(block)), _lists(shingle_sets(block))], ["node", "items"])
 
 
-def _blocks(texts: DataFrame, work: Workspace) -> DataFrame:
+def _blocks(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Pairs (leader, node): the sets of every index block with the one they are compared with."""
-    index = texts.select("node", "size", F.posexplode("early").alias("place", "item"))
-    lists = index.groupBy("item").agg(F.count("*").alias("length")).where("length > 1")
+    own = rows.join(texts.select("node"), rows["row"] == texts["node"])
+    index = own.select("node", "size", F.posexplode("early").alias("place", "item"))
+    # Stored first, so that its size is known: few lists spare the index a shuffle.
+    lists = work.store(index.groupBy("item").agg(F.count("*").alias("length")).where("length > 1"), "lists")
     index = work.store(index.join(lists, "item"), "index")
     # Sets whose first shingles are mostly shared lie in the middle of their group.
     weight = index.groupBy("node").agg((F.sum("length") / F.max("size")).alias("shared"))
@@ -121,17 +123,21 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     cells = docs.select("text").mapInArrow(_count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(_CELLS, np.int64)
     common[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    rows = work.store(docs.mapInArrow(lambda batches: _first_shingles(batches, common), "doc_id long, text_key binary, size long, early array<long>"), "first-shingles")
-    texts = rows.where("size > 0").groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.any_value("size").alias("size"), F.any_value("early").alias("early"))
-    texts = work.store(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
-    pairs = work.store(_blocks(texts, work), "blocks")
+    rows = docs.mapInArrow(lambda batches: _first_shingles(batches, common), "doc_id long, text_key binary, size long, early array<long>")
+    rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()), "first-shingles")
+    # A text is known by the number of its first row.
+    texts = rows.where("size > 0").groupBy("text_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
+    texts = work.store(texts, "texts")
+    pairs = work.store(_blocks(rows, texts, work), "blocks")
 
     # Stored first, so that its size is known and a small one spares the texts a shuffle.
     involved = pairs.select("node").union(pairs.select("leader")).distinct()
     involved = work.store(texts.join(involved, "node").select("node", F.col("text_key").alias("_key"), "least_id"), "involved")
     same = (docs["text_key"] == involved["_key"]) & docs["doc_id"].eqNullSafe(involved["least_id"])
     items = docs.join(involved, same).select("node", "text").mapInArrow(_whole_sets, "node long, items array<long>")
-    items = work.store(items.dropDuplicates(["node"]), "sets")
+    items = work.store(items, "sets")
+    if items.count() > involved.count():  # a row with its id and text is repeated
+        items = work.store(items.dropDuplicates(["node"]), "sets")
     return rows, texts, linked_sets(pairs, items, PERCENT, work)
 
 
