@@ -5,7 +5,10 @@ Texts are linked when their sets have a Jaccard similarity of 0.85 or more.
 1. All shingles get one order, rarest first. Two similar sets have their first
    common shingle early in both, so index lists hold only each set's first ones.
    Lists are cut into blocks by set size, and a block is skipped from the
-   position on where the rest of a set is too short for any partner in it.
+   position on where the rest of a set is too short for any partner in it. Similar
+   sets even share several of their first shingles, so a set that has fewer in
+   common with all others together, such as a text with one quoted passage, is
+   left out before its text is read again.
 2. One set of each block, the one that shares most with others, is compared with
    the rest of the block in full. This gives it its answers, and each other set
    of the block its difference to it.
@@ -34,6 +37,7 @@ from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
 SHINGLE_WORDS = 4
 PERCENT = 85
 _CELLS = 1 << 18
+_SPARE = 32  # one more first shingle for so many shingles of a set
 _SIZE_STEP = 0.84  # a little below the least ratio of sizes, so rounding can't part two similar sets
 
 _FACTORS = [np.uint64(x) for x in (0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -57,6 +61,11 @@ def shingle_sets(block: TextBlock) -> list[np.ndarray]:
     return sets
 
 
+def _several(size):
+    """How many first shingles two sets share at least, if they are similar and the smaller has ``size`` items."""
+    return size // _SPARE + 1
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
     flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
@@ -73,7 +82,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each set's size and its rarest shingles: as many as it can lack and still be similar to another, and one."""
+    """Each set's size and its rarest shingles: as many as it can lack and still be similar to another, and several."""
     for batch in batches:
         for block in text_blocks(batch["text"]):
             sets = shingle_sets(block)
@@ -81,7 +90,7 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> It
             early = []
             for own in sets:
                 order = np.argsort(common[(own % np.uint64(_CELLS)).astype(np.int64)], kind="stable")
-                early.append(own[order[: len(own) - -(-PERCENT * len(own) // 100) + 1]])
+                early.append(own[order[: len(own) - -(-PERCENT * len(own) // 100) + _several(len(own))]])
             rows = batch.slice(block.first, len(block))
             yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_key"], pa.array(sizes), _lists(early)], ["doc_id", "text_key", "size", "early"])
 
@@ -99,6 +108,10 @@ def _blocks(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     # Stored first, so that its size is known: few lists spare the index a shuffle.
     lists = work.store(index.groupBy("item").agg(F.count("*").alias("length")).where("length > 1"), "lists")
     index = work.store(index.join(lists, "item"), "index")
+    least_partner = F.ceil(F.max("size") * PERCENT / 100)
+    likely = index.groupBy("node").agg(F.count("*").alias("n"), F.floor(least_partner / _SPARE).alias("spare")).where("n > spare").select("node")
+    # For the blocks, the first shingle that two sets share is enough.
+    index = work.store(index.join(likely, "node").where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100)), "likely")
     # Sets whose first shingles are mostly shared lie in the middle of their group.
     weight = index.groupBy("node").agg((F.sum("length") / F.max("size")).alias("shared"))
     step = F.floor(-F.log("size") / F.log(F.lit(_SIZE_STEP)))
