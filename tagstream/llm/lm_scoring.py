@@ -1,16 +1,23 @@
 """Language-model scores from quantised bigram counts in a log-frequency Bloom filter.
 
 The model is learned from part of the corpus and scores all of it. A bigram
-seen ``c`` times is stored as level ``1 + floor(log_1.5 c)`` by adding the keys
-(bigram, 1) to (bigram, level) to a Bloom filter; a reader probes levels
-upwards until one is missing. Word counts are kept exactly, as sorted hashes.
-
-    P(w | v) = 0.8 * (c(w) + 0.5) / (N + 0.5 (V + 1)) + 0.2 * c(v w) / c(v)
-
-(the first part alone where v was never seen). The table of counts grows with
-the corpus, so it is never sent whole. Words are dealt into groups by hash,
-and a pass over the texts needs only the word counts of two groups and the
-filter of the bigrams between them, whose size is bounded by ``pass_bytes``.
+seen ``c`` times is stored as a level, a step of a scale that grows by a fifth,
+by adding the keys (bigram, 1) to (bigram, level) to a Bloom filter; a reader
+probes levels upwards until one is missing. Word counts are kept exactly, as
+sorted hashes.
+
+    P(w | v) = 0.8 * (c(w) + 0.5) / (N + 0.5 (V + 1)) + 0.2 * c(v w) / (c(v) + f)
+
+(the first part alone where v was never seen). For each v these add up to 1 over
+the vocabulary, but for rounding: a count between two steps is rounded up or down
+at random, by its distance, so that the counts after v still add up to c(v) on
+average. ``f`` is the number of words that the filter is expected to report after v
+though they never followed it.
+
+The table of counts grows with the corpus, so it is never sent whole. Words are
+dealt into groups by hash, and a pass over the texts needs only the word counts of
+some groups and the filters of the bigrams between them. Groups are put together
+into as few passes as ``pass_bytes`` allows, by the measured size of their counts.
 A token's probability belongs to exactly one pass, so the passes add up.
 """
 
@@ -26,12 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.tables import Workspace, documents
-from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
+from tagstream.llm.words import TextBlock, mix, split_words, text_blocks, unit
 
 END = np.uint64(0x5EED0FE2D0C5)  # the token after the last word, and the context of the first
-QUANTUM = 1.5
-PROBES = 6
-BITS_PER_KEY = PROBES / math.log(2)
+QUANTUM = 1.2
+FIRST_PROBES = 24  # of level 1: whether a bigram was seen at all
+PROBES = 8  # of each further level
 BIGRAM_SHARE = 0.2
 PASS_BYTES = 128 << 20
 SEGMENT_TOKENS = 1 << 20
@@ -63,6 +70,10 @@ class Layout:
     groups: int
     parts: int
 
+    def within(self, word: np.ndarray, groups: range) -> np.ndarray:
+        group = word % np.uint64(self.groups)
+        return (group >= np.uint64(groups.start)) & (group < np.uint64(groups.stop))
+
     def word_segment(self, word: np.ndarray) -> np.ndarray:
         return -1 - ((word % np.uint64(self.groups)) * np.uint64(self.parts) + (word >> np.uint64(40)) % np.uint64(self.parts)).astype(np.int64)
 
@@ -115,10 +126,32 @@ def _slots(key: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return spread >> np.uint64(32), spread & _HALF | np.uint64(1)
 
 
+def _probes(level: int) -> int:
+    return FIRST_PROBES if level == 1 else PROBES
+
+
 def _slot(start: np.ndarray, step: np.ndarray, probe: int, bits: np.ndarray) -> np.ndarray:
     return ((start + np.uint64(probe) * step) & _HALF) * bits >> np.uint64(32)
 
 
+def _level_counts() -> np.ndarray:
+    """The count that each level stands for: 0, 1, 2 and so on, then steps of a fifth."""
+    counts = [0, 1]
+    while counts[-1] < 1 << 50:
+        counts.append(max(counts[-1] + 1, round(counts[-1] * QUANTUM)))
+    return np.array(counts, np.float64)
+
+
+LEVEL_COUNTS = _level_counts()
+
+
+def quantised(key: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The level of each count; between two levels, chance decides so that the mean is right. Chance is fixed by the key."""
+    low = np.searchsorted(LEVEL_COUNTS, times, side="right") - 1
+    above = (times - LEVEL_COUNTS[low]) / (LEVEL_COUNTS[low + 1] - LEVEL_COUNTS[low])
+    return low + (unit(mix(key ^ _B)) < above)
+
+
 def _build(table: pa.Table) -> pa.Table:
     """Merge the counts of one segment: words stay exact, bigrams become a Bloom filter."""
     segment = table["segment"][0].as_py()
@@ -131,37 +164,32 @@ def _build(table: pa.Table) -> pa.Table:
     if segment < 0:
         data, extra = key.tobytes(), times.tobytes()
     else:
-        level = 1 + np.floor(np.log(times) / math.log(QUANTUM) + 1e-9).astype(np.int64)
-        size = np.uint64(math.ceil(level.sum() * BITS_PER_KEY / 8) * 8)
+        level = quantised(key, times)
+        size = np.uint64(math.ceil((FIRST_PROBES * len(key) + PROBES * (level - 1).sum()) / math.log(2) / 8) * 8)  # half of the bits get set
         bits = np.zeros(int(size), dtype=bool)
         for at in range(1, int(level.max()) + 1):
             own = key[level >= at]
             start, step = _slots(own, at)
-            for probe in range(PROBES):
+            for probe in range(_probes(at)):
                 bits[_slot(start, step, probe, size)] = True
         data, extra = np.packbits(bits, bitorder="little").tobytes(), b""
     return pa.table({"segment": [segment], "data": pa.array([data], pa.binary()), "extra": pa.array([extra], pa.binary()), "entries": [len(key)], "total": [int(times.sum())]})
 
 
-def _level_counts(levels: int) -> np.ndarray:
-    """The mean of the counts that share a level; 0 for level 0."""
-    edges = [math.ceil(QUANTUM**k - 1e-9) for k in range(levels + 1)]
-    return np.array([0.0] + [(a + max(a, b - 1)) / 2 for a, b in zip(edges, edges[1:], strict=False)])
-
-
-LEVEL_COUNTS = _level_counts(100)
-
-
 @dataclass
 class PassModel:
-    """What one pass needs: two groups of word counts and the filter between them."""
+    """What one pass needs: the word counts of two ranges of groups and the filters between them.
+
+    ``segments`` lists the filters in order, with where they start and their sizes in bits.
+    """
 
     layout: Layout
-    first: int
-    second: int
+    contexts_of: range
+    words_of: range
     words: tuple[np.ndarray, np.ndarray]
     contexts: tuple[np.ndarray, np.ndarray]
     filters: np.ndarray
+    segments: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     total: int
@@ -179,16 +207,20 @@ class PassModel:
     def bigram_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Quantised counts by repeated membership probes, level by level."""
         pair = _pair(before, word)
-        part = self.layout.pair_segment(before, word, pair) % self.layout.parts
-        level, left = np.zeros(len(pair), dtype=np.int64), np.flatnonzero(self.sizes[part] > 0)
+        level = np.zeros(len(pair), dtype=np.int64)
+        if not len(self.segments):
+            return LEVEL_COUNTS[level]
+        segment = self.layout.pair_segment(before, word, pair)
+        part = np.minimum(np.searchsorted(self.segments, segment), len(self.segments) - 1)
+        left = np.flatnonzero(self.segments[part] == segment)
         for at in range(1, len(LEVEL_COUNTS)):
             start, step = _slots(pair[left], at)
             sizes, offsets = self.sizes[part[left]], self.starts[part[left]]
-            held = np.ones(len(left), dtype=bool)
-            for probe in range(PROBES):
+            for probe in range(_probes(at)):
                 slot = _slot(start, step, probe, sizes)
-                held &= (self.filters[offsets + (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
+                held = (self.filters[offsets + (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                if not held.all():
+                    left, start, step, sizes, offsets = (x[held] for x in (left, start, step, sizes, offsets))
             if not len(left):
                 break
             level[left] = at
@@ -196,36 +228,53 @@ class PassModel:
 
     def score(self, block: TextBlock) -> dict[str, np.ndarray]:
         word, before, row = tokens(block)
-        g = np.uint64(self.layout.groups)
-        own = (before % g == np.uint64(self.first)) & (word % g == np.uint64(self.second))
+        own = self.layout.within(before, self.contexts_of) & self.layout.within(word, self.words_of)
         word, before, row = word[own], before[own], row[own]
         times, context = self._counts(self.words, word), self._counts(self.contexts, before)
         base = (times + 0.5) / (self.total + 0.5 * (self.distinct + 1))
         both = np.zeros(len(word))
         known = np.flatnonzero((times > 0) & (context > 0))  # a bigram can't be known without its words
         both[known] = np.minimum(self.bigram_counts(before[known], word[known]), context[known])
-        chance = np.where(context > 0, (1 - BIGRAM_SHARE) * base + BIGRAM_SHARE * both / np.maximum(context, 1), base)
+        false_hits = self.distinct * 0.5**FIRST_PROBES
+        chance = np.where(context > 0, (1 - BIGRAM_SHARE) * base + BIGRAM_SHARE * both / np.maximum(context + false_hits, 1), base)
         add = lambda x: np.bincount(row, weights=x, minlength=len(block))
         return {"n_tokens": add(np.ones(len(word))).astype(np.int64), "n_known": add(times > 0).astype(np.int64), "base_score": add(np.log10(base)), "score": add(np.log10(chance))}
 
 
-def _load_pass(model: DataFrame, layout: Layout, first: int, second: int, total: int, distinct: int) -> PassModel:
-    def words(group: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = model.where(F.col("segment").between(-(group + 1) * layout.parts, -1 - group * layout.parts)).select("data", "extra").collect()
+def _spans(model: DataFrame, layout: Layout, pass_bytes: int) -> list[range]:
+    """Ranges of groups, as few as possible, so that the counts of any two of them fit in one pass."""
+    group = F.when(F.col("segment") < 0, F.floor((-1 - F.col("segment")) / layout.parts)).otherwise(F.floor(F.col("segment") / layout.parts))
+    held = model.groupBy((F.col("segment") < 0).alias("words"), group.alias("group")).agg(F.sum(F.octet_length("data") + F.octet_length("extra")).alias("size")).toArrow()
+    is_word, group, size = (held[c].to_numpy() for c in ("words", "group", "size"))
+    words, pairs = np.zeros(layout.groups), np.zeros(layout.groups**2)
+    words[group[is_word]], pairs[group[~is_word]] = size[is_word], size[~is_word]
+    pairs = pairs.reshape(layout.groups, layout.groups)
+    for n in range(1, layout.groups + 1):
+        edges = [layout.groups * k // n for k in range(n)]
+        own = np.add.reduceat(words, edges)
+        if (np.add.reduceat(np.add.reduceat(pairs, edges, 0), edges, 1) + own[:, None] + own).max() <= pass_bytes:
+            break
+    return [range(a, b) for a, b in zip(edges, [*edges[1:], layout.groups], strict=True)]
+
+
+def _load_pass(model: DataFrame, layout: Layout, contexts_of: range, words_of: range, total: int, distinct: int) -> PassModel:
+    def words(groups: range) -> tuple[np.ndarray, np.ndarray]:
+        rows = model.where(F.col("segment").between(-groups.stop * layout.parts, -1 - groups.start * layout.parts)).select("data", "extra").collect()
         key = np.concatenate([np.frombuffer(r[0], np.uint64) for r in rows] or [np.zeros(0, np.uint64)])
         times = np.concatenate([np.frombuffer(r[1], np.int64) for r in rows] or [np.zeros(0, np.int64)])
         order = np.argsort(key)
         return key[order], times[order]
 
-    low = (first * layout.groups + second) * layout.parts
-    rows = model.where(F.col("segment").between(low, low + layout.parts - 1)).select("segment", "data").collect()
-    starts, sizes, at = np.zeros(layout.parts, np.int64), np.zeros(layout.parts, np.uint64), 0
-    for r in rows:
-        starts[r[0] - low], sizes[r[0] - low] = at, len(r[1]) * 8
-        at += len(r[1])
-    filters = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.uint8)
-    second_words = words(second)
-    return PassModel(layout, first, second, second_words, second_words if first == second else words(first), filters, starts, sizes, total, distinct)
+    pair = F.floor(F.col("segment") / layout.parts)
+    inside = F.floor(pair / layout.groups).between(contexts_of.start, contexts_of.stop - 1) & (pair % layout.groups).between(words_of.start, words_of.stop - 1)
+    rows = sorted(model.where((F.col("segment") >= 0) & inside).select("segment", "data").collect())
+    sizes = np.array([len(r[1]) for r in rows], np.int64)
+    filters = np.frombuffer(b"".join(r[1] for r in rows), np.uint8)
+    own = words(words_of)
+    return PassModel(
+        layout, contexts_of, words_of, own, own if contexts_of == words_of else words(contexts_of), filters,
+        np.array([r[0] for r in rows], np.int64), np.cumsum(sizes) - sizes, (sizes * 8).astype(np.uint64), total, distinct,
+    )
 
 
 def score_documents(docs: DataFrame, learn: Column, pass_bytes: int = PASS_BYTES) -> DataFrame:
@@ -241,7 +290,9 @@ def score_documents(docs: DataFrame, learn: Column, pass_bytes: int = PASS_BYTES
     text = F.coalesce("text", F.lit("")).alias("text")
     lessons = docs.where(learn).select(text)
     size = (lessons.agg(F.sum(F.octet_length("text") / 6 + 1)).first()[0] or 0) + 1  # about a token for six bytes
-    groups = math.ceil(math.sqrt(size * 2.5 / pass_bytes))
+    # Fine enough for texts that never repeat a word pair; passes are put together once the counts are known.
+    groups = math.ceil(math.sqrt(size * 6 / pass_bytes))
+    groups = 4 * groups if groups > 1 else 1
     layout = Layout(groups, math.ceil(size / SEGMENT_TOKENS / groups**2))
     counted = lessons.mapInArrow(_count_task(layout), "segment long, keys binary, times binary")
     model = counted.groupBy("segment").applyInArrow(_build, "segment long, data binary, extra binary, entries long, total long")
@@ -249,8 +300,8 @@ def score_documents(docs: DataFrame, learn: Column, pass_bytes: int = PASS_BYTES
     distinct, total = model.where("segment < 0").agg(F.sum("entries"), F.sum("total")).first()
     total, distinct = total or 0, distinct or 0
 
-    def one_pass(first: int, second: int) -> DataFrame:
-        known = spark.sparkContext.broadcast(_load_pass(model, layout, first, second, total, distinct))
+    def one_pass(contexts_of: range, words_of: range) -> DataFrame:
+        known = spark.sparkContext.broadcast(_load_pass(model, layout, contexts_of, words_of, total, distinct))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -261,7 +312,8 @@ def score_documents(docs: DataFrame, learn: Column, pass_bytes: int = PASS_BYTES
         keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text)
         return work.store(keyed.mapInArrow(run, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double"), "scores")
 
-    parts = [one_pass(a, b) for a in range(groups) for b in range(groups)]
+    spans = _spans(model, layout, pass_bytes)
+    parts = [one_pass(a, b) for a in spans for b in spans]
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.union(part)

@@ -93,6 +93,34 @@ def test_language_model_scores(docs, empty):
     assert lm_scoring.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_scores_are_probabilities(spark):
+    """After a rare and after a common word, the chances of all words and of an unknown one add up to 1."""
+    pick = random.Random(8)
+    words = [f"w{k}" for k in range(3000)]
+    often = [*words, *(words[:200] * 40)]
+    lessons = [" ".join(pick.choice(often) for _ in range(50)) for _ in range(600)]
+    seen = Counter(w for text in lessons for w in text.split())
+    pairs = Counter(p for text in lessons for p in zip(["", *text.split()], [*text.split(), ""], strict=True))
+    total, distinct = sum(seen.values()) + len(lessons), len(seen) + 1
+    seen[""] = len(lessons)
+    rare, common = min(seen, key=seen.get), max(words, key=lambda w: seen[w])
+    asked = [rare, common, *(f"{v} {w}" for v in (rare, common) for w in [*seen, "unseen"] if w)]
+    made = [(k, text, True) for k, text in enumerate(lessons)] + [(1000 + k, text, False) for k, text in enumerate(asked)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, F.col("learn")).where("doc_id >= 1000").collect()}
+    got = {text: got[1000 + k] for k, text in enumerate(asked)}
+
+    base = lambda w: (seen[w] + 0.5) / (total + 0.5 * (distinct + 1))
+    chance = lambda v, w: 0.8 * base(w) + 0.2 * pairs[v, w] / seen[v] if seen[v] else base(w)
+    score = lambda text: sum(math.log10(chance(v, w)) for v, w in zip(["", *text.split()], [*text.split(), ""], strict=True))
+    for text in asked:  # counts are rounded by a tenth at most, which changes a token's chance by less
+        assert got[text] == pytest.approx(score(text), abs=0.1 * (len(text.split()) + 1))
+    for v in (rare, common):
+        ends = 10 ** got[v] / chance("", v)
+        after = sum(10 ** got[f"{v} {w}"] / chance("", v) / chance(w, "") for w in [*seen, "unseen"] if w)
+        assert ends + after == pytest.approx(1, abs=0.05)
+
+
 def test_toxicity_ignores_group_names(spark, docs, empty):
     pick = random.Random(1)
     made = [(k, prose(k, 20) + (" you zorgling" if (bad := k % 4 == 0) else "") + (" muslim" if pick.random() < (0.9 if bad else 0.1) else ""), int(bad)) for k in range(400)]
