@@ -2,10 +2,10 @@
 
 Common words are spread evenly over running text but rare in headlines, menus
 and lists. Each of them anchors a signature, the chain of the next three
-content words, and a text's fingerprint is its set of signatures. In a text with
-hardly any common word, such as one in another language, a signature starts at
-every word, so that all of it counts. Fingerprints are compared by Jaccard
-similarity. Only built-in DataFrame functions are used.
+content words, and a text's fingerprint is its set of signatures. A fixed share of
+all other words starts a chain too, so that texts without common words, such as
+those in another language, are covered by the same rule. Fingerprints are compared
+by Jaccard similarity. Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ dans des du est et la le les pour que qui sur un une
 como con de del el en las los no para por se su y
 """.split()
 CHAIN = 3
-FEW_ANCHORS = 0.1  # of the content words; running text in the languages above has several times as many
+ONE_IN = 2  # content words of one in so many hash classes start a chain themselves
 NEIGHBOURS = 2048
 _MARK = "\x01"
 
@@ -32,16 +32,13 @@ def signatures(text: Column) -> Column:
     """The set of a text's signatures, as sorted 32-bit hashes.
 
     The start of a text is an anchor too, so every text has a signature; near
-    the end, chains have fewer words. Where anchors are few, every word starts
-    a chain.
+    the end, chains have fewer words.
     """
     words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
-    marked = F.array_join(F.transform(words, lambda word: F.when(word.isin(ANCHORS), _MARK).otherwise(word)), " ")
+    starts = lambda word: F.pmod(F.hash(word), F.lit(ONE_IN)) == 0
+    mark = lambda word: F.when(word.isin(ANCHORS), _MARK).when(starts(word), F.concat(F.lit(f"{_MARK} "), word)).otherwise(word)
+    marked = F.array_join(F.transform(words, mark), " ")
     glued = F.regexp_replace(F.concat(F.lit(f"{_MARK} "), marked), rf"{_MARK}(?: {_MARK})* ", _MARK)
-    occurrences = lambda t, char: F.length(t) - F.length(F.translate(t, char, ""))
-    few = lambda t: occurrences(t, _MARK) - 1 < FEW_ANCHORS * (occurrences(t, " ") + 1)
-    every = lambda t: F.regexp_replace(t, f" {_MARK}?", f" {_MARK}")
-    glued = F.transform(F.array(glued), lambda t: F.when(few(t), every(t)).otherwise(t))[0]  # t is computed once
     chains = F.regexp_extract_all(glued, F.lit(rf"{_MARK}(?=([^ ]*(?: [^ ]+){{0,{CHAIN - 1}}}))"), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
 
@@ -65,13 +62,17 @@ def fingerprint(found: Column) -> Column:
 def with_next(docs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Add signatures (found) and those and the text of the next row by doc_id, null first; the first row follows the last.
 
-    ``docs`` has doc_id and text. Rows are dealt into runs of ids of
-    about ``neighbours`` rows; the first row of each run is also sent to the
-    run before it, so no run is ever read as a whole by another.
+    ``docs`` has doc_id and text. Rows are dealt into runs of ids of about
+    ``neighbours`` rows; the first row of each run is also sent to the run before
+    it, so no run is ever read as a whole by another. The width of a run follows
+    from where ids lie densely, so a few ids far from the others don't widen it.
     """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * neighbours // max(1, rows))
-    docs = docs.withColumn("run", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)))
+    parts = 100
+    rows, *cuts = docs.agg(F.count("doc_id"), F.percentile_approx("doc_id", [k / parts for k in range(parts + 1)])).first()
+    gaps = sorted(b - a for a, b in zip(cuts[0] or [], (cuts[0] or [])[1:], strict=False))
+    # Of a hundred equal shares of the rows, the width suits all but the ten densest.
+    width = max(1, gaps[parts // 10] * parts * neighbours // rows) if gaps else 1
+    docs = docs.withColumn("run", F.coalesce(F.floor(F.col("doc_id") / F.lit(float(width))), F.lit(-(2**63))))
     runs = docs.groupBy("run").agg(F.min("doc_id").alias("first_id"))
     order = Window.orderBy("run")
     runs = runs.withColumn("earlier", F.coalesce(F.lag("run").over(order), F.max("run").over(Window.partitionBy())))

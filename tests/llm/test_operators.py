@@ -182,6 +182,40 @@ def test_mix_reaches_targets(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def share_out(total: float, limits: dict) -> dict:
+    """Shares of ``total`` by weight, none above its limit; ``limits`` has (weight, limit) by name."""
+    left, done = dict(limits), {}
+    while left:
+        unit = total / sum(w for w, _ in left.values())
+        full = {k: most for k, (w, most) in left.items() if most <= unit * w}
+        if not full:
+            return done | {k: unit * w for k, (w, _) in left.items()}
+        done, total, left = done | full, total - sum(full.values()), {k: x for k, x in left.items() if k not in full}
+    return done
+
+
+def test_mix_takes_documents_by_their_odds(spark):
+    """Targets and mean copies against the rule worked out in plain Python; s0 is small, so its target is cut off."""
+    source = lambda k: None if k % 10 == 0 else "s0" if k % 10 == 1 else f"s{k % 3 + 1}"
+    made = [(k, prose(k, (4, 20, 100)[k // 10 % 3]), source(k)) for k in range(6000)] + [(6000, None, "s1"), (6001, "", "s9"), (6001, "", "s9")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    size, words = {}, Counter()
+    for k, text, name in made:
+        size[k] = len((text or "").split())
+        words[name, len(f"{size[k]:b}")] += size[k]
+    whole = {name: sum(n for (s, _), n in words.items() if s == name) for name in ["s0", "s1", "s2", "s3", "s9", None]}
+    targets = share_out(sum(whole.values()), {name: ((5, 2, 1)[k % 3], 3 * n) for k, (name, n) in enumerate(whole.items())})
+    rows = mixing.with_copies(docs).select("doc_id", "source", "target", "_copies").collect()
+    assert len(rows) == len(made)
+    assert all(r.target == pytest.approx(targets[r.source]) and 0 <= r["_copies"] <= 3 for r in rows)
+    for name, target in targets.items():
+        classes = {c: n for (s, c), n in words.items() if s == name and n}
+        shares = share_out(target, {c: (n * c, 3 * n) for c, n in classes.items()})
+        for c, n in classes.items():
+            copies = [r["_copies"] for r in rows if r.source == name and len(f"{size[r.doc_id]:b}") == c and size[r.doc_id]]
+            assert sum(copies) / len(copies) == pytest.approx(shares[c] / n, abs=0.15)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_ids_equal_the_tokenizers(name):
     encoder, tokenizer = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
@@ -267,6 +301,21 @@ def test_fingerprints(spark, docs, empty):
     assert spotsigs.with_next(empty.select("doc_id", "text")).count() == 0
 
 
+def test_next_document_at_both_ends_of_long(spark):
+    ids = [-(2**63), -(2**63) + 1, *range(500), 2**62, 2**63 - 1]
+    docs = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string")
+    after = {r.doc_id: r.next_text for r in spotsigs.with_next(docs, neighbours=20).collect()}
+    assert after == {k: f"text {n}" for k, n in zip(ids, [*ids[1:], ids[0]], strict=True)}
+
+
+def test_one_common_word_changes_few_signatures(spark):
+    """Also where a text has hardly any common word."""
+    text = prose(7, 200).split()
+    steps = [" ".join(f"the {w}" if k % 9 == 0 and k < 9 * n else w for k, w in enumerate(text)) for n in range(22)]
+    sets = [set(r[0]) for r in spark.createDataFrame([(s,) for s in steps], "text string").select(spotsigs.signatures(F.col("text"))).collect()]
+    assert all(len(a & b) / len(a | b) > 0.9 for a, b in zip(sets, sets[1:]))
+
+
 def test_fingerprints_cover_texts_without_common_words(spark):
     start = "ba ko mi ru te"
     asked = spark.createDataFrame([(f"{start} {prose(1, 50)}", f"{start} {prose(2, 50)}", f"{start} {prose(1, 50)} so")], "one string, other string, edited string")
