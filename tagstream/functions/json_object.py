@@ -1,4 +1,4 @@
-"""Lenient check that a text starts with a JSON object.
+"""Lenient reading of the JSON object that a text starts with.
 
 After leading white space (any character up to U+0020) the text must hold one
 object. Names may be unquoted, strings may have single or double quotes, a
@@ -35,6 +35,7 @@ _TOKEN = re.compile(
     )""",
     re.VERBOSE,
 )
+_WHOLE = re.compile(r"-?(?:0|[1-9][0-9]{0,18})")
 _CONTROL = {"b": "\b", "t": "\t", "n": "\n", "f": "\f", "r": "\r"}
 
 # What may come next, by what was just read: text stands for a string or word.
@@ -46,34 +47,60 @@ def _plain(quoted: str) -> str:
     return re.sub(r"\\(?:u(....)|(.))", lambda m: chr(int(m[1], 16)) if m[1] else _CONTROL.get(m[2], m[2]), quoted)
 
 
-def starts_with_object(text: str | None) -> bool:
-    """True when ``text`` starts (after blanks) with a leniently valid JSON object."""
-    names: list[set[str] | None] = []  # of each open object; None for an open array
+def _value(token: re.Match) -> str | int | None:
+    """A quoted string without its escapes, or a whole number; other unquoted words have no value here."""
+    if token["bare"] is None:
+        return _plain(token["double"] if token["double"] is not None else token["single"])
+    return int(token["bare"]) if _WHOLE.fullmatch(token["bare"].rstrip()) else None
+
+
+def read_object(text: str | None) -> dict | None:
+    """The leniently valid JSON object that ``text`` starts with (after blanks), or None.
+
+    Of unquoted values only whole numbers are kept; true, fractions and words are None.
+    """
+    inside: list[dict | list] = []  # the open objects and arrays
     allowed, at = {"{"}, 0
+
+    def put(value: object) -> None:
+        if inside and isinstance(inside[-1], dict):
+            inside[-1][next(reversed(inside[-1]))] = value  # under the name read last
+        elif inside:
+            inside[-1].append(value)
+
     while token := _TOKEN.match(text or "", at):
         at, mark = token.end(), token["mark"] or "text"
         if mark not in allowed:
-            return False
-        if mark == "text" and names[-1] is not None and "}" in allowed:
+            return None
+        if mark == "text" and isinstance(inside[-1], dict) and "}" in allowed:
             name = token["bare"].rstrip() if token["bare"] else _plain(token["double"] or token["single"] or "")
-            if name in names[-1]:
-                return False
-            names[-1].add(name)
+            if name in inside[-1]:
+                return None
+            inside[-1][name] = None
             allowed = _AFTER["name"]
         elif mark in "{[":
-            names.append(set() if mark == "{" else None)
+            opened = {} if mark == "{" else []
+            put(opened)
+            inside.append(opened)
             allowed = _AFTER[mark]
         elif mark == ":":
             allowed = _AFTER[":"]
         elif mark == ",":
-            allowed = _AFTER["[" if names[-1] is None else "{"]
+            allowed = _AFTER["{" if isinstance(inside[-1], dict) else "["]
         else:  # a value has ended: a string, a word, or what a bracket closes
-            if mark != "text":
-                names.pop()
-                if not names:
-                    return True
-            allowed = _AFTER["value"] | {"]" if names[-1] is None else "}"}
-    return False
+            if mark == "text":
+                put(_value(token))
+            else:
+                closed = inside.pop()
+                if not inside:
+                    return closed
+            allowed = _AFTER["value"] | {"}" if isinstance(inside[-1], dict) else "]"}
+    return None
+
+
+def starts_with_object(text: str | None) -> bool:
+    """True when ``text`` starts (after blanks) with a leniently valid JSON object."""
+    return read_object(text) is not None
 
 
 @F.pandas_udf(T.BooleanType())

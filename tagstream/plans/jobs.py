@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.json_object import json_object_flag
+from tagstream.functions.json_tweets import with_tweet_fields
 from tagstream.functions.text import (
     BATCH_SECONDS,
     COUNT_TOPIC,
@@ -389,6 +390,25 @@ def json_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_table(spark, f"{base}/tags", ["partition", "offset", "pos", "hashtag"])
 
 
+def json_tweet_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts sent as JSON objects, as a typed table with the hashtags of their text field alone.
+
+    The table goes to ``out_dir/tweets`` and is returned; records that don't
+    start with a JSON object go, by partition and offset, to ``out_dir/rejects``.
+    """
+    base = out_dir or run_dir(spark, "json_tweet_table")
+    posts = load_records(spark, data_dir).select("topic", "partition", "offset", decode_text("value").alias("text"))
+    # Fields are taken before the shuffle: most records are rejects, whose text then stays behind.
+    tweets = R.distinct_records(with_tweet_fields(posts)).withColumn("hashtags", hashtags("text")).persist()
+    columns = ["partition", "offset", "tweet_id", "created_at", "screen_name", "lang", "text", "hashtags"]
+    try:
+        write_table(tweets.where(~F.col("accepted")).select("partition", "offset"), f"{base}/rejects")
+        write_table(tweets.where("accepted").select(*columns), f"{base}/tweets")
+    finally:
+        tweets.unpersist()
+    return read_table(spark, f"{base}/tweets", columns)
+
+
 def json_hashtag_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per batch: records rejected as non-JSON and the report of the accepted ones.
 
