@@ -1,7 +1,7 @@
 """Language-model scores from quantised bigram counts in a log-frequency Bloom filter.
 
 The model is learned from part of the corpus and scores all of it. A bigram
-seen ``c`` times is stored as a level, a step of a scale that grows by a fifth,
+seen ``c`` times is stored as a level, a step of a scale that grows by half,
 by adding the keys (bigram, 1) to (bigram, level) to a Bloom filter; a reader
 probes levels upwards until one is missing. Word counts are kept exactly, as
 sorted hashes.
@@ -36,9 +36,9 @@ from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import TextBlock, mix, split_words, text_blocks, unit
 
 END = np.uint64(0x5EED0FE2D0C5)  # the token after the last word, and the context of the first
-QUANTUM = 1.2
+QUANTUM = 1.5
 FIRST_PROBES = 24  # of level 1: whether a bigram was seen at all
-PROBES = 8  # of each further level
+PROBES = 6  # of each further level
 BIGRAM_SHARE = 0.2
 PASS_BYTES = 128 << 20
 SEGMENT_TOKENS = 1 << 20
@@ -135,7 +135,7 @@ def _slot(start: np.ndarray, step: np.ndarray, probe: int, bits: np.ndarray) ->
 
 
 def _level_counts() -> np.ndarray:
-    """The count that each level stands for: 0, 1, 2 and so on, then steps of a fifth."""
+    """The count that each level stands for: 0, 1, 2 and so on, then steps of a half."""
     counts = [0, 1]
     while counts[-1] < 1 << 50:
         counts.append(max(counts[-1] + 1, round(counts[-1] * QUANTUM)))
@@ -206,10 +206,11 @@ class PassModel:
 
     def bigram_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Quantised counts by repeated membership probes, level by level."""
-        pair = _pair(before, word)
+        pair, first, back = np.unique(_pair(before, word), return_index=True, return_inverse=True)
+        before, word = before[first], word[first]  # frequent bigrams need most probes, so each is looked up once
         level = np.zeros(len(pair), dtype=np.int64)
         if not len(self.segments):
-            return LEVEL_COUNTS[level]
+            return LEVEL_COUNTS[level][back]
         segment = self.layout.pair_segment(before, word, pair)
         part = np.minimum(np.searchsorted(self.segments, segment), len(self.segments) - 1)
         left = np.flatnonzero(self.segments[part] == segment)
@@ -224,7 +225,7 @@ class PassModel:
             if not len(left):
                 break
             level[left] = at
-        return LEVEL_COUNTS[level]
+        return LEVEL_COUNTS[level][back]
 
     def score(self, block: TextBlock) -> dict[str, np.ndarray]:
         word, before, row = tokens(block)

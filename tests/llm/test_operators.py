@@ -113,7 +113,7 @@ def test_language_model_scores_are_probabilities(spark):
     base = lambda w: (seen[w] + 0.5) / (total + 0.5 * (distinct + 1))
     chance = lambda v, w: 0.8 * base(w) + 0.2 * pairs[v, w] / seen[v] if seen[v] else base(w)
     score = lambda text: sum(math.log10(chance(v, w)) for v, w in zip(["", *text.split()], [*text.split(), ""], strict=True))
-    for text in asked:  # counts are rounded by a tenth at most, which changes a token's chance by less
+    for text in asked:  # rounded counts change a token's chance by a quarter at most
         assert got[text] == pytest.approx(score(text), abs=0.1 * (len(text.split()) + 1))
     for v in (rare, common):
         ends = 10 ** got[v] / chance("", v)
