@@ -1,7 +1,7 @@
 """Compaction of the small files that a job of ten-second batches leaves behind.
 
 A store written by ``write_by_batch`` has a folder of small files for each batch,
-and a rerun of a batch adds its rows again. Compaction writes the newest rows of
+one written by ``write_batch_blocks`` for each block of them, and a rerun of a batch adds its rows again. Compaction writes the newest rows of
 every batch to a new folder of few large files and then points a catalog table to
 it. Readers need nothing of this library: the table, and each such folder, is plain
 Parquet with every batch once.
@@ -55,7 +55,7 @@ def compact_store(spark: SparkSession, store: str, compacted: str, table: str) -
     """
     rows = None
     try:
-        rows = spark.read.parquet(store).withColumn("batch_id", F.col("batch_id").cast("long"))
+        rows = spark.read.parquet(store).drop("batch_block").withColumn("batch_id", F.col("batch_id").cast("long"))
     except AnalysisException as error:
         if "UNABLE_TO_INFER_SCHEMA" not in str(error) and "PATH_NOT_FOUND" not in str(error):
             raise

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagstream.sinks import compaction
-from tagstream.sinks.writers import write_by_batch
+from tagstream.sinks.writers import write_batch_blocks, write_by_batch
 
 TABLE = "compaction_test_counts"
 
@@ -64,3 +64,12 @@ def test_only_new_writes_need_to_be_in_the_store(spark, table, tmp_path):
     assert read(spark, table) == [(1, "#a", 1), (2, "#c", 3)]
     with pytest.raises(ValueError):
         compaction.compact_store(spark, str(tmp_path / "none"), str(tmp_path / "x"), f"{table}_absent")
+
+
+def test_stores_written_in_blocks(spark, table, tmp_path):
+    """A store with a folder for each block of batches is compacted to the same columns."""
+    write_batch_blocks(counts(spark, [(b, "#a", 1) for b in range(9)]), str(tmp_path / "store"), 4)
+    write_batch_blocks(counts(spark, [(5, "#b", 2)]), str(tmp_path / "store"), 4)
+    compaction.compact_store(spark, str(tmp_path / "store"), str(tmp_path / "compacted"), table)
+    assert spark.table(table).columns == ["batch_id", "hashtag", "n", "_run"]
+    assert read(spark, table) == sorted([(b, "#a", 1) for b in range(9) if b != 5] + [(5, "#b", 2)])
