@@ -7,6 +7,9 @@ import tempfile
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from tagstream.sinks.writers import read_by_batch, write_by_batch
 from tagstream.sources.records import stream_records
 from tagstream.streaming import stateful
 from tests.streams import land, record
@@ -104,3 +107,19 @@ def test_event_time_counts_resume_and_update_old_windows(spark):
         for r in stateful.latest(spark, f"{base}/out", ["window_start", "hashtag"], ["n"]).collect()
     }
     assert got == {("00:00:00", "#a"): 1, ("00:00:00", "#b"): 2, ("00:00:10", "#a"): 1}
+
+
+def test_changes_of_one_large_batch_stay_spread(spark, tmp_path):
+    """Looking up replaced writes must not bring all rows of a batch to one task."""
+    out = str(tmp_path / "changes")
+    write = lambda n: write_by_batch(spark.range(0, 100, 1, 4).select(F.lit(1).cast("long").alias("batch_id"), F.col("id").alias("key"), F.lit(n).alias("n")), out)
+    write(1)
+    write(2)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were many
+    try:
+        log = read_by_batch(spark, out, ["key", "n"])
+        assert {(r.key, r.n) for r in log.collect()} == {(k, 2) for k in range(100)}
+        assert "SortMergeJoin" not in log._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
