@@ -93,6 +93,14 @@ def test_language_model_scores(docs, empty):
     assert lm_scoring.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_counts_stay_out_of_the_driver(spark, docs, monkeypatch):
+    """The counts grow with the corpus; neither they nor a part of them is collected or broadcast."""
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("counts are broadcast"))
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: pytest.fail("counts are collected") if "data" in df.columns else collect(df))
+    assert lm_scoring.score_documents(docs, F.lit(True), pass_bytes=4000).count() == docs.count()
+
+
 def test_language_model_scores_are_probabilities(spark):
     """After a rare and after a common word, the chances of all words and of an unknown one add up to 1."""
     pick = random.Random(8)
