@@ -10,7 +10,7 @@ those of the whole text.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -63,7 +63,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [] if special_as_text else [token.content for token in added]
-        self._whole = Tokenizer.from_file(path)
+        self._path = path
         self._tokenizer.encode_special_tokens = True  # texts with special tokens are not cut in pieces
         self._model = self._tokenizer.model
         self._lower = self._tokenizer.normalizer is not None and self._tokenizer.normalizer.normalize_str("A") == "a"
@@ -74,6 +74,11 @@ class TextEncoder:
         self.newline, self.marks = self._encode("\n"), {x: self._encode(x) for x in ",."}
         self.first, self.later = _Pieces(self, ""), _Pieces(self, " ")
 
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        """The tokenizer for texts that hold special tokens; most workers never meet one, so it is loaded when needed."""
+        return Tokenizer.from_file(self._path)
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
