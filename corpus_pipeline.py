@@ -13,22 +13,25 @@ from tagstream.llm.language_id import in_known_language
 from tagstream.llm.mixing import mixed_documents
 from tagstream.llm.near_dedup import without_near_duplicates
 from tagstream.llm.packing import pack_documents
-from tagstream.llm.tables import Workspace, documents
+from tagstream.llm.tables import Workspace, documents, pass_small_batches
 from tagstream.llm.toxicity import not_toxic
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language."""
+    pass_small_batches(spark)
     return in_known_language(docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
+    pass_small_batches(spark)
     return not_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    pass_small_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
+    pass_small_batches(spark)
     return pack_documents(docs)
 
 

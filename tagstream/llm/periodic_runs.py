@@ -28,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.words import BLOCK_BYTES, mix
+from tagstream.llm.words import mix
 
 LEAST_WORDS = 24
 LEAST_TIMES = 3
+BLOCK_BYTES = 2 << 20
 _BESIDE = 4
 
 RUNS = "array<struct<start: long, length: long, period: long>>"
