@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.set_groups import linked_sets
+from tagstream.llm.set_groups import linked_sets, texts_of
 from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import Words, mix, split_words, text_blocks, unit
 
@@ -162,9 +162,8 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket")
     pairs = work.store(pairs.where("node <> leader").select("leader", "node").distinct(), "pairs")
 
-    involved = texts.join(members.select("node").distinct(), "node").select("node", F.col("text_key").alias("_key"), "least_id")
-    same = (docs["text_key"] == involved["_key"]) & docs["doc_id"].eqNullSafe(involved["least_id"])
-    items = docs.join(involved, same).select("node", "text").mapInArrow(_shingle_sets, "node long, items array<int>")
+    involved = texts.join(members.select("node").distinct(), "node").select("node", F.col("text_key").alias("key"), "least_id")
+    items = texts_of(docs, work.store(involved, "involved")).mapInArrow(_shingle_sets, "node long, items array<int>")
     labels = linked_sets(pairs, work.store(items.dropDuplicates(["node"]), "shingles"), PERCENT, work)
     return signed, texts.join(labels, "node", "left").select("text_key", "least_id", F.coalesce("label", "node").alias("label"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tagstream.llm.tables import Workspace
 
 _QUERIES, _MEMBERS = 1024, 4096
+_WORDS = 1 << 20  # of 64 bits
 
 
 def components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -43,6 +44,21 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
         edges = work.store(small.union(least).distinct(), "edges")
 
 
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of ``nodes`` (node, key, least_id), from ``docs`` (doc_id, text_key, text); repeated rows give repeated nodes.
+
+    Usually few texts are wanted. A bit map of their keys, of at most 64 million
+    bits, leaves out nearly all others before texts are shuffled.
+    """
+    of = lambda key: (F.pmod(F.xxhash64(key), F.lit(_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int"))
+    word, bit = of("key")
+    wanted = nodes.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    word, bit = of("text_key")
+    likely = docs.withColumn("word", word).join(F.broadcast(wanted), "word").where(F.getbit("bits", bit) == 1)
+    same = (likely["text_key"] == nodes["key"]) & likely["doc_id"].eqNullSafe(nodes["least_id"])
+    return likely.join(nodes, same).select("node", "text")
+
+
 def least_overlap(one, two, percent: int):
     """Common items that sets of these sizes need to be similar; takes columns or arrays."""
     enough = percent * (one + two)

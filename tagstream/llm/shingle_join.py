@@ -27,10 +27,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstream.llm.set_groups import least_overlap, linked_sets
+from tagstream.llm.set_groups import least_overlap, linked_sets, texts_of
 from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
 
@@ -103,11 +103,13 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _blocks(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Pairs (leader, node): the sets of every index block with the one they are compared with."""
-    own = rows.join(texts.select("node"), rows["row"] == texts["node"])
-    index = own.select("node", "size", F.posexplode("early").alias("place", "item"))
-    # Stored first, so that its size is known: few lists spare the index a shuffle.
-    lists = work.store(index.groupBy("item").agg(F.count("*").alias("length")).where("length > 1"), "lists")
-    index = work.store(index.join(lists, "item"), "index")
+    rows = rows.where("size > 0").withColumnRenamed("row", "node")
+    # Stored first, so that its size is known: few copies spare the first shingles a shuffle.
+    copies = work.store(rows.select("node").join(texts, "node", "left_anti"), "copies")
+    index = rows.join(copies, "node", "left_anti").select("node", "size", F.posexplode("early").alias("place", "item"))
+    # Most shingles occur once. Counted in a window, they are shuffled once and left out there.
+    index = index.withColumn("length", F.count("*").over(Window.partitionBy("item")))
+    index = work.store(index.where("length > 1"), "index")
     least_partner = F.ceil(F.max("size") * PERCENT / 100)
     likely = index.groupBy("node").agg(F.count("*").alias("n"), F.floor(least_partner / _SPARE).alias("spare")).where("n > spare").select("node")
     # For the blocks, the first shingle that two sets share is enough.
@@ -145,9 +147,8 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     # Stored first, so that its size is known and a small one spares the texts a shuffle.
     involved = pairs.select("node").union(pairs.select("leader")).distinct()
-    involved = work.store(texts.join(involved, "node").select("node", F.col("text_key").alias("_key"), "least_id"), "involved")
-    same = (docs["text_key"] == involved["_key"]) & docs["doc_id"].eqNullSafe(involved["least_id"])
-    items = docs.join(involved, same).select("node", "text").mapInArrow(_whole_sets, "node long, items array<long>")
+    involved = work.store(texts.join(involved, "node").select("node", F.col("text_key").alias("key"), "least_id"), "involved")
+    items = texts_of(docs, involved).mapInArrow(_whole_sets, "node long, items array<long>")
     items = work.store(items, "sets")
     if items.count() > involved.count():  # a row with its id and text is repeated
         items = work.store(items.dropDuplicates(["node"]), "sets")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagstream.llm import set_groups
 from tagstream.llm.tables import Workspace
@@ -35,3 +36,11 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     want = groups_by_all_pairs(sets, [(a, b) for family in families for a in family for b in family if a < b], 80)
     assert {node: dict(map(tuple, found)).get(node, node) for node in sets} == want
     assert 50 < len(set(want.values())) < 330
+
+
+def test_only_wanted_texts_are_read_again(spark):
+    docs = [(i, f"text {i}") for i in range(400)] + [(7, "text 7"), (None, "no id"), (8, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
+    nodes = docs.where("doc_id in (7, 30) or doc_id is null").distinct().select(F.coalesce("doc_id", F.lit(-1)).alias("node"), F.col("text_key").alias("key"), F.col("doc_id").alias("least_id"))
+    found = set_groups.texts_of(docs, nodes)
+    assert sorted(map(tuple, found.collect())) == [(-1, "no id"), (7, "text 7"), (7, "text 7"), (30, "text 30")]
