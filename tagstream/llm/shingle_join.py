@@ -4,21 +4,25 @@ Texts are linked when their sets have a Jaccard similarity of 0.85 or more.
 
 1. All shingles get one order, rarest first. Two similar sets have their first
    common shingle early in both, so index lists hold only each set's first ones.
-   Lists are cut into blocks by set size, and a block is skipped from the
-   position on where the rest of a set is too short for any partner in it. Similar
-   sets even share several of their first shingles, so a set that has fewer in
-   common with all others together, such as a text with one quoted passage, is
-   left out before its text is read again.
-2. One set of each block, the one that shares most with others, is compared with
+   Similar sets even share several of their first shingles, so a set that has
+   fewer in common with all others together, such as a text with one quoted
+   passage, is left out before its text is read again.
+2. Most lists hold a few sets. Their pairs are counted, and only those that share
+   enough first shingles are compared: in a large corpus many long texts have
+   some shingle in common by chance.
+3. Long lists are cut into blocks by set size, and a block is skipped from the
+   position on where the rest of a set is too short for any partner in it.
+   One set of each block, the one that shares most with others, is compared with
    the rest of the block in full. This gives it its answers, and each other set
    of the block its difference to it.
-3. The answers of the others follow from those: the overlap of two sets is known
+4. The answers of the others follow from those: the overlap of two sets is known
    from their differences to the third, which are short. Only texts that are not
    yet linked to the compared set, directly or by others, need this step. It is
    done in blocks of bounded size and returns groups, not pairs.
 
-Nothing is left out: every pair of similar sets meets in a block and is decided
-in step 2 or 3, or is already linked through others.
+Nothing is left out: every pair of similar sets has its first common shingle in a
+short list and is compared, or meets in a block and is decided in step 3 or 4, or is
+already linked through others.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 _CELLS = 1 << 18
 _SPARE = 32  # one more first shingle for so many shingles of a set
+_SHORT = 8  # sets in a list whose pairs are counted
 _SIZE_STEP = 0.84  # a little below the least ratio of sizes, so rounding can't part two similar sets
 
 _FACTORS = [np.uint64(x) for x in (0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -101,19 +106,30 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["node"].slice(block.first, len(block)), _lists(shingle_sets(block))], ["node", "items"])
 
 
-def _blocks(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs (leader, node): the sets of every index block with the one they are compared with."""
-    rows = rows.where("size > 0").withColumnRenamed("row", "node")
-    # Stored first, so that its size is known: few copies spare the first shingles a shuffle.
-    copies = work.store(rows.select("node").join(texts, "node", "left_anti"), "copies")
-    index = rows.join(copies, "node", "left_anti").select("node", "size", F.posexplode("early").alias("place", "item"))
-    # Most shingles occur once. Counted in a window, they are shuffled once and left out there.
-    index = index.withColumn("length", F.count("*").over(Window.partitionBy("item")))
-    index = work.store(index.where("length > 1"), "index")
-    least_partner = F.ceil(F.max("size") * PERCENT / 100)
-    likely = index.groupBy("node").agg(F.count("*").alias("n"), F.floor(least_partner / _SPARE).alias("spare")).where("n > spare").select("node")
+def _least_shared(one, two):
+    """How many first shingles two similar sets of these sizes share at least.
+
+    All that they have in common up to the end of one's first shingles is among
+    the first of both, so only the rest of that one can add to their overlap.
+    """
+    rest = lambda size: F.ceil(size * PERCENT / 100) - F.floor(size / _SPARE) - 1
+    return least_overlap(one, two, PERCENT) - F.greatest(rest(one), rest(two))
+
+
+def _counted_pairs(index: DataFrame) -> DataFrame:
+    """Pairs (leader, node) from short lists: those that can share enough first shingles, if they share all the long lists they can."""
+    lists = index.where(F.col("length") <= _SHORT).groupBy("item").agg(F.collect_list(F.struct("node", "size", "far")).alias("sets"))
+    pairs = lists.select("sets", F.explode("sets").alias("a")).select("a", F.explode("sets").alias("b")).where("a.node < b.node")
+    pairs = pairs.where(least_overlap(F.col("a.size"), F.col("b.size"), PERCENT) <= F.least("a.size", "b.size"))
+    least = _least_shared(F.col("a.size"), F.col("b.size")) - F.least("a.far", "b.far")
+    pairs = pairs.select(F.col("a.node").alias("leader"), F.col("b.node").alias("node"), least.alias("least"))
+    return pairs.groupBy("leader", "node").agg(F.count("*").alias("n"), F.max("least").alias("least")).where("n >= least").select("leader", "node")
+
+
+def _block_pairs(index: DataFrame) -> DataFrame:
+    """Pairs (leader, node) from long lists: the sets of every block with the one they are compared with."""
     # For the blocks, the first shingle that two sets share is enough.
-    index = work.store(index.join(likely, "node").where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100)), "likely")
+    index = index.where((F.col("length") > _SHORT) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100)))
     # Sets whose first shingles are mostly shared lie in the middle of their group.
     weight = index.groupBy("node").agg((F.sum("length") / F.max("size")).alias("shared"))
     step = F.floor(-F.log("size") / F.log(F.lit(_SIZE_STEP)))
@@ -127,7 +143,22 @@ def _blocks(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     )
     block = block.where("length > 1 and shortest is not null").select("item", "step", "shortest", F.col("leader.node").alias("leader"))
     meets = early | (F.col("size") > F.col("shortest"))
-    return index.drop("length").join(block, ["item", "step"]).where(meets & (F.col("node") != F.col("leader"))).select("leader", "node").distinct()
+    return index.drop("length").join(block, ["item", "step"]).where(meets & (F.col("node") != F.col("leader"))).select("leader", "node")
+
+
+def _candidates(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs (leader, node) of sets to compare."""
+    rows = rows.where("size > 0").withColumnRenamed("row", "node")
+    # Stored first, so that its size is known: few copies spare the first shingles a shuffle.
+    copies = work.store(rows.select("node").join(texts, "node", "left_anti"), "copies")
+    index = rows.join(copies, "node", "left_anti").select("node", "size", F.posexplode("early").alias("place", "item"))
+    # Most shingles occur once. Counted in a window, they are shuffled once and left out there.
+    index = index.withColumn("length", F.count("*").over(Window.partitionBy("item")))
+    index = work.store(index.where("length > 1"), "index")
+    least_partner = F.ceil(F.max("size") * PERCENT / 100)
+    likely = index.groupBy("node").agg(F.count("*").alias("n"), F.floor(least_partner / _SPARE).alias("spare"), F.count_if(F.col("length") > _SHORT).alias("far"))
+    index = work.store(index.join(likely.where("n > spare").select("node", "far"), "node"), "likely")
+    return _counted_pairs(index).union(_block_pairs(index)).distinct()
 
 
 def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -143,7 +174,7 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     # A text is known by the number of its first row.
     texts = rows.where("size > 0").groupBy("text_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
     texts = work.store(texts, "texts")
-    pairs = work.store(_blocks(rows, texts, work), "blocks")
+    pairs = work.store(_candidates(rows, texts, work), "candidates")
 
     # Stored first, so that its size is known and a small one spares the texts a shuffle.
     involved = pairs.select("node").union(pairs.select("leader")).distinct()

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tagstream.llm import shingle_join
 from tagstream.llm.shingle_join import similar_document_groups
 
 SCHEMA = "doc_id long, text string, size long, label string"
@@ -70,3 +71,25 @@ def test_odd_rows(spark):
     want = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (5, 1, 4), (None, 1, 4), (None, 1, None), (None, 0, None), (6, 1, 6)]
     assert got == sorted(want, key=str)
     assert similar_document_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_with_a_few_common_shingles_are_not_compared(spark, monkeypatch):
+    """Forty pairs of near copies; one text of each pair shares a made-up phrase with one of the next pair."""
+    pick = random.Random(5)
+    prose = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    phrases, rows = [prose(13) for _ in range(41)], []
+    for i in range(40):
+        base = prose(280)
+        rows += [(2 * i, " ".join(phrases[i] + base + phrases[i + 1]), 1, "x"), (2 * i + 1, edited(pick, base, 2), 1, "x")]
+    compared = []
+
+    def linked_sets(pairs, *others):
+        compared.extend(map(tuple, pairs.collect()))
+        return real(pairs, *others)
+
+    real = shingle_join.linked_sets
+    monkeypatch.setattr(shingle_join, "linked_sets", linked_sets)
+    got = similar_document_groups(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+    assert len({r.component_id for r in got}) == 40
+    assert len(compared) == 40 and all(a // 2 == b // 2 for a, b in compared)
