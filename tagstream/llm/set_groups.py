@@ -6,6 +6,9 @@ leader, is compared with the rest in full. The answers for the others follow fro
 that: the overlap of two sets is known from their differences to the leader, which
 are short. Only sets that are not yet linked to the leader, directly or by others,
 need this second step. It is done in blocks of bounded size and returns groups.
+
+In a large corpus most sets of a candidate group meet by chance. ``possible_pairs``
+splits the groups by small sketches first, so that few whole sets are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagstream.llm.tables import Workspace
@@ -102,6 +105,78 @@ def answers_from_differences(whole: int, query_sets: list[tuple[np.ndarray, int]
     return overlap >= need
 
 
+def sketch(items: np.ndarray) -> np.ndarray:
+    """A few bits of a set of 64-bit hashes, about one for each item: whether a cell has an odd number of them.
+
+    Each item that only one of two sets has changes one bit, so two sketches never
+    differ in more bits than their sets do in items.
+    """
+    cells = 64 << max(0, (len(items) - 1).bit_length() - 6)
+    odd = np.bincount((items % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches, one per line, as they would be with so many words."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, words), axis=1)
+
+
+def _most_different(one, two, percent: int):
+    """In how many items similar sets of these sizes can differ; negative, or too few for their sizes, if they can't be similar."""
+    return one + two - 2 * least_overlap(one, two, percent)
+
+
+def can_be_similar(sketches: tuple[list[np.ndarray], list[np.ndarray]], sizes: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of one side may be similar to which of the other, by their sketches; no similar ones are missed."""
+    most = _most_different(sizes[0][:, None], sizes[1], percent)
+    possible = np.abs(sizes[0][:, None] - sizes[1]) <= most
+    words = [np.array([len(s) for s in side]) for side in sketches]
+    for m in np.unique(words[0]):
+        for n in np.unique(words[1]):
+            at = np.ix_(words[0] == m, words[1] == n)
+            if possible[at].any():
+                one, two = (_folded(np.stack([side[i] for i in x.ravel()]), min(m, n)) for side, x in zip(sketches, at, strict=True))
+                differ = np.zeros((len(one), len(two)), np.int32)
+                for k in range(min(m, n)):
+                    differ += np.bitwise_count(one[:, k, None] ^ two[:, k])
+                possible[at] &= differ <= most[at]
+    return possible
+
+
+def _sketches(column: pa.Array) -> list[np.ndarray]:
+    return [x.values.to_numpy().view(np.uint64) for x in column]
+
+
+def _ask_leader(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Mark sets that can't be similar to their leader: they ask the others."""
+    for batch in batches:
+        most = _most_different(batch["size"].to_numpy(), batch["whole"].to_numpy(), percent)
+        differ = []
+        for one, two in zip(_sketches(batch["sketch"]), _sketches(batch["of_leader"]), strict=True):
+            words = min(len(one), len(two))
+            differ.append(int(np.bitwise_count(_folded(one[None], words) ^ _folded(two[None], words)).sum()))
+        columns = ["leader", "node", "size", "sketch"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(np.array(differ, np.int64) > most)], [*columns, "asks"])
+
+
+def _split(rows: pa.Table, percent: int) -> pa.Table:
+    """Smaller candidate groups (leader, node) of the sets that ask and those that may be similar to them."""
+    node, size, asks = (rows[c].to_numpy() for c in ("node", "size", "asks"))
+    sketches = _sketches(rows["sketch"].combine_chunks())
+    query, member = np.flatnonzero(asks), np.flatnonzero(~asks)
+    leaders, nodes = [], []
+    if len(query) and len(member):
+        possible = can_be_similar(([sketches[i] for i in query], [sketches[i] for i in member]), (size[query], size[member]), percent)
+        possible &= node[query][:, None] != node[member]
+        for some, others in _groups(possible):
+            group = np.unique(np.concatenate([node[query[some]], node[member[others]]]))
+            # The set with most possible partners is likely to settle most.
+            first = node[query[some[possible[some].sum(axis=1).argmax()]]]
+            leaders += [first] * (len(group) - 1)
+            nodes += group[group != first].tolist()
+    return pa.table({"leader": pa.array(leaders, pa.int64()), "node": pa.array(nodes, pa.int64())})
+
+
 def _derive(rows: pa.Table, percent: int) -> pa.Table:
     """Links among sets that were all compared with the same set, one link for each text of a group."""
     node, size, whole = rows["node"].to_numpy(), rows["size"].to_numpy(), rows["whole"][0].as_py()
@@ -126,6 +201,31 @@ def _spread(df: DataFrame, key: str, pairs: DataFrame) -> tuple[DataFrame, DataF
     return copied, pairs.join(shares, key).withColumn("share", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int")).drop("shares")
 
 
+def _dealt(known: DataFrame) -> GroupedData:
+    """Blocks of bounded size in which each set that ``asks`` meets all others with the same leader."""
+    counts = known.groupBy("leader").agg(F.ceil(F.count_if("asks") / F.lit(_QUERIES)).alias("askers"), F.ceil(F.count("*") / F.lit(_MEMBERS)).alias("members"), F.count("*").alias("n"))
+    known = known.join(counts.where("askers > 0 and n > 1"), "leader")
+    deal = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    asking = known.where("asks").withColumn("i", deal("askers")).withColumn("j", every("members"))
+    asked = known.withColumn("asks", F.lit(False)).withColumn("i", every("askers")).withColumn("j", deal("members"))
+    return asking.unionByName(asked).groupBy("leader", "i", "j")
+
+
+def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Split candidate groups (leader, node) into those of sets that may be similar, by their ``sketches`` (node, size, sketch).
+
+    Any two similar sets that have a leader in common, or of which one leads the
+    other, do so afterwards too. Sets without a possible partner are left out.
+    """
+    leaders, members = _spread(sketches.select(F.col("node").alias("leader"), F.col("size").alias("whole"), F.col("sketch").alias("of_leader")), "leader", pairs)
+    known = members.join(leaders, ["leader", "share"]).join(sketches, "node")
+    known = known.mapInArrow(lambda batches: _ask_leader(batches, percent), "leader long, node long, size long, sketch array<long>, asks boolean")
+    known = work.store(known, "sketched")
+    split = _dealt(known).applyInArrow(lambda rows: _split(rows, percent), "leader long, node long")
+    return known.where("not asks").select("leader", "node").union(split).distinct()
+
+
 def linked_sets(pairs: DataFrame, items: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """(node, label) of all sets that are linked with another; the label is the least node of their group.
 
@@ -147,12 +247,6 @@ def linked_sets(pairs: DataFrame, items: DataFrame, percent: int, work: Workspac
     of = lambda name, key: labels.select(F.col("node").alias(key), F.col("label").alias(name))
     known = compared.join(of("own", "node"), "node", "left").join(of("settled", "leader"), "leader", "left")
     known = known.withColumn("asks", ~F.coalesce("own", "node").eqNullSafe(F.coalesce("settled", "leader"))).drop("own", "settled")
-    counts = known.groupBy("leader").agg(F.ceil(F.count_if("asks") / F.lit(_QUERIES)).alias("askers"), F.ceil(F.count("*") / F.lit(_MEMBERS)).alias("members"), F.count("*").alias("n"))
-    known = known.join(counts.where("askers > 0 and n > 1"), "leader")
-    deal = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts))
-    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    asking = known.where("asks").withColumn("i", deal("askers")).withColumn("j", every("members"))
-    asked = known.withColumn("asks", F.lit(False)).withColumn("i", every("askers")).withColumn("j", deal("members"))
-    derived = asking.unionByName(asked).groupBy("leader", "i", "j").applyInArrow(lambda rows: _derive(rows, percent), "a long, b long")
+    derived = _dealt(known).applyInArrow(lambda rows: _derive(rows, percent), "a long, b long")
     derived = work.store(derived, "derived")
     return labels if derived.isEmpty() else components(links.union(derived), work)

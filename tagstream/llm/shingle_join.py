@@ -15,6 +15,9 @@ Texts are linked when their sets have a Jaccard similarity of 0.85 or more.
    One set of each block, the one that shares most with others, is compared with
    the rest of the block in full. This gives it its answers, and each other set
    of the block its difference to it.
+   Before that, small sketches of the sets tell which can be similar at all. Sets
+   that can't be similar to any other of their block are left out, and the rest are
+   split into smaller groups, each with a set of its own to compare with.
 4. The answers of the others follow from those: the overlap of two sets is known
    from their differences to the third, which are short. Only texts that are not
    yet linked to the compared set, directly or by others, need this step. It is
@@ -34,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstream.llm.set_groups import least_overlap, linked_sets, texts_of
+from tagstream.llm.set_groups import least_overlap, linked_sets, possible_pairs, sketch, texts_of
 from tagstream.llm.tables import Workspace, documents
 from tagstream.llm.words import TextBlock, mix, split_words, text_blocks
 
@@ -87,7 +90,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each set's size and its rarest shingles: as many as it can lack and still be similar to another, and several."""
+    """Each set's size, its sketch and its rarest shingles: as many as it can lack and still be similar to another, and several."""
     for batch in batches:
         for block in text_blocks(batch["text"]):
             sets = shingle_sets(block)
@@ -97,7 +100,8 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> It
                 order = np.argsort(common[(own % np.uint64(_CELLS)).astype(np.int64)], kind="stable")
                 early.append(own[order[: len(own) - -(-PERCENT * len(own) // 100) + _several(len(own))]])
             rows = batch.slice(block.first, len(block))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_key"], pa.array(sizes), _lists(early)], ["doc_id", "text_key", "size", "early"])
+            columns = {"doc_id": rows["doc_id"], "text_key": rows["text_key"], "size": pa.array(sizes), "sketch": _lists([sketch(s) for s in sets]), "early": _lists(early)}
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,15 +173,18 @@ def similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     cells = docs.select("text").mapInArrow(_count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(_CELLS, np.int64)
     common[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    rows = docs.mapInArrow(lambda batches: _first_shingles(batches, common), "doc_id long, text_key binary, size long, early array<long>")
+    rows = docs.mapInArrow(lambda batches: _first_shingles(batches, common), "doc_id long, text_key binary, size long, sketch array<long>, early array<long>")
     rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()), "first-shingles")
     # A text is known by the number of its first row.
     texts = rows.where("size > 0").groupBy("text_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
     texts = work.store(texts, "texts")
+    # Nodes are stored first, so that their size is known and few of them spare sketches and texts a shuffle.
+    nodes_of = lambda pairs: pairs.select("node").union(pairs.select("leader")).distinct()
     pairs = work.store(_candidates(rows, texts, work), "candidates")
+    sketches = rows.select(F.col("row").alias("node"), "size", "sketch").join(work.store(nodes_of(pairs), "nodes"), "node")
+    pairs = work.store(possible_pairs(pairs, work.store(sketches, "sketches"), PERCENT, work), "possible")
 
-    # Stored first, so that its size is known and a small one spares the texts a shuffle.
-    involved = pairs.select("node").union(pairs.select("leader")).distinct()
+    involved = work.store(nodes_of(pairs), "nodes")
     involved = work.store(texts.join(involved, "node").select("node", F.col("text_key").alias("key"), "least_id"), "involved")
     items = texts_of(docs, involved).mapInArrow(_whole_sets, "node long, items array<long>")
     items = work.store(items, "sets")

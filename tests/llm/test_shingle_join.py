@@ -93,3 +93,30 @@ def test_texts_with_a_few_common_shingles_are_not_compared(spark, monkeypatch):
     assert sorted(map(tuple, got)) == brute_force(rows)
     assert len({r.component_id for r in got}) == 40
     assert len(compared) == 40 and all(a // 2 == b // 2 for a, b in compared)
+
+
+def test_texts_of_the_same_passages_are_compared_only_with_their_copies(spark, monkeypatch):
+    """Twenty texts put together from made-up passages, of which a rare one is in all of them; four have a near copy."""
+    pick = random.Random(9)
+    prose = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    rare, passages, rows = prose(40), [prose(60) for _ in range(12)], []
+    fill = [(200 + i, " ".join(passage + prose(60)), 1, "x") for i, passage in enumerate(passages * 4)]
+    for i in range(20):
+        words = rare + sum(pick.sample(passages, 6), [])
+        rows.append((i, " ".join(words), 1, "x"))
+        if i < 4:
+            rows.append((100 + i, edited(pick, words, 2), 1, "x"))
+    rows = sorted(rows) + fill
+    compared = []
+
+    def linked_sets(pairs, *others):
+        compared.extend(map(tuple, pairs.collect()))
+        return real(pairs, *others)
+
+    real = shingle_join.linked_sets
+    monkeypatch.setattr(shingle_join, "linked_sets", linked_sets)
+    got = similar_document_groups(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+    assert len({r.component_id for r in got}) == 20 + len(fill)
+    # Rows are numbered in order: the copies follow the twenty texts.
+    assert {frozenset(pair) for pair in compared} == {frozenset((i, 20 + i)) for i in range(4)}
