sliding_hashtag_counts: windows are summed before they are spread over batches

Symptom: Counting hashtags over the last minute shuffled several times the size of the records, and the list of batches was copied 32 times for the join.
Evidence: Each count was copied to all batches whose window holds it, and only then summed by batch and tag: on 1.17 million records 6.8 million partial sums (113 MB) were shuffled, and a task held up to 197 MB.
Fix: Counts are shuffled once by tag. What enters and leaves the window is summed in time order, and the resulting spans of constant sum are joined to the batches inside them; nothing is aggregated after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 434 s, shuffle 2.32 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 774 -> 336 MB; at 6 GB of input CPU 1702 -> 1228 s, shuffle 10.37 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 1009 -> 975 MB; with hot keys, at 1 GB of input CPU 521 -> 413 s, shuffle 2.32 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 774 -> 336 MB.

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import epoch_micros
 
 SLOTS_PER_CHUNK = 8640
-# Tasks that the rows of one time bucket can spread over.
-SALTS = 32
 
 
 def sliding_sums(
@@ -21,24 +19,38 @@ def sliding_sums(
 ) -> DataFrame:
     """For each batch b, sum ``value`` per ``keys`` over batches with time in (t_b - w, t_b].
 
-    Windows are chosen by time, not by a number of batches. Source rows and
-    target batches meet on a time bucket of width ``w``: a window touches
-    at most two buckets, so each source row is compared with the batches
-    of two buckets only, and the exact time condition decides. Rows are also
-    dealt by their keys, so the many tags of one backlog batch do not meet in
-    one task; each target has a copy for every share.
+    Windows are chosen by time, not by a number of batches. A row counts from
+    its own batch time until ``w`` later, so a key's sum changes only where
+    a row enters or leaves. These changes are summed in time order, which
+    gives spans of constant sum; only then do spans meet the batches inside
+    them. The rows are shuffled once, by key, and never as one row per batch
+    and key. A key has at most two changes per batch, however often it is used.
+
+    A span starts less than ``w`` before any batch in it, so both meet on a time
+    bucket of width ``w``: each batch has a copy for the two buckets in which
+    its spans can start, and the exact time condition decides.
     """
     w = window_seconds * 1_000_000
-    src = per_batch.select(
+    entered = F.col("_after") == 0
+    changes = per_batch.repartition(*keys).withColumn("_after", F.explode(F.array(F.lit(0), F.lit(w)))).select(
+        *keys,
+        (epoch_micros("batch_time") + F.col("_after")).alias("_s"),
+        F.when(entered, F.col(value)).otherwise(-F.col(value)).alias("_change"),
+        F.when(entered, 1).otherwise(-1).alias("_rows"),
+    )
+    in_time = Window.partitionBy(*keys).orderBy("_s")
+    spans = changes.select(
         *keys,
-        value,
-        epoch_micros("batch_time").alias("_s"),
-        F.pmod(F.xxhash64(*keys), F.lit(SALTS)).alias("_salt"),
-    ).withColumn("_tb", F.floor(F.col("_s") / F.lit(w)).cast("long"))
+        "_s",
+        F.lead("_s").over(in_time).alias("_until"),
+        F.sum("_change").over(in_time).cast("long").alias(value),
+        F.sum("_rows").over(in_time).alias("_rows"),
+        F.floor(F.col("_s") / F.lit(w)).cast("long").alias("_tb"),
+    ).where((F.col("_rows") > 0) & (F.col("_s") < F.col("_until")))
     t = epoch_micros("batch_time")
     targets = spine.select(
-        F.col("batch_id").alias("_tid"),
-        F.col("batch_time").alias("_ttime"),
+        "batch_id",
+        "batch_time",
         t.alias("_t"),
         F.explode(
             F.sequence(
@@ -46,13 +58,9 @@ def sliding_sums(
                 F.floor(t / F.lit(w)).cast("long"),
             )
         ).alias("_tb"),
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    joined = src.join(targets, ["_tb", "_salt"]).where(
-        (F.col("_s") > F.col("_t") - F.lit(w)) & (F.col("_s") <= F.col("_t"))
     )
-    return joined.groupBy(
-        F.col("_tid").alias("batch_id"), F.col("_ttime").alias("batch_time"), *keys
-    ).agg(F.sum(value).cast("long").alias(value))
+    inside = (F.col("_s") <= F.col("_t")) & (F.col("_t") < F.col("_until"))
+    return spans.join(targets, "_tb").where(inside).select("batch_id", "batch_time", *keys, value)
 
 
 def slot_of(ts: str, seconds: int):

@@ -77,6 +77,29 @@ def test_sliding_sums_by_hand(spark):
     assert got == {(0, "#a"): 2, (1, "#a"): 3, (2, "#a"): 1, (2, "#b"): 5, (3, "#b"): 5}
 
 
+def test_sliding_sums_equal_sums_over_all_pairs(spark):
+    rows = [(b, b * 7 % 400) for b in range(60)] + [(60, 7), (61, None), (5, 35)]  # equal times, no time, a row that comes twice
+    spine = spark.createDataFrame(rows, "batch_id long, s long").select("batch_id", F.timestamp_seconds("s").alias("batch_time"))
+    tags = ["#a", "#b", "#B", None]
+    used = [(s, tags[(b + i) % 4], (b * i) % 3) for b, s in rows for i in range(b % 3)]
+    per_batch = spark.createDataFrame(used, "s long, hashtag string, n long").select(F.timestamp_seconds("s").alias("batch_time"), "hashtag", "n")
+    expected = {}
+    for b, t in set(rows):
+        for s, tag, n in used:
+            if None not in (s, t) and t - 60 < s <= t:
+                expected[b, t, tag] = expected.get((b, t, tag), 0) + n
+    got = sliding_sums(per_batch, spine.distinct(), 60, ["hashtag"]).select("batch_id", F.unix_seconds("batch_time"), "hashtag", "n").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((*key, n)) for key, n in expected.items())
+    assert 0 in expected.values()
+
+
+def test_sliding_sums_are_not_shuffled_once_windows_are_filled(spark):
+    spine = spark.range(100).select(F.col("id").alias("batch_id"), F.timestamp_seconds(F.col("id") * 10).alias("batch_time"))
+    used = spine.withColumn("hashtag", F.concat(F.lit("#"), F.col("batch_id") % 7)).withColumn("n", F.lit(1).cast("long"))
+    plan = sliding_sums(used, spine, 60, ["hashtag"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Exchange" not in plan.split("Join")[0]
+
+
 def test_jobs_send_their_messages_unasked(spark, sf001, tmp_path, capsys):
     lines = jobs.batch_count_message(spark, sf001).orderBy("batch_id").collect()
     assert [r.message for r in lines] == [x for x in capsys.readouterr().out.splitlines() if x.startswith("Preprocessed")]
