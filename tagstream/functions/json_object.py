@@ -109,8 +109,12 @@ def _object_flags(texts: pd.Series) -> pd.Series:
 
 
 def json_object_flag(text: str | Column = "text") -> Column:
-    """Column: the text starts with a JSON object under the lenient rules."""
+    """Column: the text starts with a JSON object under the lenient rules.
+
+    What Spark's parser accepts reaches Python as an empty object, so Python's
+    answer holds for every text and none is parsed by Spark a second time.
+    """
     col = F.col(text) if isinstance(text, str) else text
     opens = F.coalesce(col.rlike(r"^[\x00-\x20]*\{"), F.lit(False))
-    strict = F.try_parse_json(F.when(opens, col)).isNotNull()
-    return strict | _object_flags(F.when(opens & ~strict, col))
+    strict = F.try_parse_json(col).isNotNull()
+    return _object_flags(F.when(opens, F.when(strict, "{}").otherwise(col)))

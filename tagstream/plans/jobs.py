@@ -359,15 +359,15 @@ def offset_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _json_flags(records: DataFrame) -> DataFrame:
-    """Record identity, ``accepted`` (text starts with a JSON object) and tag array.
+    """Record identity, ``accepted`` (text starts with a JSON object) and the tag array of accepted records.
 
     Both are computed before any shuffle, so only a flag and a few short
-    strings per record travel, never the post text.
+    strings per record travel, never the post text. The tags of rejected
+    records, usually the most, are null: they are neither searched nor moved.
     """
     text = decode_text("value")
-    return records.select(
-        "topic", "partition", "offset", json_object_flag(text).alias("accepted"), hashtags(text).alias("tags")
-    )
+    flagged = records.select("topic", "partition", "offset", "value", json_object_flag(text).alias("accepted"))
+    return flagged.select("topic", "partition", "offset", "accepted", F.when(F.col("accepted"), hashtags(text)).alias("tags"))
 
 
 def json_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -53,3 +53,8 @@ def test_flag_column_prefilters_in_jvm(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = [r.ok for r in df.select("i", json_object_flag("text").alias("ok")).orderBy("i").collect()]
     assert got == [True, False, False, True, False]
+
+
+def test_each_text_is_parsed_once(spark):
+    df = spark.createDataFrame([('{"t":1}',)], "text string").select(json_object_flag("text").alias("ok"))
+    assert df._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1

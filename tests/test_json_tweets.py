@@ -57,3 +57,11 @@ def test_table_has_the_same_records_as_the_json_check(spark, sf01, tmp_path):
     assert table.count() == flags.where("accepted").count() > 0
     assert table.where(F.size("hashtags") > 0).count() > 0
     assert table.where("tweet_id is not null and created_at is not null").count() > 0
+
+
+def test_json_check_keeps_tags_of_accepted_records_only(spark):
+    texts = ['{"t":"#a #b"} #c', "{t:'#d'}", "plain #e", '{"t":1}', None, "#f", "#f"]
+    records = spark.createDataFrame(list(enumerate(texts)), "offset long, text string")
+    records = records.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.encode("text", "UTF-8").alias("value"))
+    got = [(r.accepted, r.tags) for r in jobs._json_flags(records).orderBy("offset").collect()]
+    assert got == [(True, ["#a", "#b", "#c"]), (True, ["#d"]), (False, None), (True, []), *[(False, None)] * 3]
