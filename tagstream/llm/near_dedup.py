@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.set_groups import linked_sets, texts_of
@@ -156,15 +156,19 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = work.store(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
 
     members = texts.select("node", F.explode("bands").alias("bucket"))
-    members = work.store(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"), "shared-bands")
+    members = members.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
+    members = work.store(members, "shared-bands")
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     leaders = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("leader"))
     pairs = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket")
     pairs = work.store(pairs.where("node <> leader").select("leader", "node").distinct(), "pairs")
 
     involved = texts.join(members.select("node").distinct(), "node").select("node", F.col("text_key").alias("key"), "least_id")
-    items = texts_of(docs, work.store(involved, "involved")).mapInArrow(_shingle_sets, "node long, items array<int>")
-    labels = linked_sets(pairs, work.store(items.dropDuplicates(["node"]), "shingles"), PERCENT, work)
+    involved = work.store(involved, "involved")
+    items = work.store(texts_of(docs, involved).mapInArrow(_shingle_sets, "node long, items array<int>"), "shingles")
+    if items.count() > involved.count():  # a row with its id and text is repeated
+        items = work.store(items.dropDuplicates(["node"]), "shingles")
+    labels = linked_sets(pairs, items, PERCENT, work)
     return signed, texts.join(labels, "node", "left").select("text_key", "least_id", F.coalesce("label", "node").alias("label"))
 
 

@@ -50,13 +50,14 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
 def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, text) of ``nodes`` (node, key, least_id), from ``docs`` (doc_id, text_key, text); repeated rows give repeated nodes.
 
-    Usually few texts are wanted. A bit map of their keys, of at most 64 million
-    bits, leaves out nearly all others before texts are shuffled.
+    Usually few texts are wanted. A bit map of their keys and ids, of at most 64 million
+    bits, leaves out nearly all others before texts are shuffled, other copies of a
+    wanted text too.
     """
-    of = lambda key: (F.pmod(F.xxhash64(key), F.lit(_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int"))
-    word, bit = of("key")
+    of = lambda *row: (F.pmod(F.xxhash64(*row), F.lit(_WORDS)), F.shiftrightunsigned(F.xxhash64(*row), 58).cast("int"))
+    word, bit = of("key", F.col("least_id").cast("long"))
     wanted = nodes.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    word, bit = of("text_key")
+    word, bit = of("text_key", F.col("doc_id").cast("long"))
     likely = docs.withColumn("word", word).join(F.broadcast(wanted), "word").where(F.getbit("bits", bit) == 1)
     same = (likely["text_key"] == nodes["key"]) & likely["doc_id"].eqNullSafe(nodes["least_id"])
     return likely.join(nodes, same).select("node", "text")
